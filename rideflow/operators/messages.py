@@ -52,13 +52,14 @@ def _as_variant(text: Column) -> Column:
     return F.try_variant_get(F.to_variant_object(F.struct(text.alias("v"))), "$.v", "variant")
 
 
-def flatten_events(messages: DataFrame, namespace: str = "messages") -> DataFrame:
+def flatten_events(messages: DataFrame, namespace: str = "messages", mark_defaults: bool = False) -> DataFrame:
     """One flat event row per JSON-object message.
 
     Absent ``event_id`` / ``event_ts`` keys are defaulted (a new id, the
     processing time); explicit nulls stay NULL. Numeric fields are coerced to
     double (NULL when not numeric); locations are kept as JSON text; the
-    payload with defaulted keys added is kept as ``raw_payload``.
+    payload with defaulted keys added is kept as ``raw_payload``. With
+    ``mark_defaults`` the rows also tell whether ``event_ts`` was defaulted.
     """
     obj = classify_messages(messages).where(F.col("kind") == "object").withColumn(
         "_obj", parse_single_value(F.col("value"))
@@ -91,4 +92,5 @@ def flatten_events(messages: DataFrame, namespace: str = "messages") -> DataFram
         F.to_json(F.col("_full")).alias("raw_payload"),
         *numbers,
         *locations,
+        *([absent_ts.alias("event_ts_defaulted")] if mark_defaults else []),
     )
