@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rideflow import session
 from rideflow.contract import LOCATION_FIELDS, NUMERIC_FIELDS
 from rideflow.functions import field, field_number, field_text, iso_text_now, json_kind, parse_single_value
 
@@ -17,6 +18,7 @@ MALFORMED_ERROR = "message is not valid JSON"
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``kind``: 'object', 'not_object' or 'malformed', from the text alone."""
+    session.prepare(messages.sparkSession)
     return messages.withColumn("kind", json_kind(F.col("value")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rideflow import session
 from rideflow.contract import RIDE_EVENT_TYPES, RIDE_STATUS_BY_EVENT_TYPE
 from rideflow.functions import field, field_kind, field_number, field_text, iso_instant, location, object_or_null
 
@@ -18,6 +19,7 @@ LATEST_COLUMNS = ("event_id", "event_type", "event_ts", "event_date", "raw_paylo
 
 def envelope(bronze: DataFrame) -> DataFrame:
     """Bronze rows whose NULL envelope columns are filled from the payload."""
+    session.prepare(bronze.sparkSession)
     staged = bronze.withColumn("_obj", object_or_null(F.col("raw_payload")))
 
     def from_payload(name: str) -> Column:
@@ -61,6 +63,7 @@ def dedup_latest_event(bronze: DataFrame) -> DataFrame:
 
 def extract_payload(latest: DataFrame) -> DataFrame:
     """The latest events with every business field read from the payload, whatever the type."""
+    session.prepare(latest.sparkSession)
     staged = latest.withColumn("_obj", object_or_null(F.col("raw_payload")))
     obj = F.col("_obj")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rideflow import session
 from rideflow.contract import (
     ALL_REQUIRED_FIELDS,
     COMMON_FIELDS,
@@ -59,6 +60,7 @@ def normalize_raw_batch(df: DataFrame) -> DataFrame:
     payload's top-level value is used (strings as given, other values as JSON
     text). Other columns are kept.
     """
+    session.prepare(df.sparkSession)
     df = add_missing_columns(ensure_raw_payload(df))
     payload = object_or_null(F.col("raw_payload"))
     staged = df.withColumn("_payload", payload)
@@ -71,6 +73,7 @@ def normalize_raw_batch(df: DataFrame) -> DataFrame:
 
 def _with_fields(df: DataFrame) -> DataFrame:
     """Stage the parsed payload and each contract field with its type."""
+    session.prepare(df.sparkSession)
     staged = df.withColumn("_json", parse_single_value(F.col("raw_payload")))
     staged = staged.withColumn(
         "_obj", F.when(F.schema_of_variant(F.col("_json")).startswith("OBJECT"), F.col("_json"))

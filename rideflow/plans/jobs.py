@@ -12,6 +12,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rideflow import session
 from rideflow.operators import bronze as bronze_ops
@@ -23,6 +24,23 @@ from rideflow.sources.tables import BRONZE_SCHEMA, LEDGER_SCHEMA, read_table
 
 log = logging.getLogger(__name__)
 
+KPI_SCHEMA = T.StructType.fromDDL(
+    "business_date date, total_rides_requested bigint, total_rides_completed bigint, total_revenue double, "
+    "average_fare double, average_distance_km double, completion_rate double, updated_at timestamp"
+)
+_LINEAGE_DDL = "source_file string, run_id string, event_id string, bronze_ingested_at timestamp, updated_at timestamp"
+RIDES_SCHEMA = T.StructType.fromDDL(
+    "ride_id string, rider_id string, driver_id string, service_id string, requested_at timestamp, "
+    "started_at timestamp, completed_at timestamp, pickup_latitude double, pickup_longitude double, "
+    "pickup_address string, dropoff_latitude double, dropoff_longitude double, dropoff_address string, "
+    "distance_km double, fare double, source_file string, run_id string, bronze_ingested_at timestamp, "
+    "ride_status string, updated_at timestamp"
+)
+PAYMENTS_SCHEMA = T.StructType.fromDDL(
+    "payment_id string, ride_id string, rider_id string, amount double, payment_method string, "
+    "event_ts timestamp, event_date date, " + _LINEAGE_DDL
+)
+
 
 # Bronze ---------------------------------------------------------------------
 
@@ -76,13 +94,15 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame | None, warehouse: War
     # The extracted latest events feed seven tables: compute them once.
     events = layers.events.persist(StorageLevel.MEMORY_AND_DISK)
     layers.__dict__["events"] = events
+    schemas = {}
     try:
         for name, partition in SILVER_TABLES:
-            sinks.replace_table(getattr(layers, name), warehouse.table("silver", name),
-                                [partition] if partition else None)
+            frame = getattr(layers, name)
+            schemas[name] = frame.schema
+            sinks.replace_table(frame, warehouse.table("silver", name), [partition] if partition else None)
     finally:
         events.unpersist()
-    return table_counts(spark, warehouse, "silver", [n for n, _ in SILVER_TABLES])
+    return table_counts(spark, warehouse, "silver", schemas)
 
 
 def refresh_gold(spark: SparkSession, warehouse: Warehouse, updated_at: Column | None = None) -> DataFrame:
@@ -91,9 +111,10 @@ def refresh_gold(spark: SparkSession, warehouse: Warehouse, updated_at: Column |
     if not sinks.table_exists(spark, rides_path):
         raise RuntimeError("Silver rides table does not exist")
     stamp = F.current_timestamp() if updated_at is None else updated_at
-    rides = spark.read.parquet(rides_path)
+    rides = spark.read.schema(RIDES_SCHEMA).parquet(rides_path)
     payments_path = warehouse.table("silver", "payments")
-    payments = spark.read.parquet(payments_path) if sinks.table_exists(spark, payments_path) else None
+    payments = (spark.read.schema(PAYMENTS_SCHEMA).parquet(payments_path)
+                if sinks.table_exists(spark, payments_path) else None)
     marts = {
         "daily_ride_kpis": gold.daily_ride_kpis(rides, stamp),
         "driver_performance_daily": gold.driver_performance_daily(rides, stamp),
@@ -107,28 +128,31 @@ def refresh_gold(spark: SparkSession, warehouse: Warehouse, updated_at: Column |
         marts["payment_method_daily"] = empty
     for name in GOLD_TABLES:
         sinks.replace_table(marts[name], warehouse.table("gold", name), ["business_date"])
-    return table_counts(spark, warehouse, "gold", list(GOLD_TABLES))
+    return table_counts(spark, warehouse, "gold", {n: marts[n].schema for n in GOLD_TABLES})
 
 
-def table_counts(spark: SparkSession, warehouse: Warehouse, layer: str, names: list[str]) -> DataFrame:
-    """Row count of each stored table of a layer, as (table_name, row_count)."""
+def table_counts(spark: SparkSession, warehouse: Warehouse, layer: str, tables: dict[str, T.StructType]) -> DataFrame:
+    """Row count of each stored table of a layer, as (table_name, row_count).
+
+    Tables are read with their known schema, so a table written empty counts 0.
+    """
     frames = [
-        spark.read.parquet(warehouse.table(layer, n)).select(F.lit(n).alias("table_name"))
-        for n in names
+        spark.read.schema(schema).parquet(warehouse.table(layer, n)).select(F.lit(n).alias("table_name"))
+        for n, schema in tables.items()
     ]
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)
     counts = union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-    names_df = spark.createDataFrame([(n,) for n in names], "table_name string")
+    names_df = spark.createDataFrame([(n,) for n in tables], "table_name string")
     return names_df.join(counts, "table_name", "left").select(
         "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
     )
 
 
-def read_layer(spark: SparkSession, warehouse: Warehouse, layer: str, name: str, columns: list[str]) -> DataFrame:
-    """A stored layer table with its columns in their declared order."""
-    return spark.read.parquet(warehouse.table(layer, name)).select(*columns)
+def read_layer(spark: SparkSession, warehouse: Warehouse, layer: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stored layer table read with its known schema, columns in declared order."""
+    return spark.read.schema(schema).parquet(warehouse.table(layer, name)).select(*schema.fieldNames())
 
 
 # File ledger and scheduled runs ---------------------------------------------
@@ -180,11 +204,7 @@ def medallion_run(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
         raise
     record_states(spark, warehouse, failed, "failed", run_id)
     record_states(spark, warehouse, done, "processed", run_id)
-    return read_layer(spark, warehouse, "gold", "daily_ride_kpis", list(KPI_COLUMNS))
-
-
-KPI_COLUMNS = ("business_date", "total_rides_requested", "total_rides_completed", "total_revenue",
-               "average_fare", "average_distance_km", "completion_rate", "updated_at")
+    return read_layer(spark, warehouse, "gold", "daily_ride_kpis", KPI_SCHEMA)
 
 
 # Publishing -----------------------------------------------------------------
