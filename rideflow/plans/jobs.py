@@ -20,23 +20,23 @@ from rideflow.operators import entities, gold, silver
 from rideflow.plans.layers import GOLD_TABLES, SILVER_TABLES, Layers
 from rideflow.sources import sinks
 from rideflow.sources.sinks import Warehouse
-from rideflow.sources.tables import BRONZE_SCHEMA, LEDGER_SCHEMA, read_table
+from rideflow.sources.tables import BRONZE_SCHEMA, flat_schema
 
 log = logging.getLogger(__name__)
 
-KPI_SCHEMA = T.StructType.fromDDL(
+KPI_SCHEMA = flat_schema(
     "business_date date, total_rides_requested bigint, total_rides_completed bigint, total_revenue double, "
     "average_fare double, average_distance_km double, completion_rate double, updated_at timestamp"
 )
 _LINEAGE_DDL = "source_file string, run_id string, event_id string, bronze_ingested_at timestamp, updated_at timestamp"
-RIDES_SCHEMA = T.StructType.fromDDL(
+RIDES_SCHEMA = flat_schema(
     "ride_id string, rider_id string, driver_id string, service_id string, requested_at timestamp, "
     "started_at timestamp, completed_at timestamp, pickup_latitude double, pickup_longitude double, "
     "pickup_address string, dropoff_latitude double, dropoff_longitude double, dropoff_address string, "
     "distance_km double, fare double, source_file string, run_id string, bronze_ingested_at timestamp, "
     "ride_status string, updated_at timestamp"
 )
-PAYMENTS_SCHEMA = T.StructType.fromDDL(
+PAYMENTS_SCHEMA = flat_schema(
     "payment_id string, ride_id string, rider_id string, amount double, payment_method string, "
     "event_ts timestamp, event_date date, " + _LINEAGE_DDL
 )

@@ -10,6 +10,21 @@ from pyspark.sql import types as T
 
 from rideflow import session
 
+_TYPES = {
+    "string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType(), "int": T.IntegerType(),
+    "boolean": T.BooleanType(), "date": T.DateType(), "timestamp": T.TimestampType(),
+}
+
+
+def flat_schema(spec: str) -> T.StructType:
+    """A flat schema from 'name type, name type, ...' with simple types (no session needed)."""
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _TYPES[kind]))
+    return T.StructType(fields)
+
+
 # Columns of a landed raw batch file as the landing writer flattens events:
 # the envelope and every contract key as text, numeric keys as double, and
 # the whole event as JSON text.
