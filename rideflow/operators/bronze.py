@@ -119,3 +119,33 @@ def event_lateness_daily(bronze: DataFrame) -> DataFrame:
         F.max("_delay").alias("max_delay_seconds"),
         F.avg("_delay").alias("mean_delay_seconds"),
     )
+
+
+# DuckDB statements of what the Bronze reports return, over tables registered
+# as views under their names; tests compare them with the Spark jobs.
+BRONZE_PARTITION_COUNTS_SQL = """
+SELECT event_date, event_type, COUNT(*) AS rows, COUNT(DISTINCT event_id) AS distinct_event_ids,
+       COUNT(DISTINCT source_file) AS files, COUNT(*) FILTER (WHERE event_ts IS NULL) AS null_event_ts
+FROM events_valid
+GROUP BY event_date, event_type
+"""
+
+EVENT_LATENESS_DAILY_SQL = """
+WITH d AS (
+    SELECT event_date, EPOCH(ingested_at) - EPOCH(event_ts) AS delay
+    FROM events_valid WHERE event_ts IS NOT NULL
+)
+SELECT event_date, COUNT(*) AS rows, COUNT(*) FILTER (WHERE delay > 3600) AS late_1h,
+       COUNT(*) FILTER (WHERE delay > 86400) AS late_1d, MAX(delay) AS max_delay_seconds,
+       AVG(delay) AS mean_delay_seconds
+FROM d GROUP BY event_date
+"""
+
+SKIP_LOADED_FILES_SQL = """
+WITH files AS (
+    SELECT source_file, regexp_extract(source_file, '([^/]*)$', 1) AS file_name, COUNT(*) AS landed_rows
+    FROM landed_events GROUP BY source_file
+), loaded AS (SELECT DISTINCT regexp_extract(source_file, '([^/]*)$', 1) AS file_name FROM events_valid)
+SELECT f.source_file, f.file_name, f.landed_rows, l.file_name IS NOT NULL AS already_loaded
+FROM files f LEFT JOIN loaded l USING (file_name)
+"""

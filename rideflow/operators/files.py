@@ -93,3 +93,71 @@ def unlisted_objects(objects: DataFrame, ledger: DataFrame) -> DataFrame:
         F.when(F.col("_in_ledger").isNull(), F.lit("listing_only")).otherwise(F.lit("ledger_only")).alias("side"),
         F.coalesce(F.col("listed_keys"), F.lit(0)).cast("bigint").alias("listed_keys"),
     )
+
+
+# DuckDB statements of what the reports above return, over tables registered
+# as views under their names; tests compare them with the Spark jobs.
+FILE_LEDGER_STATE_SQL = """
+WITH ranked AS (
+    SELECT file_name, state, run_id, changed_at,
+           ROW_NUMBER() OVER (
+               PARTITION BY file_name
+               ORDER BY changed_at DESC,
+                        CASE state WHEN 'pending' THEN 0 WHEN 'processing' THEN 1
+                                   WHEN 'failed' THEN 2 WHEN 'processed' THEN 3 END DESC NULLS LAST,
+                        run_id DESC NULLS LAST) AS n
+    FROM file_ledger
+), totals AS (
+    SELECT file_name, COUNT(DISTINCT run_id) AS attempts, BOOL_OR(state = 'failed') AS ever_failed
+    FROM file_ledger GROUP BY file_name
+)
+SELECT r.file_name, r.state, r.run_id, r.changed_at, t.attempts, t.ever_failed
+FROM ranked r JOIN totals t USING (file_name)
+WHERE r.n = 1
+"""
+
+FILE_PROCESSING_LATENCY_SQL = """
+SELECT file_name,
+       MIN(changed_at) FILTER (WHERE state = 'pending') AS first_pending_at,
+       MAX(changed_at) FILTER (WHERE state = 'processed') AS processed_at,
+       EPOCH(MAX(changed_at) FILTER (WHERE state = 'processed'))
+         - EPOCH(MIN(changed_at) FILTER (WHERE state = 'pending')) AS latency_seconds,
+       COUNT(DISTINCT run_id) AS attempts,
+       COUNT(DISTINCT run_id) FILTER (WHERE state = 'failed') AS failures
+FROM file_ledger
+GROUP BY file_name
+HAVING MAX(changed_at) FILTER (WHERE state = 'processed') IS NOT NULL
+"""
+
+STUCK_FILES_SQL = """
+WITH current AS (""" + FILE_LEDGER_STATE_SQL + """),
+as_of AS (SELECT MAX(changed_at) AS t FROM file_ledger),
+claims AS (
+    SELECT file_name, COUNT(DISTINCT run_id) AS claims FROM file_ledger
+    WHERE state = 'processing' GROUP BY file_name
+)
+SELECT c.file_name, c.run_id, c.changed_at AS since,
+       EPOCH(a.t) - EPOCH(c.changed_at) AS stuck_seconds, COALESCE(k.claims, 0) AS claims
+FROM current c CROSS JOIN as_of a LEFT JOIN claims k USING (file_name)
+WHERE c.state = 'processing' AND EPOCH(a.t) - EPOCH(c.changed_at) > 3600
+"""
+
+NEXT_PENDING_FILES_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY object_key) AS INTEGER) AS position, object_key
+FROM raw_objects
+WHERE starts_with(object_key, 'pending/') AND ends_with(object_key, '.parquet')
+ORDER BY object_key
+LIMIT 10
+"""
+
+UNLISTED_OBJECTS_SQL = """
+WITH listed AS (
+    SELECT regexp_extract(object_key, '([^/]*)$', 1) AS file_name, COUNT(*) AS listed_keys
+    FROM raw_objects WHERE ends_with(object_key, '.parquet') GROUP BY 1
+), known AS (SELECT DISTINCT file_name FROM file_ledger)
+SELECT COALESCE(l.file_name, k.file_name) AS file_name,
+       CASE WHEN k.file_name IS NULL THEN 'listing_only' ELSE 'ledger_only' END AS side,
+       COALESCE(l.listed_keys, 0) AS listed_keys
+FROM listed l FULL OUTER JOIN known k ON l.file_name = k.file_name
+WHERE l.file_name IS NULL OR k.file_name IS NULL
+"""
