@@ -13,6 +13,7 @@ from rideflow.functions.payload import (
     location_is_valid,
     object_or_null,
     parse_single_value,
+    with_json,
 )
 from rideflow.functions.timestamps import date_written, is_iso_timestamp, iso_instant, iso_text_now
 
@@ -20,5 +21,5 @@ __all__ = [
     "date_written", "field", "field_kind", "field_number", "field_text", "is_blank",
     "is_iso_timestamp", "is_missing", "is_numeric_text", "iso_instant", "iso_text_now",
     "json_kind", "location", "location_is_valid", "number_from_text", "object_or_null",
-    "parse_single_value",
+    "parse_single_value", "with_json",
 ]

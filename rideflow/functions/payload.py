@@ -7,7 +7,7 @@ single JSON value, so trailing text, single quotes and bare NaN are malformed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.contract import LATITUDE_RANGE, LONGITUDE_RANGE
@@ -31,20 +31,38 @@ def parse_single_value(text: Column) -> Column:
                   F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+# Once a text parses as one JSON value, it is an object exactly when its first
+# non-white-space character opens one.
+_OPENS_OBJECT = r"^[ \t\r\n]*\{"
+
+
+def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Parse column ``text`` once: add ``name`` (the single JSON value as a variant,
+    NULL when malformed) and ``name_obj`` (the value when it is an object, else NULL).
+
+    The parse is staged in its own column so every later field read reuses it.
+    """
+    staged = df.withColumn(f"{name}_wrapped", _wrapped(F.col(text)))
+    wrapped = F.col(f"{name}_wrapped")
+    single = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
+    staged = staged.withColumn(name, F.when(single, F.try_variant_get(wrapped, "$[0]", "variant")))
+    staged = staged.withColumn(f"{name}_obj", F.when(F.col(text).rlike(_OPENS_OBJECT), F.col(name)))
+    return staged.drop(f"{name}_wrapped")
+
+
 def json_kind(text: Column) -> Column:
     """'object', 'not_object' (valid JSON of another kind) or 'malformed'."""
     value = parse_single_value(text)
     return (
         F.when(value.isNull(), F.lit("malformed"))
-        .when(F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False)), F.lit("object"))
+        .when(text.rlike(_OPENS_OBJECT), F.lit("object"))
         .otherwise(F.lit("not_object"))
     )
 
 
 def object_or_null(text: Column) -> Column:
     """The text as a variant when it is one JSON object, else NULL."""
-    value = parse_single_value(text)
-    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
+    return F.when(text.rlike(_OPENS_OBJECT), parse_single_value(text))
 
 
 def field(obj: Column, key: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rideflow import session
 from rideflow.contract import LOCATION_FIELDS, NUMERIC_FIELDS
-from rideflow.functions import field, field_number, field_text, iso_text_now, json_kind, parse_single_value
+from rideflow.functions import field, field_number, field_text, iso_text_now, json_kind, with_json
 
 KINDS = ("object", "not_object", "malformed")
 
@@ -63,9 +63,9 @@ def flatten_events(messages: DataFrame, namespace: str = "messages", mark_defaul
     payload with defaulted keys added is kept as ``raw_payload``. With
     ``mark_defaults`` the rows also tell whether ``event_ts`` was defaulted.
     """
-    obj = classify_messages(messages).where(F.col("kind") == "object").withColumn(
-        "_obj", parse_single_value(F.col("value"))
-    )
+    session.prepare(messages.sparkSession)
+    obj = with_json(messages, "value", "_parsed").withColumnRenamed("_parsed_obj", "_obj")
+    obj = obj.where(F.col("_obj").isNotNull()).drop("_parsed")
     obj = obj.withColumn(
         "_entries", F.try_variant_get(F.col("_obj"), "$", "map<string,variant>")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rideflow import session
 from rideflow.contract import RIDE_EVENT_TYPES, RIDE_STATUS_BY_EVENT_TYPE
-from rideflow.functions import field, field_kind, field_number, field_text, iso_instant, location, object_or_null
+from rideflow.functions import field, field_kind, field_number, field_text, iso_instant, location, with_json
 
 LINEAGE = ("source_file", "run_id", "event_id", "bronze_ingested_at", "updated_at")
 LOCATION_COLUMNS = (
@@ -20,7 +20,7 @@ LATEST_COLUMNS = ("event_id", "event_type", "event_ts", "event_date", "raw_paylo
 def envelope(bronze: DataFrame) -> DataFrame:
     """Bronze rows whose NULL envelope columns are filled from the payload."""
     session.prepare(bronze.sparkSession)
-    staged = bronze.withColumn("_obj", object_or_null(F.col("raw_payload")))
+    staged = with_json(bronze, "raw_payload", "_parsed").withColumnRenamed("_parsed_obj", "_obj").drop("_parsed")
 
     def from_payload(name: str) -> Column:
         return field_text(field(F.col("_obj"), name))
@@ -64,7 +64,7 @@ def dedup_latest_event(bronze: DataFrame) -> DataFrame:
 def extract_payload(latest: DataFrame) -> DataFrame:
     """The latest events with every business field read from the payload, whatever the type."""
     session.prepare(latest.sparkSession)
-    staged = latest.withColumn("_obj", object_or_null(F.col("raw_payload")))
+    staged = with_json(latest, "raw_payload", "_parsed").withColumnRenamed("_parsed_obj", "_obj").drop("_parsed")
     obj = F.col("_obj")
 
     def text(name: str) -> Column:

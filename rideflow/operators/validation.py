@@ -33,8 +33,7 @@ from rideflow.functions import (
     is_missing,
     location,
     location_is_valid,
-    object_or_null,
-    parse_single_value,
+    with_json,
 )
 
 _FIELDS = tuple(dict.fromkeys(COMMON_FIELDS + ALL_REQUIRED_FIELDS))
@@ -62,22 +61,19 @@ def normalize_raw_batch(df: DataFrame) -> DataFrame:
     """
     session.prepare(df.sparkSession)
     df = add_missing_columns(ensure_raw_payload(df))
-    payload = object_or_null(F.col("raw_payload"))
-    staged = df.withColumn("_payload", payload)
+    staged = with_json(df, "raw_payload", "_parsed").withColumnRenamed("_parsed_obj", "_payload")
     envelope = {
         name: F.coalesce(F.col(name).cast("string"), field_text(field(F.col("_payload"), name)))
         for name in COMMON_FIELDS
     }
-    return staged.withColumns(envelope).drop("_payload")
+    return staged.withColumns(envelope).drop("_payload", "_parsed")
 
 
 def _with_fields(df: DataFrame) -> DataFrame:
     """Stage the parsed payload and each contract field with its type."""
     session.prepare(df.sparkSession)
-    staged = df.withColumn("_json", parse_single_value(F.col("raw_payload")))
-    staged = staged.withColumn(
-        "_obj", F.when(F.schema_of_variant(F.col("_json")).startswith("OBJECT"), F.col("_json"))
-    )
+    staged = with_json(df, "raw_payload", "_json")
+    staged = staged.withColumnRenamed("_json_obj", "_obj")
     staged = staged.withColumns({f"_v_{n}": field(F.col("_obj"), n) for n in _FIELDS})
     return staged.withColumns({f"_k_{n}": field_kind(F.col(f"_v_{n}")) for n in _FIELDS})
 
