@@ -4,6 +4,8 @@ from rideflow.functions.numbers import is_numeric_text, number_from_text
 from rideflow.functions.payload import (
     field,
     field_kind,
+    fields_struct,
+    location_fields,
     field_number,
     field_text,
     is_blank,
@@ -18,7 +20,7 @@ from rideflow.functions.payload import (
 from rideflow.functions.timestamps import date_written, is_iso_timestamp, iso_instant, iso_text_now
 
 __all__ = [
-    "date_written", "field", "field_kind", "field_number", "field_text", "is_blank",
+    "date_written", "field", "field_kind", "fields_struct", "location_fields", "field_number", "field_text", "is_blank",
     "is_iso_timestamp", "is_missing", "is_numeric_text", "iso_instant", "iso_text_now",
     "json_kind", "location", "location_is_valid", "number_from_text", "object_or_null",
     "parse_single_value", "with_json",

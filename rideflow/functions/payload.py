@@ -65,6 +65,16 @@ def object_or_null(text: Column) -> Column:
     return F.when(text.rlike(_OPENS_OBJECT), parse_single_value(text))
 
 
+def fields_struct(obj: Column, keys) -> Column:
+    """All wanted top-level fields of a variant object in one pass, as a struct of variants.
+
+    One cast walks the object once; reading fields one by one would rebuild a
+    sub-variant per field. Absent keys are NULL.
+    """
+    ddl = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
+    return F.try_variant_get(obj, "$", ddl)
+
+
 def field(obj: Column, key: str) -> Column:
     """A top-level field of a variant object; NULL when absent, variant null when null."""
     return F.try_variant_get(obj, f"$.{key}", "variant")
@@ -108,9 +118,15 @@ def location(value: Column, kind: Column | None = None) -> Column:
     )
 
 
+def location_fields(loc: Column) -> Column:
+    """latitude, longitude and address of a location object, as a struct of variants."""
+    return fields_struct(loc, ("latitude", "longitude", "address"))
+
+
 def location_is_valid(loc: Column) -> Column:
     """Numeric latitude and longitude within range."""
-    lat = field_number(field(loc, "latitude"))
-    lon = field_number(field(loc, "longitude"))
+    parts = location_fields(loc)
+    lat = field_number(parts["latitude"])
+    lon = field_number(parts["longitude"])
     ok = lat.between(*LATITUDE_RANGE) & lon.between(*LONGITUDE_RANGE)
     return F.coalesce(ok, F.lit(False))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rideflow import session
 from rideflow.contract import LOCATION_FIELDS, NUMERIC_FIELDS
-from rideflow.functions import field, field_number, field_text, iso_text_now, json_kind, with_json
+from rideflow.functions import field_number, field_text, iso_text_now, json_kind, with_json
 
 KINDS = ("object", "not_object", "malformed")
 
@@ -79,19 +79,22 @@ def flatten_events(messages: DataFrame, namespace: str = "messages", mark_defaul
         F.when(absent_ts, F.create_map(F.lit("event_ts"), _as_variant(now_text)))
         .otherwise(F.create_map().cast("map<string,variant>")),
     )
-    obj = obj.withColumn("_full", F.to_variant_object(F.map_concat(F.col("_entries"), defaults)))
+    obj = obj.withColumn("_full", F.map_concat(F.col("_entries"), defaults))
+
+    def value(name: str) -> Column:
+        return F.try_element_at(F.col("_full"), F.lit(name))
 
     def text(name: str) -> Column:
-        return field_text(field(F.col("_full"), name))
+        return field_text(value(name))
 
-    numbers = [field_number(field(F.col("_full"), n)).alias(n) for n in NUMERIC_FIELDS]
+    numbers = [field_number(value(n)).alias(n) for n in NUMERIC_FIELDS]
     locations = [text(n).alias(n) for n in LOCATION_FIELDS]
     return obj.select(
         "msg_offset",
         text("event_id").alias("event_id"),
         text("event_type").alias("event_type"),
         text("event_ts").alias("event_ts"),
-        F.to_json(F.col("_full")).alias("raw_payload"),
+        F.to_json(F.to_variant_object(F.col("_full"))).alias("raw_payload"),
         *numbers,
         *locations,
         *([absent_ts.alias("event_ts_defaulted")] if mark_defaults else []),

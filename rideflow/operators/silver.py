@@ -7,13 +7,25 @@ from pyspark.sql import functions as F
 
 from rideflow import session
 from rideflow.contract import RIDE_EVENT_TYPES, RIDE_STATUS_BY_EVENT_TYPE
-from rideflow.functions import field, field_kind, field_number, field_text, iso_instant, location, with_json
+from rideflow.contract import NUMERIC_FIELDS, TEXT_FIELDS
+from rideflow.functions import (
+    field_kind,
+    field_number,
+    field_text,
+    fields_struct,
+    iso_instant,
+    location,
+    location_fields,
+    with_json,
+)
 
 LINEAGE = ("source_file", "run_id", "event_id", "bronze_ingested_at", "updated_at")
 LOCATION_COLUMNS = (
     "pickup_latitude", "pickup_longitude", "pickup_address",
     "dropoff_latitude", "dropoff_longitude", "dropoff_address",
 )
+# Payload keys read into Silver columns.
+PAYLOAD_FIELDS = (*TEXT_FIELDS, *NUMERIC_FIELDS, "started_at", "completed_at", "pickup", "dropoff")
 LATEST_COLUMNS = ("event_id", "event_type", "event_ts", "event_date", "raw_payload", "source_file", "run_id", "bronze_ingested_at")
 
 
@@ -22,18 +34,20 @@ def envelope(bronze: DataFrame) -> DataFrame:
     session.prepare(bronze.sparkSession)
     staged = with_json(bronze, "raw_payload", "_parsed").withColumnRenamed("_parsed_obj", "_obj").drop("_parsed")
 
+    staged = staged.withColumn("_env", fields_struct(F.col("_obj"), ("event_id", "event_type", "event_ts")))
+
     def from_payload(name: str) -> Column:
-        return field_text(field(F.col("_obj"), name))
+        return field_text(F.col("_env")[name])
 
+    ts = F.col("_env")["event_ts"]
     filled = staged.withColumns({
         "event_id": F.coalesce(F.col("event_id"), from_payload("event_id")),
         "event_type": F.coalesce(F.col("event_type"), from_payload("event_type")),
         "event_ts": F.coalesce(
-            F.col("event_ts"),
-            iso_instant(F.when(field_kind(field(F.col("_obj"), "event_ts")) == "STRING", from_payload("event_ts"))),
+            F.col("event_ts"), iso_instant(F.when(field_kind(ts) == "STRING", from_payload("event_ts")))
         ),
     })
-    return filled.drop("_obj")
+    return filled.drop("_obj", "_env")
 
 
 def dedup_latest_event(bronze: DataFrame) -> DataFrame:
@@ -65,29 +79,31 @@ def extract_payload(latest: DataFrame) -> DataFrame:
     """The latest events with every business field read from the payload, whatever the type."""
     session.prepare(latest.sparkSession)
     staged = with_json(latest, "raw_payload", "_parsed").withColumnRenamed("_parsed_obj", "_obj").drop("_parsed")
-    obj = F.col("_obj")
+    staged = staged.withColumn("_f", fields_struct(F.col("_obj"), PAYLOAD_FIELDS)).drop("_obj")
+
+    def value(name: str) -> Column:
+        return F.col("_f")[name]
 
     def text(name: str) -> Column:
-        return field_text(field(obj, name))
+        return field_text(value(name))
 
     def number(name: str) -> Column:
-        return field_number(field(obj, name))
+        return field_number(value(name))
 
     def instant(name: str) -> Column:
-        value = field(obj, name)
-        return iso_instant(F.when(field_kind(value) == "STRING", field_text(value)))
+        return iso_instant(F.when(field_kind(value(name)) == "STRING", field_text(value(name))))
 
     staged = staged.withColumns({
-        "_pickup": location(field(obj, "pickup")),
-        "_dropoff": location(field(obj, "dropoff")),
+        "_pickup": location_fields(location(value("pickup"))),
+        "_dropoff": location_fields(location(value("dropoff"))),
     })
 
     def loc(which: str) -> list[Column]:
         v = F.col(f"_{which}")
         return [
-            field_number(field(v, "latitude")).alias(f"{which}_latitude"),
-            field_number(field(v, "longitude")).alias(f"{which}_longitude"),
-            field_text(field(v, "address")).alias(f"{which}_address"),
+            field_number(v["latitude"]).alias(f"{which}_latitude"),
+            field_number(v["longitude"]).alias(f"{which}_longitude"),
+            field_text(v["address"]).alias(f"{which}_address"),
         ]
 
     return staged.select(

@@ -26,6 +26,7 @@ from rideflow.contract import (
 )
 from rideflow.functions import (
     field,
+    fields_struct,
     field_kind,
     field_number,
     field_text,
@@ -37,6 +38,8 @@ from rideflow.functions import (
 )
 
 _FIELDS = tuple(dict.fromkeys(COMMON_FIELDS + ALL_REQUIRED_FIELDS))
+# Fields with value checks beyond presence.
+_VALUE_CHECKED = frozenset(n for n in _FIELDS if n in NUMERIC_FIELDS + TIMESTAMP_FIELDS + LOCATION_FIELDS)
 
 
 def ensure_raw_payload(df: DataFrame) -> DataFrame:
@@ -74,7 +77,8 @@ def _with_fields(df: DataFrame) -> DataFrame:
     session.prepare(df.sparkSession)
     staged = with_json(df, "raw_payload", "_json")
     staged = staged.withColumnRenamed("_json_obj", "_obj")
-    staged = staged.withColumns({f"_v_{n}": field(F.col("_obj"), n) for n in _FIELDS})
+    staged = staged.withColumn("_fields", fields_struct(F.col("_obj"), _FIELDS))
+    staged = staged.withColumns({f"_v_{n}": F.col("_fields")[n] for n in _FIELDS}).drop("_fields")
     return staged.withColumns({f"_k_{n}": field_kind(F.col(f"_v_{n}")) for n in _FIELDS})
 
 
@@ -116,14 +120,14 @@ def _checked(df: DataFrame) -> DataFrame:
     numbers = {f"_n_{n}": field_number(_v(n), _k(n)) for n in _FIELDS if n in NUMERIC_FIELDS}
     staged = df.withColumns(numbers)
     missing = {f"_m_{n}": _missing(n) for n in _FIELDS}
-    errors = {f"_e_{n}": e for n in _FIELDS if (e := _field_error(n)) is not None}
+    errors = {f"_e_{n}": _field_error(n) for n in _FIELDS if n in _VALUE_CHECKED}
     return staged.withColumns(missing).withColumns(errors)
 
 
 def _type_reason(event_type: str) -> Column:
     fields = REQUIRED_FIELDS[event_type]
     presence = [F.when(F.col(f"_m_{n}"), F.lit(f"missing required field for {event_type}: {n}")) for n in fields]
-    values = [F.col(f"_e_{n}") for n in fields if _field_error(n) is not None]
+    values = [F.col(f"_e_{n}") for n in fields if n in _VALUE_CHECKED]
     return F.coalesce(*presence, *values, F.lit(""))
 
 

@@ -67,7 +67,20 @@ LEDGER_SCHEMA = T.StructType([
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in ``folder`` (as ``name.parquet``)."""
     session.prepare(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than cores.
+
+    Parsing and checking payloads is CPU-bound; a small table stored as one
+    file would otherwise be processed by a single task. Large inputs already
+    have enough splits and are returned unchanged (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_landed_files(spark: SparkSession, paths: list[str] | str, root: str | None = None) -> DataFrame:

@@ -79,6 +79,8 @@ def test_normalize_fills_envelope_from_payload(spark):
 
 
 def test_no_python_evaluation_in_validation_plan(spark, sf01):
-    plan = validate_events(read_table(spark, sf01, "landed_events"))._jdf.queryExecution().executedPlan().toString()
+    # Read the file directly: validation itself must add no shuffle.
+    landed = spark.read.parquet(f"{sf01}/landed_events.parquet")
+    plan = validate_events(landed)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Exchange" not in plan
