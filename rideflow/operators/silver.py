@@ -16,6 +16,7 @@ from rideflow.functions import (
     iso_instant,
     location,
     location_fields,
+    object_or_null,
     with_json,
 )
 
@@ -32,9 +33,10 @@ LATEST_COLUMNS = ("event_id", "event_type", "event_ts", "event_date", "raw_paylo
 def envelope(bronze: DataFrame) -> DataFrame:
     """Bronze rows whose NULL envelope columns are filled from the payload."""
     session.prepare(bronze.sparkSession)
-    staged = with_json(bronze, "raw_payload", "_parsed").withColumnRenamed("_parsed_obj", "_obj").drop("_parsed")
-
-    staged = staged.withColumn("_env", fields_struct(F.col("_obj"), ("event_id", "event_type", "event_ts")))
+    # Only rows missing an envelope value need their payload parsed.
+    incomplete = F.col("event_id").isNull() | F.col("event_type").isNull() | F.col("event_ts").isNull()
+    payload = F.when(incomplete, object_or_null(F.col("raw_payload")))
+    staged = bronze.withColumn("_env", fields_struct(payload, ("event_id", "event_type", "event_ts")))
 
     def from_payload(name: str) -> Column:
         return field_text(F.col("_env")[name])
@@ -47,7 +49,7 @@ def envelope(bronze: DataFrame) -> DataFrame:
             F.col("event_ts"), iso_instant(F.when(field_kind(ts) == "STRING", from_payload("event_ts")))
         ),
     })
-    return filled.drop("_obj", "_env")
+    return filled.drop("_env")
 
 
 def dedup_latest_event(bronze: DataFrame) -> DataFrame:

@@ -51,11 +51,20 @@ class Warehouse:
         return cls(session.new_work_dir(spark, purpose))
 
 
+def _grouped_for(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Bring rows of the same partition value together before a partitioned write.
+
+    The rebalance hint lets AQE size the write tasks: a busy date is split over
+    several tasks, quiet dates share one, so files stay few and large.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
     """Append rows to the table at ``path``, creating it on first write; skip empty input."""
     if df.isEmpty():
         return False
-    writer = df.write.mode("append")
+    writer = _grouped_for(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -71,7 +80,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """
     if keep_when_empty and df.isEmpty():
         return False
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _grouped_for(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -80,7 +89,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df`` (a retried batch replaces its own output)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = _grouped_for(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
 
 
