@@ -34,6 +34,7 @@ from rideflow.functions import (
     is_missing,
     location,
     location_is_valid,
+    object_or_null,
     with_json,
 )
 
@@ -64,12 +65,17 @@ def normalize_raw_batch(df: DataFrame) -> DataFrame:
     """
     session.prepare(df.sparkSession)
     df = add_missing_columns(ensure_raw_payload(df))
-    staged = with_json(df, "raw_payload", "_parsed").withColumnRenamed("_parsed_obj", "_payload")
+    # Only rows missing an envelope value need their payload parsed.
+    incomplete = F.col(COMMON_FIELDS[0]).isNull()
+    for name in COMMON_FIELDS[1:]:
+        incomplete = incomplete | F.col(name).isNull()
+    payload = F.when(incomplete, object_or_null(F.col("raw_payload")))
+    staged = df.withColumn("_envelope", fields_struct(payload, COMMON_FIELDS))
     envelope = {
-        name: F.coalesce(F.col(name).cast("string"), field_text(field(F.col("_payload"), name)))
+        name: F.coalesce(F.col(name).cast("string"), field_text(F.col("_envelope")[name]))
         for name in COMMON_FIELDS
     }
-    return staged.withColumns(envelope).drop("_payload", "_parsed")
+    return staged.withColumns(envelope).drop("_envelope")
 
 
 def _with_fields(df: DataFrame) -> DataFrame:
@@ -94,6 +100,27 @@ def _missing(name: str) -> Column:
     return is_missing(_v(name), _k(name))
 
 
+def _per_jvm(build):
+    """Build a contract-only expression once per Spark JVM and reuse it.
+
+    The expressions depend on nothing but the contract, and building them
+    takes thousands of gateway calls.
+    """
+    cache: dict = {}
+
+    def cached(*args):
+        from pyspark import SparkContext
+
+        key = (id(SparkContext._active_spark_context), args)
+        if key not in cache:
+            cache[key] = build(*args)
+        return cache[key]
+
+    cached.__doc__ = build.__doc__
+    return cached
+
+
+@_per_jvm
 def _field_error(name: str) -> Column | None:
     """The first failing value check of one field, regardless of event type, or NULL."""
     checks: list[Column] = []
@@ -117,13 +144,24 @@ def _field_error(name: str) -> Column | None:
 
 def _checked(df: DataFrame) -> DataFrame:
     """Stage per-field presence and value errors, each computed once per row."""
-    numbers = {f"_n_{n}": field_number(_v(n), _k(n)) for n in _FIELDS if n in NUMERIC_FIELDS}
+    numbers = {f"_n_{n}": _number_column(n) for n in _FIELDS if n in NUMERIC_FIELDS}
     staged = df.withColumns(numbers)
-    missing = {f"_m_{n}": _missing(n) for n in _FIELDS}
+    missing = {f"_m_{n}": _missing_column(n) for n in _FIELDS}
     errors = {f"_e_{n}": _field_error(n) for n in _FIELDS if n in _VALUE_CHECKED}
     return staged.withColumns(missing).withColumns(errors)
 
 
+@_per_jvm
+def _missing_column(name: str) -> Column:
+    return _missing(name)
+
+
+@_per_jvm
+def _number_column(name: str) -> Column:
+    return field_number(_v(name), _k(name))
+
+
+@_per_jvm
 def _type_reason(event_type: str) -> Column:
     fields = REQUIRED_FIELDS[event_type]
     presence = [F.when(F.col(f"_m_{n}"), F.lit(f"missing required field for {event_type}: {n}")) for n in fields]
@@ -131,6 +169,7 @@ def _type_reason(event_type: str) -> Column:
     return F.coalesce(*presence, *values, F.lit(""))
 
 
+@_per_jvm
 def error_reason() -> Column:
     """The first failing check of a staged row, or '' when it passes."""
     payload = F.col("raw_payload")

@@ -103,7 +103,7 @@ def write_schema_errors(dead: DataFrame, path: str) -> bool:
     if dead.isEmpty():
         return False
     keyed = dead.withColumn("file_name", F.regexp_extract("source_file", r"([^/]*)$", 1))
-    keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").json(path)
+    _grouped_for(keyed, ["file_name"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").json(path)
     return True
 
 
