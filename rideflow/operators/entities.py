@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.operators.asof import latest_at
+from rideflow.operators.sequence import sequence
 
 
 def _latest_key(time_col: str) -> Column:
@@ -53,24 +54,21 @@ def current_services(services: DataFrame, fare_changes: DataFrame) -> DataFrame:
 def driver_history_intervals(drivers: DataFrame) -> DataFrame:
     """Validity interval of every driver profile version."""
     rows = drivers.where(F.col("driver_id").isNotNull() & F.col("effective_at").isNotNull())
-    order = Window.partitionBy("driver_id").orderBy("effective_at", "event_id")
-    whole = Window.partitionBy("driver_id")
-    return rows.select(
+    seq = sequence(rows, "driver_id", "effective_at", "event_id", ["rating"])
+    return seq.select(
         "event_id", "driver_id", "name", "rating", "vehicle_id",
         F.col("effective_at").alias("valid_from"),
-        F.lead("effective_at").over(order).alias("valid_to"),
-        (F.row_number().over(order) == F.count(F.lit(1)).over(whole)).alias("is_current"),
-        F.row_number().over(order).cast("int").alias("version_number"),
+        F.col("_next_time").alias("valid_to"),
+        F.col("_is_last").alias("is_current"),
+        F.col("_position").cast("int").alias("version_number"),
     )
 
 
 def driver_rating_changes(intervals: DataFrame) -> DataFrame:
     """Versions whose rating differs from the previous version of the same driver."""
-    order = Window.partitionBy("driver_id").orderBy("version_number")
-    rows = intervals.withColumn("previous_rating", F.lag("rating").over(order)).withColumn(
-        "_has_previous", F.col("version_number") > 1
-    )
-    changed = rows.where(F.col("_has_previous") & ~F.col("rating").eqNullSafe(F.col("previous_rating")))
+    seq = sequence(intervals, "driver_id", "valid_from", "event_id", ["rating"])
+    rows = seq.withColumn("previous_rating", F.col("_prev.rating"))
+    changed = rows.where(F.col("_prev").isNotNull() & ~F.col("rating").eqNullSafe(F.col("previous_rating")))
     return changed.select(
         "event_id", "driver_id", F.col("valid_from").alias("changed_at"), "previous_rating", "rating",
         (F.col("rating") - F.col("previous_rating")).alias("delta"),
@@ -80,23 +78,21 @@ def driver_rating_changes(intervals: DataFrame) -> DataFrame:
 def service_fare_timeline(fare_changes: DataFrame) -> DataFrame:
     """When each announced fare was in force: from its change to the service's next change."""
     rows = fare_changes.where(F.col("service_id").isNotNull() & F.col("event_ts").isNotNull())
-    order = Window.partitionBy("service_id").orderBy("event_ts", "event_id")
-    return rows.select(
+    seq = sequence(rows, "service_id", "event_ts", "event_id", ["new_fare"])
+    return seq.select(
         "event_id", "service_id", "old_fare", "new_fare",
         F.col("event_ts").alias("valid_from"),
-        F.lead("event_ts").over(order).alias("valid_to"),
+        F.col("_next_time").alias("valid_to"),
     )
 
 
 def fare_change_chain_breaks(timeline: DataFrame) -> DataFrame:
     """Changes whose old fare does not continue from the previous change's new fare."""
-    order = Window.partitionBy("service_id").orderBy("valid_from", "event_id")
-    rows = timeline.withColumn("previous_new_fare", F.lag("new_fare").over(order)).withColumn(
-        "_n", F.row_number().over(order)
-    )
+    seq = sequence(timeline, "service_id", "valid_from", "event_id", ["new_fare"])
+    rows = seq.withColumn("previous_new_fare", F.col("_prev.new_fare"))
     differs = F.abs(F.col("old_fare") - F.col("previous_new_fare")) > 0.005
     one_null = F.col("old_fare").isNull() != F.col("previous_new_fare").isNull()
-    breaks = rows.where((F.col("_n") > 1) & (F.coalesce(differs, F.lit(False)) | one_null))
+    breaks = rows.where(F.col("_prev").isNotNull() & (F.coalesce(differs, F.lit(False)) | one_null))
     return breaks.select("event_id", "service_id", "valid_from", "old_fare", "previous_new_fare")
 
 

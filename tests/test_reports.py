@@ -5,6 +5,7 @@ import math
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from rideflow.plans import reports
 from rideflow.sources.tables import read_table
@@ -202,3 +203,63 @@ def test_monthly_rollup_totals_add_up(spark, world):
     assert sum(v[0] for v in months.values()) == total[0]
     for (grain, month, _), (trips, _) in months.items():
         assert trips == sum(v[0] for k, v in got.items() if k[0] == "service" and k[1] == month)
+
+
+def _history(versions, key, ts):
+    by_key = {}
+    for v in versions:
+        by_key.setdefault(v[key], []).append(v)
+    for vs in by_key.values():
+        vs.sort(key=lambda v: (v[ts], v["event_id"]))
+    return by_key
+
+
+def test_driver_history_and_rating_changes(spark, world):
+    folder, _, _, events, _ = world
+    versions = [e for e in _of_type(events, "new_driver") if e["driver_id"] is not None and e["event_ts"] is not None]
+    intervals, changes = [], []
+    for driver, vs in _history(versions, "driver_id", "event_ts").items():
+        for i, v in enumerate(vs):
+            nxt = vs[i + 1]["event_ts"] if i + 1 < len(vs) else None
+            intervals.append((v["event_id"], driver, v["name"], v["rating"], v["vehicle_id"], v["event_ts"], nxt,
+                              i == len(vs) - 1, i + 1))
+            if i and not brute.same_number(v["rating"], vs[i - 1]["rating"]):
+                prev = vs[i - 1]["rating"]
+                delta = None if v["rating"] is None or prev is None else v["rating"] - prev
+                changes.append((v["event_id"], driver, v["event_ts"], prev, v["rating"], delta))
+    assert _round(map(tuple, reports.driver_history_intervals(spark, folder).collect())) == _round(intervals)
+    assert _round(map(tuple, reports.driver_rating_changes(spark, folder).collect())) == _round(changes)
+
+
+def test_fare_timeline_and_chain_breaks(spark, world):
+    folder, _, _, events, _ = world
+    changes = [e for e in _of_type(events, "fare_changed") if e["service_id"] is not None and e["event_ts"] is not None]
+    timeline, breaks = [], []
+    for svc, cs in _history(changes, "service_id", "event_ts").items():
+        for i, c in enumerate(cs):
+            nxt = cs[i + 1]["event_ts"] if i + 1 < len(cs) else None
+            timeline.append((c["event_id"], svc, c["old_fare"], c["new_fare"], c["event_ts"], nxt))
+            if i:
+                prev = cs[i - 1]["new_fare"]
+                if (c["old_fare"] is None) != (prev is None) or (
+                        c["old_fare"] is not None and prev is not None and abs(c["old_fare"] - prev) > 0.005):
+                    breaks.append((c["event_id"], svc, c["event_ts"], c["old_fare"], prev))
+    assert _round(map(tuple, reports.service_fare_timeline(spark, folder).collect())) == _round(timeline)
+    assert _round(map(tuple, reports.fare_change_chain_breaks(spark, folder).collect())) == _round(breaks)
+
+
+def test_sequence_splits_a_hot_key_across_days(spark):
+    from rideflow.operators.sequence import sequence
+
+    # Made-up versions of one hot key spread over three days, with a tie in time.
+    rows = [("k", f"2026-04-0{d} 0{h}:00:00", f"e{d}{h}", float(d * 10 + h)) for d in (1, 2, 4) for h in (1, 2, 3)]
+    rows.append(("k", "2026-04-02 02:00:00", "e2x", 99.0))
+    df = spark.createDataFrame(rows, "k string, t string, e string, v double").withColumn("t", F.to_timestamp("t"))
+    got = sorted((r.t, r.e, r._position, r._is_last, r._prev.v if r._prev else None, r._next_time)
+                 for r in sequence(df, "k", "t", "e", ["v"]).collect())
+    ordered = sorted((datetime.fromisoformat(r[1]), r[2], r[3]) for r in rows)
+    for i, (t, e, pos, last, prev, nxt) in enumerate(got):
+        assert (t, e) == ordered[i][:2]
+        assert pos == i + 1 and last == (i == len(got) - 1)
+        assert prev == (ordered[i - 1][2] if i else None)
+        assert (nxt == ordered[i + 1][0]) if i + 1 < len(got) else nxt is None
