@@ -36,15 +36,18 @@ def latest_at(
     )
     needed = left.where(F.col(left_time).isNotNull()).select(*keys, F.to_date(left_time).alias("_day")).distinct()
 
-    # Version in force when each needed day starts (strictly before midnight).
+    # Version in force when each needed day starts: the last version of the
+    # latest earlier day that has versions. Working on one summary row per
+    # (key, day) keeps each key's window as small as its number of days.
+    order = F.struct(F.col(f"_v.{right_time}"), F.col(f"_v.{tie}"))
+    day_last = hist.groupBy(*keys, "_day").agg(F.max_by("_v", order).alias("_v"))
     markers = needed.select(*keys, "_day", F.lit(None).cast(hist.schema["_v"].dataType).alias("_v"),
-                            F.to_timestamp(F.col("_day")).alias("_t"), F.lit(0).alias("_kind"))
-    versions = hist.select(*keys, "_day", "_v", F.col(f"_v.{right_time}").alias("_t"), F.lit(1).alias("_kind"))
-    ordered = Window.partitionBy(*keys).orderBy("_t", "_kind", F.col(f"_v.{tie}")).rowsBetween(
+                            F.lit(0).alias("_kind"))
+    ordered = Window.partitionBy(*keys).orderBy("_day", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     seeds = (
-        markers.unionByName(versions)
+        markers.unionByName(day_last.withColumn("_kind", F.lit(1)))
         .withColumn("_seed", F.last("_v", ignorenulls=True).over(ordered))
         .where(F.col("_kind") == 0)
         .select(*keys, "_day", "_seed")
