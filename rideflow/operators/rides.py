@@ -108,3 +108,38 @@ def rider_weekly_cohorts(rides: DataFrame) -> DataFrame:
     sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     counts = active.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("riders"))
     return counts.join(sizes, "cohort_week").select("cohort_week", "week_offset", "riders", "cohort_size")
+
+
+def hourly_payment_method_mix(payments: DataFrame) -> DataFrame:
+    """Payments per UTC hour and method, with each method's share of the hour's payments.
+
+    A sudden drop of one method's share within a day points at a payment-provider incident.
+    """
+    from pyspark.sql import Window
+
+    hourly = payments.where(F.col("event_ts").isNotNull()).groupBy(
+        F.date_trunc("hour", "event_ts").alias("hour_start"), "payment_method"
+    ).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).alias("amount"),
+    )
+    hour = Window.partitionBy("hour_start")
+    return hourly.withColumn("share", F.col("payments") / F.sum("payments").over(hour))
+
+
+def driver_utilisation_daily(rides: DataFrame) -> DataFrame:
+    """Per completion day and driver: trips, time on trips, and that time's share of the working span.
+
+    The working span runs from the driver's first start to the last completion
+    of the day; utilisation is NULL when the span is not positive.
+    """
+    done = rides.where(F.col("completed_at").isNotNull() & F.col("driver_id").isNotNull())
+    trip = seconds_between(F.col("started_at"), F.col("completed_at"))
+    daily = done.groupBy(F.to_date("completed_at").alias("business_date"), "driver_id").agg(
+        F.count(F.lit(1)).alias("trips_completed"),
+        F.sum(trip).alias("trip_seconds"),
+        F.min("started_at").alias("first_start_at"),
+        F.max("completed_at").alias("last_completed_at"),
+    )
+    span = seconds_between(F.col("first_start_at"), F.col("last_completed_at"))
+    return daily.withColumn("utilisation", F.when(span > 0, F.col("trip_seconds") / span))

@@ -111,7 +111,8 @@ def _per_jvm(build):
     def cached(*args):
         from pyspark import SparkContext
 
-        key = (id(SparkContext._active_spark_context), args)
+        # Column objects live in the gateway's JVM, which outlives any one context.
+        key = (id(SparkContext._gateway), args)
         if key not in cache:
             cache[key] = build(*args)
         return cache[key]

@@ -205,3 +205,11 @@ def next_pending_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def unlisted_objects(spark: SparkSession, folder: str) -> DataFrame:
     return files.unlisted_objects(read_table(spark, folder, "raw_objects"), read_table(spark, folder, "file_ledger"))
+
+
+def hourly_payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return rides.hourly_payment_method_mix(_layers(spark, folder).payments)
+
+
+def driver_utilisation_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return rides.driver_utilisation_daily(_layers(spark, folder).rides)

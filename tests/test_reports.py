@@ -263,3 +263,35 @@ def test_sequence_splits_a_hot_key_across_days(spark):
         assert pos == i + 1 and last == (i == len(got) - 1)
         assert prev == (ordered[i - 1][2] if i else None)
         assert (nxt == ordered[i + 1][0]) if i + 1 < len(got) else nxt is None
+
+
+def test_hourly_payment_method_mix(spark, world):
+    folder, _, _, events, _ = world
+    cells, hours = {}, {}
+    for p in _of_type(events, "payment_completed"):
+        if p["event_ts"] is None:
+            continue
+        h = p["event_ts"].replace(minute=0, second=0, microsecond=0)
+        n, a = cells.get((h, p["payment_method"]), (0, 0.0))
+        cells[(h, p["payment_method"])] = (n + 1, a + (p["amount"] or 0.0))
+        hours[h] = hours.get(h, 0) + 1
+    expected = [(h, m, n, a, n / hours[h]) for (h, m), (n, a) in cells.items()]
+    assert _round(map(tuple, reports.hourly_payment_method_mix(spark, folder).collect())) == _round(expected)
+
+
+def test_driver_utilisation_daily(spark, world):
+    folder, _, _, _, rides = world
+    groups = {}
+    for r in rides:
+        if r["completed_at"] is not None and r["driver_id"] is not None:
+            groups.setdefault((r["completed_at"].date(), r["driver_id"]), []).append(r)
+    expected = []
+    for (day, driver), rs in groups.items():
+        trips = [(r["completed_at"] - r["started_at"]).total_seconds() for r in rs if r["started_at"] is not None]
+        starts = [r["started_at"] for r in rs if r["started_at"] is not None]
+        first, last = (min(starts) if starts else None), max(r["completed_at"] for r in rs)
+        total = sum(trips) if trips else None
+        span = (last - first).total_seconds() if first else None
+        expected.append((day, driver, len(rs), total, first, last,
+                         total / span if span and span > 0 and total is not None else None))
+    assert _round(map(tuple, reports.driver_utilisation_daily(spark, folder).collect())) == _round(expected)
