@@ -39,6 +39,8 @@ from rideflow.functions import (
 )
 
 _FIELDS = tuple(dict.fromkeys(COMMON_FIELDS + ALL_REQUIRED_FIELDS))
+# Event types that require each field.
+_TYPES_NEEDING = {n: tuple(t for t, fields in REQUIRED_FIELDS.items() if n in fields) for n in ALL_REQUIRED_FIELDS}
 # Fields with value checks beyond presence.
 _VALUE_CHECKED = frozenset(n for n in _FIELDS if n in NUMERIC_FIELDS + TIMESTAMP_FIELDS + LOCATION_FIELDS)
 
@@ -85,7 +87,16 @@ def _with_fields(df: DataFrame) -> DataFrame:
     staged = staged.withColumnRenamed("_json_obj", "_obj")
     staged = staged.withColumn("_fields", fields_struct(F.col("_obj"), _FIELDS))
     staged = staged.withColumns({f"_v_{n}": F.col("_fields")[n] for n in _FIELDS}).drop("_fields")
-    return staged.withColumns({f"_k_{n}": field_kind(F.col(f"_v_{n}")) for n in _FIELDS})
+    # A field is examined only for the event types that require it; for other
+    # rows its kind stays NULL and every check derived from it is skipped.
+    type_text = F.try_variant_get(F.col("_v_event_type"), "$", "string")
+    kinds = {}
+    for n in _FIELDS:
+        kind = field_kind(F.col(f"_v_{n}"))
+        if n not in COMMON_FIELDS:
+            kind = F.when(type_text.isin(*_TYPES_NEEDING[n]), kind)
+        kinds[f"_k_{n}"] = kind
+    return staged.withColumns(kinds)
 
 
 def _v(name: str) -> Column:

@@ -172,7 +172,6 @@ def publish_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
     sinks.replace_table(stored, warehouse.table("bronze", "events_valid"), ["event_date"])
     jobs.refresh_silver(spark, jobs.bronze_frame(spark, warehouse), warehouse)
     jobs.refresh_gold(spark, warehouse)
-    jobs.publish_all(spark, warehouse)
     return jobs.publish_all(spark, warehouse)
 
 
