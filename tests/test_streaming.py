@@ -1,5 +1,6 @@
 """Streaming jobs: final results against batch restatements, also across a restart."""
 
+import json
 import tempfile
 from datetime import datetime, timedelta
 
@@ -92,3 +93,49 @@ def test_every_message_has_one_outcome(spark, sf01):
             assert r.event_id == flat[r.msg_offset]
         else:
             assert r.event_id is None
+
+
+def test_stream_bronze_survives_a_restart(spark, sf01):
+    from rideflow.plans import jobs
+    from rideflow.streaming import medallion
+    from rideflow.streaming.sources import landed_stream
+
+    landed = read_table(spark, sf01, "landed_events")
+    stored = read_table(spark, sf01, "events_valid")
+    files = sorted(r.source_file for r in landed.select("source_file").distinct().collect())
+    wh = Warehouse(tempfile.mkdtemp(prefix="rideflow-wh-"))
+    landing = f"{wh.landing}/files"
+    first, rest = files[: len(files) // 2], files[len(files) // 2:]
+    # One file per landed object, as uploads arrive.
+    landed.where(F.col("source_file").isin(first)).repartition("source_file") \
+        .write.partitionBy("source_file").parquet(landing)
+    medallion.run_stream_bronze(landed_stream(spark, landing, 3), wh, stored).awaitTermination()
+    landed.where(F.col("source_file").isin(rest)).repartition("source_file") \
+        .write.mode("append").partitionBy("source_file").parquet(landing)
+    # Restart on the same checkpoint: only the new files are loaded.
+    medallion.run_stream_bronze(landed_stream(spark, landing, 3), wh, stored).awaitTermination()
+    cols = ["event_id", "event_type", "event_ts", "raw_payload", "source_file", "event_date"]
+    streamed = sorted(map(tuple, medallion.bronze_rows(spark, wh).select(*cols).collect()), key=repr)
+    batch = sorted(map(tuple, jobs.load_bronze(spark, landed, Warehouse(tempfile.mkdtemp()), "b", stored)
+                       .select(*cols).collect()), key=repr)
+    assert streamed == batch
+
+
+def test_messages_flow_from_ingest_into_bronze(spark, sf01):
+    from rideflow.operators.validation import with_verdict
+    from rideflow.streaming import medallion
+    from rideflow.streaming.sources import landed_file_stream
+
+    wh = Warehouse(tempfile.mkdtemp(prefix="rideflow-wh-"))
+    ingest.run_ingest(message_stream(spark, sf01), wh).awaitTermination()
+    medallion.run_stream_bronze(landed_file_stream(spark, wh.landing, max_files_per_trigger=5), wh).awaitTermination()
+    bronze = medallion.bronze_rows(spark, wh)
+    assert bronze.where(~F.col("source_file").startswith("pending/batch=")).count() == 0
+    flat = messages.flatten_events(read_table(spark, sf01, "messages")).withColumn("source_file", F.lit("x"))
+    valid = with_verdict(flat).where("is_valid").select("event_id", "raw_payload")
+    def without_time(rows):
+        # A defaulted event_ts is the processing time of each run, so leave it out.
+        return sorted((r[0], json.dumps({k: v for k, v in json.loads(r[1]).items() if k != "event_ts"},
+                                        sort_keys=True)) for r in rows)
+
+    assert without_time(bronze.select("event_id", "raw_payload").collect()) == without_time(valid.collect())
