@@ -25,7 +25,6 @@ from rideflow.contract import (
     TIMESTAMP_FIELDS,
 )
 from rideflow.functions import (
-    field,
     fields_struct,
     field_kind,
     field_number,

@@ -12,7 +12,7 @@ from rideflow.operators import entities, gold
 from rideflow.plans import jobs, runs
 from rideflow.plans.layers import Layers
 from rideflow.sources.sinks import Warehouse
-from rideflow.sources.tables import BRONZE_SCHEMA, LANDED_SCHEMA, read_table
+from rideflow.sources.tables import LANDED_SCHEMA, read_table
 
 TS = "2026-04-20T10:00:00Z"
 # One made-up valid event of each type, each with its own id.

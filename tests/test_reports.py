@@ -1,6 +1,5 @@
 """Reports over Silver and Gold against plain-Python restatements of their definitions."""
 
-import json
 import math
 from datetime import datetime, timedelta
 

@@ -1,7 +1,6 @@
 """Validation against a plain-Python restatement of the contract, row by row."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rideflow.operators.validation import normalize_raw_batch, validate_events
 from rideflow.sources.tables import read_table
