@@ -17,6 +17,7 @@ from rideflow.functions import (
     location,
     location_fields,
     object_or_null,
+    per_jvm,
     with_json,
 )
 
@@ -82,6 +83,22 @@ def extract_payload(latest: DataFrame) -> DataFrame:
     session.prepare(latest.sparkSession)
     staged = with_json(latest, "raw_payload", "_parsed").withColumnRenamed("_parsed_obj", "_obj").drop("_parsed")
     staged = staged.withColumn("_f", fields_struct(F.col("_obj"), PAYLOAD_FIELDS)).drop("_obj")
+    staged = staged.withColumns(_location_columns())
+    return staged.select(*LATEST_COLUMNS, *_payload_columns())
+
+
+@per_jvm
+def _location_columns() -> dict[str, Column]:
+    value = F.col("_f")
+    return {
+        "_pickup": location_fields(location(value["pickup"])),
+        "_dropoff": location_fields(location(value["dropoff"])),
+    }
+
+
+@per_jvm
+def _payload_columns() -> list[Column]:
+    """The typed business columns read from the staged payload fields."""
 
     def value(name: str) -> Column:
         return F.col("_f")[name]
@@ -95,11 +112,6 @@ def extract_payload(latest: DataFrame) -> DataFrame:
     def instant(name: str) -> Column:
         return iso_instant(F.when(field_kind(value(name)) == "STRING", field_text(value(name))))
 
-    staged = staged.withColumns({
-        "_pickup": location_fields(location(value("pickup"))),
-        "_dropoff": location_fields(location(value("dropoff"))),
-    })
-
     def loc(which: str) -> list[Column]:
         v = F.col(f"_{which}")
         return [
@@ -108,8 +120,7 @@ def extract_payload(latest: DataFrame) -> DataFrame:
             field_text(v["address"]).alias(f"{which}_address"),
         ]
 
-    return staged.select(
-        *LATEST_COLUMNS,
+    return [
         text("vehicle_id").alias("vehicle_id"),
         text("type").alias("vehicle_type"),
         text("model").alias("model"),
@@ -135,7 +146,7 @@ def extract_payload(latest: DataFrame) -> DataFrame:
         text("payment_method").alias("payment_method"),
         number("old_fare").alias("old_fare"),
         number("new_fare").alias("new_fare"),
-    )
+    ]
 
 
 def _with_lineage(df: DataFrame, *columns, updated_at: Column | None = None) -> DataFrame:

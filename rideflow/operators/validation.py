@@ -34,6 +34,7 @@ from rideflow.functions import (
     location,
     location_is_valid,
     object_or_null,
+    per_jvm,
     with_json,
 )
 
@@ -110,28 +111,7 @@ def _missing(name: str) -> Column:
     return is_missing(_v(name), _k(name))
 
 
-def _per_jvm(build):
-    """Build a contract-only expression once per Spark JVM and reuse it.
-
-    The expressions depend on nothing but the contract, and building them
-    takes thousands of gateway calls.
-    """
-    cache: dict = {}
-
-    def cached(*args):
-        from pyspark import SparkContext
-
-        # Column objects live in the gateway's JVM, which outlives any one context.
-        key = (id(SparkContext._gateway), args)
-        if key not in cache:
-            cache[key] = build(*args)
-        return cache[key]
-
-    cached.__doc__ = build.__doc__
-    return cached
-
-
-@_per_jvm
+@per_jvm
 def _field_error(name: str) -> Column | None:
     """The first failing value check of one field, regardless of event type, or NULL."""
     checks: list[Column] = []
@@ -162,17 +142,17 @@ def _checked(df: DataFrame) -> DataFrame:
     return staged.withColumns(missing).withColumns(errors)
 
 
-@_per_jvm
+@per_jvm
 def _missing_column(name: str) -> Column:
     return _missing(name)
 
 
-@_per_jvm
+@per_jvm
 def _number_column(name: str) -> Column:
     return field_number(_v(name), _k(name))
 
 
-@_per_jvm
+@per_jvm
 def _type_reason(event_type: str) -> Column:
     fields = REQUIRED_FIELDS[event_type]
     presence = [F.when(F.col(f"_m_{n}"), F.lit(f"missing required field for {event_type}: {n}")) for n in fields]
@@ -180,7 +160,7 @@ def _type_reason(event_type: str) -> Column:
     return F.coalesce(*presence, *values, F.lit(""))
 
 
-@_per_jvm
+@per_jvm
 def error_reason() -> Column:
     """The first failing check of a staged row, or '' when it passes."""
     payload = F.col("raw_payload")
