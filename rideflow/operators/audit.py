@@ -11,10 +11,16 @@ from rideflow.operators.silver import envelope
 
 
 def duplicate_event_report(bronze: DataFrame) -> DataFrame:
-    """Event ids stored more than once, and how their copies differ."""
+    """Event ids stored more than once, and how their copies differ.
+
+    Most ids are stored once: a cheap count per id first finds the repeated
+    ones, so the distinct counts only ever see the (few) rows of those ids.
+    """
     stored = bronze.columns
     rows = envelope(bronze.withColumn("_whole", F.struct(*[F.col(c) for c in stored])))
-    per_id = rows.groupBy("event_id").agg(
+    repeated = rows.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("event_id")
+    copies = rows.join(repeated, "event_id", "left_semi")
+    per_id = copies.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("raw_payload").alias("distinct_payloads"),
         F.count_distinct("event_type").alias("distinct_types"),
@@ -24,7 +30,7 @@ def duplicate_event_report(bronze: DataFrame) -> DataFrame:
         F.max("ingested_at").alias("last_ingested_at"),
         F.count_distinct("_whole").alias("_distinct_rows"),
     )
-    return per_id.where(F.col("rows") >= 2).select(
+    return per_id.select(
         "event_id", "rows", "distinct_payloads", "distinct_types", "distinct_files", "distinct_runs",
         "first_ingested_at", "last_ingested_at", (F.col("rows") - F.col("_distinct_rows")).alias("exact_copies"),
     )

@@ -98,13 +98,34 @@ def unloaded_rows(landed: DataFrame, bronze: DataFrame | None) -> DataFrame:
 
 
 def bronze_partition_counts(bronze: DataFrame) -> DataFrame:
-    """Stored rows, distinct event ids, files and NULL times per event date and type."""
-    return bronze.groupBy("event_date", "event_type").agg(
+    """Stored rows, distinct event ids and files, and NULL times per event date and type.
+
+    Each distinct count is its own two-step aggregation (distinct pairs, then a
+    count), joined on the small per-(date, type) result, instead of one
+    aggregate with several DISTINCTs that would replicate every row once per
+    distinct column before the shuffle.
+    """
+    keys = ["event_date", "event_type"]
+    totals = bronze.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("event_id").alias("distinct_event_ids"),
-        F.count_distinct("source_file").alias("files"),
         F.count_if(F.col("event_ts").isNull()).alias("null_event_ts"),
     )
+    ids = (bronze.where(F.col("event_id").isNotNull()).select(*keys, "event_id").distinct()
+           .groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_event_ids")))
+    files = (bronze.select(*keys, "source_file").distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("files")))
+
+    def on_keys(left: DataFrame, right: DataFrame) -> DataFrame:
+        # A NULL event type is a group of its own, so match keys null-safely.
+        right = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+        cond = [left[k].eqNullSafe(right[f"_r_{k}"]) for k in keys]
+        return left.join(right, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+    joined = on_keys(on_keys(totals, ids), files)
+    return joined.select(
+        *keys, "rows", F.coalesce(F.col("distinct_event_ids"), F.lit(0)).alias("distinct_event_ids"),
+        "files", "null_event_ts",
+    )
 
 
 def event_lateness_daily(bronze: DataFrame) -> DataFrame:
