@@ -77,10 +77,13 @@ def spread(df: DataFrame) -> DataFrame:
     file would otherwise be processed by a single task. Large inputs already
     have enough splits and are returned unchanged (no extra shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_landed_files(spark: SparkSession, paths: list[str] | str, root: str | None = None) -> DataFrame:
