@@ -157,13 +157,13 @@ def read_layer(spark: SparkSession, warehouse: Warehouse, layer: str, name: str,
 
 # File ledger and scheduled runs ---------------------------------------------
 
-def record_states(spark: SparkSession, warehouse: Warehouse, files: list[str], state: str,
+def record_states(spark: SparkSession, warehouse: Warehouse, files: DataFrame, state: str,
                   run_id: str | None) -> None:
-    """Append one ledger row per file: (file name, run, state, now)."""
-    if not files:
-        return
-    rows = spark.createDataFrame([(f.rsplit("/", 1)[-1],) for f in files], "file_name string").select(
-        "file_name", F.lit(run_id).cast("string").alias("run_id"), F.lit(state).alias("state"),
+    """Append one ledger row per file of ``files`` (column ``source_file``): name, run, state, now."""
+    rows = files.select(
+        bronze_ops.file_name(F.col("source_file")).alias("file_name"),
+        F.lit(run_id).cast("string").alias("run_id"),
+        F.lit(state).alias("state"),
         F.current_timestamp().alias("changed_at"),
     )
     rows.write.mode("append").parquet(warehouse.ledger)
@@ -180,30 +180,37 @@ def medallion_run(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
     """
     session.prepare(spark)
     run_id = run_id or session.new_run_id()
-    files = sorted(r[0] for r in landed.select("source_file").distinct().collect())
-    record_states(spark, warehouse, files, "pending", None)
-    record_states(spark, warehouse, files, "processing", run_id)
-    failed: list[str] = []
+    files = landed.select("source_file").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        load_bronze(spark, landed, warehouse, run_id, existing_bronze)
-    except Exception:
-        log.exception("loading %d files together failed; loading them one by one", len(files))
-        for f in files:
-            try:
-                load_bronze(spark, landed.where(F.col("source_file") == f), warehouse, run_id, existing_bronze)
-            except Exception:
-                log.exception("loading %s failed", f)
-                failed.append(f)
-    done = [f for f in files if f not in failed]
-    try:
-        stamp = F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
-        refresh_silver(spark, bronze_frame(spark, warehouse, existing_bronze), warehouse, stamp)
-        refresh_gold(spark, warehouse, stamp)
-    except Exception:
-        record_states(spark, warehouse, files, "failed", run_id)
-        raise
-    record_states(spark, warehouse, failed, "failed", run_id)
-    record_states(spark, warehouse, done, "processed", run_id)
+        record_states(spark, warehouse, files, "pending", None)
+        record_states(spark, warehouse, files, "processing", run_id)
+        failed: list[str] = []
+        try:
+            load_bronze(spark, landed, warehouse, run_id, existing_bronze)
+        except Exception:
+            # Only now are the file names needed one by one.
+            names = sorted(r[0] for r in files.collect())
+            log.exception("loading %d files together failed; loading them one by one", len(names))
+            for name in names:
+                try:
+                    load_bronze(spark, landed.where(F.col("source_file") == name), warehouse, run_id,
+                                existing_bronze)
+                except Exception:
+                    log.exception("loading %s failed", name)
+                    failed.append(name)
+        try:
+            stamp = F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
+            refresh_silver(spark, bronze_frame(spark, warehouse, existing_bronze), warehouse, stamp)
+            refresh_gold(spark, warehouse, stamp)
+        except Exception:
+            record_states(spark, warehouse, files, "failed", run_id)
+            raise
+        is_failed = F.col("source_file").isin(*failed) if failed else F.lit(False)
+        if failed:
+            record_states(spark, warehouse, files.where(is_failed), "failed", run_id)
+        record_states(spark, warehouse, files.where(~is_failed), "processed", run_id)
+    finally:
+        files.unpersist()
     return read_layer(spark, warehouse, "gold", "daily_ride_kpis", KPI_SCHEMA)
 
 
