@@ -142,3 +142,19 @@ def test_late_restatement_lists_exactly_the_changed_days(spark, sf01):
     expected = {d for d in set(before) | set(after) if key(before.get(d)) != key(after.get(d))}
     assert {r.business_date for r in changed} == expected
     assert len(changed) == len(expected)
+
+
+def test_layers_run_separately_equal_a_whole_run(spark):
+    landing = tempfile.mkdtemp(prefix="rideflow-landing-")
+    _landed_rows(spark, EVENTS).drop("source_file").coalesce(1).write.parquet(f"{landing}/pending")
+    whole, layered = _fresh(spark), _fresh(spark)
+    common = ["--input", f"{landing}/pending", "--landing-root", landing, "--run-id", "run-1"]
+    main(["--warehouse", whole.root, "--layer", "all", *common])
+    main(["--warehouse", layered.root, "--layer", "bronze", *common])
+    main(["--warehouse", layered.root, "--layer", "silver"])
+    main(["--warehouse", layered.root, "--layer", "gold"])
+    for mart in ("daily_ride_kpis", "driver_performance_daily", "service_revenue_daily", "payment_method_daily"):
+        def rows(wh):
+            df = spark.read.parquet(wh.table("gold", mart)).drop("updated_at")
+            return sorted(map(tuple, df.select(*sorted(df.columns)).collect()), key=repr)
+        assert rows(whole) == rows(layered), mart
