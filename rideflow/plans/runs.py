@@ -7,6 +7,7 @@ back from storage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,7 +65,12 @@ def dlq_schema_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every landed row, write the invalid ones as dead letters, return them as stored."""
     warehouse = Warehouse.fresh(spark)
     judged = bronze_ops.judged_batch(read_table(spark, folder, "landed_events"), session.new_run_id())
-    sinks.write_schema_errors(bronze_ops.schema_error_rows(judged), warehouse.schema_errors)
+    # The emptiness probe and the write both read the verdicts: judge once.
+    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_schema_errors(bronze_ops.schema_error_rows(judged), warehouse.schema_errors)
+    finally:
+        judged.unpersist()
     if not sinks.table_exists(spark, warehouse.schema_errors):
         return spark.createDataFrame([], SCHEMA_ERRORS_SCHEMA)
     return spark.read.schema(SCHEMA_ERRORS_SCHEMA).json(warehouse.schema_errors).select(*SCHEMA_ERRORS_SCHEMA.fieldNames())

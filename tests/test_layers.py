@@ -52,3 +52,25 @@ def test_rides_and_daily_kpis(spark, request, table_dir):
         have = (r.total_rides_requested, r.total_rides_completed, r.total_revenue, r.average_fare,
                 r.average_distance_km, r.completion_rate)
         assert all(_close(a, b) for a, b in zip(have, want)), (d, have, want)
+
+
+def test_latest_version_of_a_hot_event_id(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up replays: one event id stored 20,000 times across many partitions.
+    n = 20000
+    df = spark.range(n).repartition(16).select(
+        F.lit("hot").alias("event_id"),
+        F.lit("new_rider").alias("event_type"),
+        F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.timestamp_seconds(F.lit(1_000_000))).alias("event_ts"),
+        F.concat(F.lit('{"copy": '), F.col("id").cast("string"), F.lit("}")).alias("raw_payload"),
+        F.lit("f").alias("source_file"),
+        F.lit("r").alias("run_id"),
+        F.timestamp_seconds(F.col("id") % 100).alias("ingested_at"),
+        F.lit("2026-04-20").cast("date").alias("event_date"),
+    )
+    rows = Layers(df).latest.collect()
+    assert len(rows) == 1
+    # Latest ingest among rows with a time, then the greatest payload text.
+    best = max((i for i in range(n) if i % 7), key=lambda i: (i % 100, f'{{"copy": {i}}}'))
+    assert rows[0].raw_payload == f'{{"copy": {best}}}'
