@@ -294,3 +294,25 @@ def test_driver_utilisation_daily(spark, world):
         expected.append((day, driver, len(rs), total, first, last,
                          total / span if span and span > 0 and total is not None else None))
     assert _round(map(tuple, reports.driver_utilisation_daily(spark, folder).collect())) == _round(expected)
+
+
+def test_as_of_lookup_with_one_hot_service_day(spark):
+    from datetime import timedelta as td
+
+    from rideflow.operators.asof import latest_at
+
+    # Made-up: 5,000 rides of one service in one day, fare changes before and during it.
+    base = datetime(2026, 4, 20)
+    rides = [(f"r{i}", "svc", base + td(seconds=17 * i)) for i in range(5000)]
+    changes = [("c0", "svc", base - td(days=3), 10.0), ("c1", "svc", base + td(hours=2), 11.0),
+               ("c2", "svc", base + td(seconds=17 * 700), 12.0), ("c3", "svc", base + td(hours=9), 13.0),
+               ("c4", "other", base, 99.0)]
+    left = spark.createDataFrame(rides, "ride_id string, service_id string, requested_at timestamp")
+    right = spark.createDataFrame(changes, "event_id string, service_id string, valid_from timestamp, new_fare double")
+    got = {r.ride_id: r._match.new_fare if r._match else None
+           for r in latest_at(left, "requested_at", right, "valid_from", ["service_id"], "event_id",
+                              ["new_fare"]).collect()}
+    svc = sorted((c for c in changes if c[1] == "svc"), key=lambda c: c[2])
+    for rid, _, t in rides:
+        inforce = [c for c in svc if c[2] <= t]
+        assert got[rid] == (inforce[-1][3] if inforce else None), rid
