@@ -23,7 +23,10 @@ import hashlib
 import math
 import os
 import re
+import sys
+from array import array
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -39,7 +42,11 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BYTE_PAIR = 1, 2
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED = 400_000
+REMEMBERED = 600_000
+VOCABULARY_LIMIT = 1 << 32
+LONG_PART = 64
+ID_BYTES = 4
+BEYOND = -1  # no piece: a character written as bytes
 # Compiled models by name, so that a worker keeps the paths it knows from task to task.
 _RESIDENT: dict[str, Transducer] = {}
 
@@ -55,7 +62,7 @@ class Transducer:
     byte_pair: bool
     dummy_prefix: bool
     paths: dict[str, bytes] = field(default_factory=dict, repr=False)
-    pairs: dict[tuple[str, str], bool] = field(default_factory=dict, repr=False)
+    pairs: dict[int, bool] = field(default_factory=dict, repr=False)
     edges: dict[tuple[str, bool], list | None] = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
@@ -72,19 +79,19 @@ class Transducer:
         return [found[b] for b in range(256)]
 
     @cached_property
-    def prefixes(self) -> set[str]:
-        """All beginnings of pieces: where none matches, no longer piece can."""
-        return {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+    def longest(self) -> int:
+        return max(map(len, self.ids))
+
+    @cached_property
+    def byte_cost(self) -> float:
+        """Cost of a character outside the vocabulary: more than that of any piece."""
+        return 10.0 - min(self.scores)
 
     @cached_property
     def tied(self) -> set[float]:
         """Ranks that several pieces share."""
         return {-score for score, n in Counter(self.scores[i] for i in self.ids.values()).items() if n > 1}
 
-    @cached_property
-    def lowest(self) -> float:
-        return min(self.scores)
-
     @cached_property
     def parts(self) -> re.Pattern:
         """Matches the parts of a normalised text that no piece spans.
@@ -154,64 +161,85 @@ class Transducer:
 
     def _may_follow(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces together gives these two pieces back."""
-        key = (left, right)
-        if (known := self.pairs.get(key)) is not None:
-            return known
         ends, starts = self._edge_of(left, True), self._edge_of(right, False)
         if ends is None or starts is None:
-            stands = self._merged(left + right) == [left, right]
-        else:
-            # A merge across the cut happens if it ranks before those that end its two halves;
-            # of equal ranks, the leftmost comes first.
-            stands = not any(
-                (number := self.ids.get(a + b)) is not None
-                and -self.scores[number] < a_end and -self.scores[number] <= b_end
-                and max(a_rank, b_rank) < min(a_end, b_end)
-                for a, a_rank, a_end in ends for b, b_rank, b_end in starts
-            )
-        self.pairs[key] = stands
-        return stands
+            return self._merged(left + right) == [left, right]
+        # A merge across the cut happens if it ranks before those that end its two halves;
+        # of equal ranks, the leftmost comes first.
+        return not any(
+            (number := self.ids.get(a + b)) is not None
+            and -self.scores[number] < a_end and -self.scores[number] <= b_end
+            and max(a_rank, b_rank) < min(a_end, b_end)
+            for a, a_rank, a_end in ends for b, b_rank, b_end in starts
+        )
 
     def _edge_of(self, piece: str, last: bool) -> list[tuple[str, float, float]] | None:
         return self._edge(piece, last) if piece in self.ids else [(piece, -math.inf, math.inf)]
 
-    def _shortest_path(self, text: str) -> list[str]:
-        """The cheapest sequence of arcs through a part of a text."""
-        ids, prefixes, scores, byte_pair = self.ids, self.prefixes, self.scores, self.byte_pair
-        size = len(text)
-        cost = [0.0] + [math.inf] * size
-        back = [0] * (size + 1)
-        for start in range(size):
-            so_far = cost[start]
-            if so_far == math.inf:
+    def _cheapest_path(self, text: str) -> bytes:
+        """Ids on the path with the least total cost through a part of a text."""
+        best: list[tuple[float, int, int]] = [(0.0, 0, BEYOND)]
+        for end in range(1, len(text) + 1):
+            ways = [
+                (best[start][0] - self.scores[number], start, number)
+                for start in range(max(0, end - self.longest), end)
+                if (number := self.ids.get(text[start:end])) is not None
+            ]
+            if text[end - 1] not in self.ids:
+                ways.append((best[end - 1][0] + self.byte_cost, end - 1, BEYOND))
+            best.append(min(ways, default=(math.inf, 0, BEYOND)))
+        return self._walk_back(text, [way[1:] for way in best])
+
+    def _last_arc(self, text: str, end: int, last_id: Callable[[int], int]) -> tuple[int, int]:
+        """Start and id of the arc that ends the one path of finite cost to a place in the text.
+
+        ``last_id`` gives the last id on the path to an earlier place.
+        """
+        for start in range(max(0, end - self.longest), end):
+            number = self.ids.get(text[start:end])
+            if number is None:
                 continue
-            before = text[back[start]:start]
-            if text[start] not in ids:  # written as bytes
-                total = so_far if byte_pair else so_far + 10.0 - self.lowest
-                if total < cost[start + 1]:
-                    cost[start + 1], back[start + 1] = total, start
-            for end in range(start + 1, size + 1):
-                piece = text[start:end]
-                if piece not in prefixes:
-                    break
-                number = ids.get(piece)
-                if number is None:
-                    continue
-                total = so_far if byte_pair else so_far - scores[number]
-                if total < cost[end] and (not byte_pair or not start or self._may_follow(before, piece)):
-                    cost[end], back[end] = total, start
-        path, end = [], size
-        while end:
-            path.append(text[back[end]:end])
-            end = back[end]
-        return path[::-1]
+            if not start:
+                return start, number
+            before = last_id(start)
+            if self.kinds[before] == BYTE:
+                return start, number
+            key = before * VOCABULARY_LIMIT + number
+            if (follows := self.pairs.get(key)) is None:
+                follows = self.pairs[key] = self._may_follow(self.pieces[before], self.pieces[number])
+            if follows:
+                return start, number
+        return end - 1, BEYOND
+
+    def _finite_path(self, text: str) -> bytes:
+        """Ids on the one path of a byte-pair model whose cost isn't infinite.
+
+        It goes on from the path to an earlier place, and beginnings of words
+        are common, so the paths to them are mostly known.
+        """
+        if len(text) > LONG_PART:
+            last = [(0, BEYOND)]
+            for end in range(1, len(text) + 1):
+                last.append(self._last_arc(text, end, lambda at: last[at][1] if last[at][1] != BEYOND else self.byte_ids[0]))
+            return self._walk_back(text, last)
+        if (known := self.paths.get(text)) is None:
+            start, number = self._last_arc(
+                text, len(text), lambda at: int.from_bytes(self._finite_path(text[:at])[-ID_BYTES:], sys.byteorder)
+            )
+            before = self._finite_path(text[:start]) if start else b""
+            known = self.paths[text] = before + self._written_ids(text[start:], number)
+        return known
+
+    def _written_ids(self, piece: str, number: int) -> bytes:
+        return array("i", [number] if number != BEYOND else [self.byte_ids[b] for b in piece.encode("utf-8")]).tobytes()
 
-    def _path_ids(self, part: str) -> bytes:
-        numbers: list[int] = []
-        for piece in self._shortest_path(part):
-            number = self.ids.get(piece)
-            numbers += [self.byte_ids[b] for b in piece.encode("utf-8")] if number is None else [number]
-        return np.array(numbers, dtype=np.int32).tobytes()
+    def _walk_back(self, text: str, last: list[tuple[int, int]]) -> bytes:
+        found, end = [], len(text)
+        while end:
+            start, number = last[end]
+            found.append(self._written_ids(text[start:end], number))
+            end = start
+        return b"".join(reversed(found))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; an empty text has none."""
@@ -224,9 +252,9 @@ class Transducer:
             if ids is None:
                 if len(known) >= REMEMBERED:
                     known.clear()
-                if len(self.pairs) >= REMEMBERED:
+                if len(self.pairs) >= 2 * REMEMBERED:
                     self.pairs.clear()
-                ids = known[part] = self._path_ids(part)
+                ids = known[part] = self._finite_path(part) if self.byte_pair else self._cheapest_path(part)
             found.append(ids)
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
