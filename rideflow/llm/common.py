@@ -48,6 +48,11 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = 100_000) -> DataFrame:
+    """Ask for a broadcast of a stored table if it has at most ``limit`` rows; a larger one is joined by a shuffle."""
+    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.llm.common import let, ready, split_words
+from rideflow.llm.common import broadcast_if_small, let, ready, split_words
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
@@ -108,6 +108,7 @@ def judge_by_host(docs: DataFrame, *, min_words: int = 10, max_repeated: int = 2
     # Figures take long to work out and are small: keep them, as hosts and documents both need them.
     judged = rule_figures(docs).withColumn("failed", failed).checkpoint()
     condemned = host_verdicts(judged.where("source is not null"), max_host_rate).where("condemned").select("source", "rate")
+    condemned = broadcast_if_small(condemned.checkpoint())
     found = judged.join(condemned, "source", "left")
     return found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from rideflow.llm.common import ready, split_words
+from rideflow.llm.common import broadcast_if_small, ready, split_words
 from rideflow.llm.hosts import SPACES
 
 WEIGHTS = (3, 1, 2)
@@ -81,7 +81,7 @@ def mix_sources(
     targets = source_targets(sized, weights, budget, max_repeats).checkpoint()
     # Keys are spread evenly, so equal ranges of them hold about equally many rows.
     block = F.floor((F.col("key") / 2.0**64 + 0.5) * F.ceil(F.col("rows") / ROWS_PER_BLOCK))
-    queued = _running(sized.join(targets, "queue").where("target > 0").withColumn("block", block), ["queue"], ["key"])
+    queued = _running(sized.join(broadcast_if_small(targets), "queue").where("target > 0").withColumn("block", block), ["queue"], ["key"])
     finish = (F.col("round") * F.col("source_size") + F.col("served")) / F.col("target")
     # By the time 2 the budget is used up: each source has then served its target, or all its rounds.
     waiting = (
@@ -93,7 +93,7 @@ def mix_sources(
     cuts = mixed.groupBy("queue").agg(F.array(*(
         F.max(F.when(F.col("round") == r, F.col("key"))) for r in range(max_repeats)
     )).alias("last"))
-    return targets.join(cuts, "queue", "left").select("queue", "source_size", "target", "last")
+    return targets.join(cuts, "queue", "left").select("queue", "source_size", "target", "last").checkpoint()
 
 
 def queue_name() -> Column:
@@ -116,7 +116,7 @@ def with_copies(docs: DataFrame, cuts: DataFrame, seed: int = 7) -> DataFrame:
     """
     rows = docs.select(F.struct(*docs.columns).alias("doc"), queue_name().alias("queue"), shuffle_key(seed).alias("key"))
     copies = F.size(F.filter(F.coalesce("last", F.array().cast("array<bigint>")), lambda last: last >= F.col("key")))
-    return rows.join(cuts, "queue").select("doc", copies.alias("copies"), "source_size", "target")
+    return rows.join(broadcast_if_small(cuts), "queue").select("doc", copies.alias("copies"), "source_size", "target")
 
 
 def mixed_documents(docs: DataFrame, *, seed: int = 7, **options) -> DataFrame:
