@@ -18,17 +18,29 @@ BLANK = r"(?U)^[\s\x1c-\x1f]*$"
 _NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
+# Closes the array around a text; a text that holds it could close the array itself.
+_END = "end-of-text"
+
+
 def _wrapped(text: Column) -> Column:
     # The variant parser stops after the first value; wrapping the text in an
-    # array with a sentinel element makes any trailing text a parse error.
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,0]")))
+    # array with a last element of its own makes any trailing text show.
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{_END}"]')))
+
+
+def _is_single(wrapped: Column, text: Column) -> Column:
+    """Whether a wrapped text is one value followed by the closing element."""
+    closed = (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2) & (
+        F.try_variant_get(wrapped, "$[1]", "string") == _END)
+    # No text can close an array and an object early at once.
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("\n}"))).isNotNull()
+    return closed & (~F.contains(text, F.lit(_END)) | in_object)
 
 
 def parse_single_value(text: Column) -> Column:
     """The text as a variant when it is exactly one JSON value, else NULL."""
     wrapped = _wrapped(text)
-    return F.when(F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2,
-                  F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(_is_single(wrapped, text), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 # Once a text parses as one JSON value, it is an object exactly when its first
@@ -44,8 +56,7 @@ def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
     """
     staged = df.withColumn(f"{name}_wrapped", _wrapped(F.col(text)))
     wrapped = F.col(f"{name}_wrapped")
-    single = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
-    staged = staged.withColumn(name, F.when(single, F.try_variant_get(wrapped, "$[0]", "variant")))
+    staged = staged.withColumn(name, F.when(_is_single(wrapped, F.col(text)), F.try_variant_get(wrapped, "$[0]", "variant")))
     staged = staged.withColumn(f"{name}_obj", F.when(F.col(text).rlike(_OPENS_OBJECT), F.col(name)))
     return staged.drop(f"{name}_wrapped")
 

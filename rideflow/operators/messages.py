@@ -12,7 +12,7 @@ from rideflow.functions import field_number, field_text, iso_text_now, json_kind
 KINDS = ("object", "not_object", "malformed")
 
 # Reasons recorded for rejected messages.
-NOT_OBJECT_ERROR = "websocket message must be a JSON object"
+NOT_OBJECT_ERROR = "valid JSON, but no object: an event needs named fields"
 MALFORMED_ERROR = "message is not valid JSON"
 
 

@@ -44,15 +44,19 @@ def rides_quality_flags(rides: DataFrame) -> DataFrame:
 
 
 def pickup_cells(rides: DataFrame) -> DataFrame:
-    """Requested rides with pickup position, their request hour and grid cell (1/100 degree)."""
+    """Requested rides with pickup position, their request hour and grid cell (1/100 degree).
+
+    A position so far off that its cell has no number is no place; such rides are left out.
+    """
     located = rides.where(
         F.col("requested_at").isNotNull() & F.col("pickup_latitude").isNotNull() & F.col("pickup_longitude").isNotNull()
     )
-    return located.withColumns({
+    cells = located.withColumns({
         "hour_start": F.date_trunc("hour", "requested_at"),
-        "cell_lat_e2": F.floor(F.col("pickup_latitude") * 100).cast("int"),
-        "cell_lon_e2": F.floor(F.col("pickup_longitude") * 100).cast("int"),
+        "cell_lat_e2": F.floor(F.col("pickup_latitude") * 100).try_cast("int"),
+        "cell_lon_e2": F.floor(F.col("pickup_longitude") * 100).try_cast("int"),
     })
+    return cells.where(F.col("cell_lat_e2").isNotNull() & F.col("cell_lon_e2").isNotNull())
 
 
 def pickup_grid_hourly_demand(rides: DataFrame) -> DataFrame:

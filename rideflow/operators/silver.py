@@ -57,15 +57,13 @@ def dedup_latest_event(bronze: DataFrame) -> DataFrame:
     """One row per event id: the latest version.
 
     Latest means greatest ``event_ts`` (NULL lowest), then ``ingested_at``,
-    ``source_file`` and ``raw_payload``. Computed as a grouped ``max_by`` so
-    repeats of a hot id collapse in the map-side partial aggregation.
+    ``source_file`` and ``raw_payload``. It is the greatest of one struct that starts
+    with these fields, so repeats of a hot id collapse before the shuffle and
+    each payload is held once.
     """
     rows = envelope(bronze)
-    ordering = F.struct(
-        F.col("event_ts").isNotNull().alias("has_ts"), "event_ts", "ingested_at", "source_file", "raw_payload"
-    )
-    value = F.struct("event_type", "event_ts", "event_date", "raw_payload", "source_file", "run_id", "ingested_at")
-    latest = rows.groupBy("event_id").agg(F.max_by(value, ordering).alias("_w"))
+    version = F.struct("event_ts", "ingested_at", "source_file", "raw_payload", "event_type", "event_date", "run_id")
+    latest = rows.groupBy("event_id").agg(F.max(version).alias("_w"))
     return latest.select(
         "event_id",
         F.col("_w.event_type").alias("event_type"),

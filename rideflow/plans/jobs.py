@@ -223,14 +223,30 @@ PUBLISHED = (
 )
 
 
+def _layer_schemas(spark: SparkSession) -> dict[tuple[str, str], T.StructType]:
+    """The schema of every layer table, so that a table written empty can be registered too."""
+    layers = Layers(spark.createDataFrame([], BRONZE_SCHEMA), F.current_timestamp())
+    marts = {
+        "daily_ride_kpis": gold.daily_ride_kpis(layers.rides),
+        "driver_performance_daily": gold.driver_performance_daily(layers.rides),
+        "service_revenue_daily": gold.service_revenue_daily(layers.rides),
+        "payment_method_daily": gold.payment_method_daily(layers.payments),
+    }
+    return (
+        {("bronze", "events_valid"): BRONZE_SCHEMA}
+        | {("silver", name): getattr(layers, name).schema for name, _ in SILVER_TABLES}
+        | {("gold", name): marts[name].schema for name in GOLD_TABLES}
+    )
+
+
 def publish_all(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Register every stored layer table under ``layer.table`` and count its rows through that name."""
-    counts = []
+    counts, schemas = [], _layer_schemas(spark)
     for layer, name, partition in PUBLISHED:
         path = warehouse.table(layer, name)
         if not sinks.table_exists(spark, path):
             continue
-        full = sinks.publish(spark, layer, name, path, partition)
+        full = sinks.publish(spark, layer, name, path, partition, schemas[layer, name])
         counts.append((layer, name, partition, spark.table(full).count()))
     return spark.createDataFrame(counts, "layer string, table_name string, partition_column string, row_count bigint")
 
@@ -251,7 +267,7 @@ def merge_rides(ride_events: DataFrame, rides: DataFrame, all_bronze: DataFrame,
     """
     changed = _event_ids(new_rows)
     # The latest version of every changed event id, over all of Bronze.
-    changed_bronze = all_bronze.join(changed, "event_id", "left_semi")
+    changed_bronze = silver.envelope(all_bronze).join(changed, "event_id", "left_semi")
     fresh_events = silver.silver_ride_events(silver.extract_payload(silver.dedup_latest_event(changed_bronze)), updated_at)
     kept_events = ride_events.join(changed, "event_id", "left_anti")
     touched = (
@@ -277,7 +293,8 @@ def upsert_drivers(current: DataFrame, drivers: DataFrame, vehicles: DataFrame,
     changed, are recomputed from all their versions; others keep their row.
     """
     changed = _event_ids(new_rows)
-    fresh = silver.extract_payload(silver.dedup_latest_event(all_bronze.join(changed, "event_id", "left_semi")))
+    fresh = silver.extract_payload(silver.dedup_latest_event(
+        silver.envelope(all_bronze).join(changed, "event_id", "left_semi")))
     all_drivers = drivers.join(changed, "event_id", "left_anti").unionByName(
         silver.silver_drivers(fresh).select(*drivers.columns))
     all_vehicles = vehicles.join(changed, "event_id", "left_anti").unionByName(
@@ -298,19 +315,19 @@ def upsert_drivers(current: DataFrame, drivers: DataFrame, vehicles: DataFrame,
 
 
 def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Business dates whose rides, completions or revenue differ between two KPI versions."""
+    """Business dates whose rides, completions or revenue differ between two versions of ``comparable_kpis``."""
     b = before.select(F.col("business_date").alias("_bd"), F.col("total_rides_requested").alias("rides_before"),
                       F.col("total_rides_completed").alias("completed_before"),
-                      F.col("total_revenue").alias("revenue_before"), F.lit(True).alias("_in_before"))
+                      F.col("total_revenue").alias("revenue_before"), F.col("revenue_parts").alias("_b"), F.lit(True).alias("_in_before"))
     a = after.select(F.col("business_date").alias("_ad"), F.col("total_rides_requested").alias("rides_after"),
                      F.col("total_rides_completed").alias("completed_after"),
-                     F.col("total_revenue").alias("revenue_after"), F.lit(True).alias("_in_after"))
+                     F.col("total_revenue").alias("revenue_after"), F.col("revenue_parts").alias("_a"), F.lit(True).alias("_in_after"))
     joined = b.join(a, b["_bd"].eqNullSafe(a["_ad"]), "full")
     same = (
         F.col("_in_before").isNotNull() & F.col("_in_after").isNotNull()
         & F.col("rides_before").eqNullSafe(F.col("rides_after"))
         & F.col("completed_before").eqNullSafe(F.col("completed_after"))
-        & F.col("revenue_before").eqNullSafe(F.col("revenue_after"))
+        & F.col("_b").eqNullSafe(F.col("_a"))
     )
     return joined.where(~same).select(
         F.when(F.col("_in_before").isNotNull(), F.col("_bd")).otherwise(F.col("_ad")).alias("business_date"),

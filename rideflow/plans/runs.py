@@ -80,7 +80,9 @@ def dlq_invalid_json(spark: SparkSession, folder: str) -> DataFrame:
     """Dead-letter messages that are not one JSON object under their failure day; return them as stored."""
     warehouse = Warehouse.fresh(spark)
     dead = message_ops.invalid_json_dead_letters(read_table(spark, folder, "messages"))
-    sinks.write_invalid_json(dead, warehouse.invalid_json, f"batch-{session.new_run_id()}")
+    key = f"batch-{session.new_run_id()}"
+    failed_at = sinks.batch_time(spark, f"{warehouse.checkpoints}/ingest_times", key)
+    sinks.write_invalid_json(dead, warehouse.invalid_json, key, failed_at)
     if not sinks.table_exists(spark, warehouse.invalid_json):
         return spark.createDataFrame([], INVALID_JSON_SCHEMA)
     return spark.read.schema(INVALID_JSON_SCHEMA).option("recursiveFileLookup", "true").json(warehouse.invalid_json)
@@ -190,8 +192,8 @@ def _appended(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def late_event_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Business dates whose ride KPIs change once the landed events are loaded."""
     stored, new_rows = _appended(spark, folder)
-    before = gold.daily_ride_kpis(Layers(stored).rides)
-    after = gold.daily_ride_kpis(Layers(stored.unionByName(new_rows)).rides)
+    before = gold.comparable_kpis(Layers(stored).rides)
+    after = gold.comparable_kpis(Layers(stored.unionByName(new_rows)).rides)
     return jobs.restated_days(before, after)
 
 

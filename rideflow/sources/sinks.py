@@ -7,9 +7,11 @@ Hadoop file system; ``publish`` exposes the paths under ``layer.table`` names.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rideflow import session
 
@@ -94,31 +96,38 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 
 def write_schema_errors(dead: DataFrame, path: str) -> bool:
-    """Write dead letters as JSON records, one folder per landed file.
+    """Write dead letters as JSON records, one folder per landed file, named by its whole key.
 
     Each load overwrites the folders of the files it judged, so a retried load
-    replaces its earlier dead letters instead of repeating them. Nothing is
-    written when there are no dead letters.
+    replaces its earlier dead letters instead of repeating them, and files of
+    the same name under two prefixes keep theirs. Nothing is written when there
+    are no dead letters.
     """
     if dead.isEmpty():
         return False
-    keyed = dead.withColumn("file_name", F.regexp_extract("source_file", r"([^/]*)$", 1))
-    _grouped_for(keyed, ["file_name"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").json(path)
+    keyed = dead.withColumn("file_key", F.col("source_file"))
+    writer = _grouped_for(keyed, ["file_key"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("file_key").json(path)
     return True
 
 
-def write_invalid_json(dead: DataFrame, path: str, batch_key: str) -> bool:
-    """Write rejected messages as JSON records under ``YYYY/MM/DD`` of the failure time.
+def batch_time(spark: SparkSession, path: str, batch_key: str) -> datetime:
+    """The time at which a batch was first tried; a replay gets the same one back."""
+    stored = f"{path}/{batch_key}"
+    if not table_exists(spark, f"{stored}/_SUCCESS"):
+        spark.range(1).select(F.current_timestamp().alias("at")).write.mode("overwrite").parquet(stored)
+    return spark.read.schema("at timestamp").parquet(stored).first()["at"]
+
+
+def write_invalid_json(dead: DataFrame, path: str, batch_key: str, failed_at: datetime) -> bool:
+    """Write rejected messages as JSON records under the ``YYYY/MM/DD`` of their batch's failure time.
 
     Each batch writes its own folder inside the day, so earlier days and
     batches are never overwritten and a replayed batch replaces its own output.
     """
     if dead.isEmpty():
         return False
-    day = F.date_format("failed_at", "yyyy/MM/dd")
-    days = [r[0] for r in dead.select(day.alias("d")).distinct().collect()]
-    for d in days:
-        dead.where(day == d).write.mode("overwrite").json(f"{path}/{d}/{batch_key}")
+    dead.withColumn("failed_at", F.lit(failed_at)).write.mode("overwrite").json(f"{path}/{failed_at:%Y/%m/%d}/{batch_key}")
     return True
 
 
@@ -130,11 +139,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def publish(spark: SparkSession, layer: str, name: str, path: str, partition_by: str | None = None) -> str:
+def publish(spark: SparkSession, layer: str, name: str, path: str, partition_by: str | None = None,
+            schema: T.StructType | None = None) -> str:
     """Expose the table stored at ``path`` as ``layer.name``; safe to repeat.
 
-    Creates the namespace if absent, registers the location with the schema of
-    the stored data (an existing registration is left unchanged), and
+    Creates the namespace if absent, registers the location with ``schema``, or
+    that of the stored data if none is given (an existing registration is left unchanged), and
     registers every stored partition so none reads as empty.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
@@ -146,7 +156,7 @@ def publish(spark: SparkSession, layer: str, name: str, path: str, partition_by:
             # The name points at another storage root: move it to this one.
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
     else:
-        schema = spark.read.parquet(path).schema
+        schema = schema or spark.read.parquet(path).schema
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({cols}) USING parquet{partitioned} LOCATION '{path}'")

@@ -47,7 +47,9 @@ def land_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse, namespace:
             (events.write.mode("overwrite").option("maxRecordsPerFile", MAX_EVENTS_PER_FILE)
              .parquet(f"{warehouse.landing}/pending/batch={batch_id:012d}"))
         dead = message_ops.invalid_json_dead_letters(classified.drop("kind"))
-        sinks.write_invalid_json(dead, warehouse.invalid_json, f"batch={batch_id:012d}")
+        key = f"batch={batch_id:012d}"
+        failed_at = sinks.batch_time(batch.sparkSession, f"{warehouse.checkpoints}/ingest_times", key)
+        sinks.write_invalid_json(dead, warehouse.invalid_json, key, failed_at)
     finally:
         classified.unpersist()
 

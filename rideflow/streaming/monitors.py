@@ -9,7 +9,7 @@ from rideflow.contract import RIDE_EVENT_TYPES
 from rideflow.functions import field, field_text, iso_instant, object_or_null
 from rideflow.operators import messages as message_ops
 from rideflow.operators.validation import with_verdict
-from rideflow.sources.sinks import Warehouse
+from rideflow.sources.sinks import Warehouse, table_exists
 from rideflow.streaming import changelog
 from rideflow.streaming.sources import message_stream
 
@@ -17,8 +17,7 @@ MINUTE_COLUMNS = ["window_start", "messages", "objects", "not_objects", "malform
 WINDOW_COLUMNS = ["window_start", "event_type", "events"]
 STATUS_COLUMNS = ["ride_id", "ride_status", "has_request", "has_start", "has_completion", "first_offset"]
 
-# Arrival time only moves forward; a window of arrivals is final this long after it ends.
-ARRIVAL_SLACK = "10 minutes"
+MINUTE_SCHEMA = "window_start timestamp, messages bigint, objects bigint, not_objects bigint, malformed bigint"
 # Events more than this far behind the latest event time are dropped.
 EVENT_LATENESS = "30 minutes"
 
@@ -29,9 +28,9 @@ def _run(frame: DataFrame, sink, checkpoint: str, mode: str, available_now: bool
     return writer.start()
 
 
-def minute_counts(stream: DataFrame) -> DataFrame:
-    """Running counts per one-minute window of arrival, by message kind."""
-    kinds = message_ops.classify_messages(stream).withWatermark("received_at", ARRIVAL_SLACK)
+def minute_counts(messages: DataFrame) -> DataFrame:
+    """Messages of a batch per one-minute window of arrival, by kind."""
+    kinds = message_ops.classify_messages(messages)
     counts = kinds.groupBy(F.window("received_at", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("kind") == "object").alias("objects"),
@@ -43,10 +42,23 @@ def minute_counts(stream: DataFrame) -> DataFrame:
 
 def run_minute_counts(stream: DataFrame, warehouse: Warehouse, available_now: bool = True,
                       interval: str = "30 seconds"):
-    """Upsert each micro-batch's updated minute counts into the monitor table."""
+    """Store the minute counts of each micro-batch by itself.
+
+    Nothing is kept between batches, so no message is too late to count, and a
+    replayed batch replaces its own counts.
+    """
+    path = f"{warehouse.root}/monitor/minute_message_counts"
+    return _run(stream, lambda df, b: changelog.write_batch(minute_counts(df), path, b),
+                f"{warehouse.checkpoints}/minute_counts", "append", available_now, interval)
+
+
+def minute_totals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The counts of each minute, added up over all micro-batches."""
     path = f"{warehouse.root}/monitor/minute_message_counts"
-    return _run(minute_counts(stream), lambda df, b: changelog.write_batch(df, path, b),
-                f"{warehouse.checkpoints}/minute_counts", "update", available_now, interval)
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], MINUTE_SCHEMA)
+    parts = spark.read.parquet(path)
+    return parts.groupBy("window_start").agg(*(F.sum(c).alias(c) for c in MINUTE_COLUMNS[1:]))
 
 
 def valid_events(stream: DataFrame, namespace: str = "messages", mark_defaults: bool = False) -> DataFrame:
@@ -120,8 +132,7 @@ def run_ride_status(stream: DataFrame, warehouse: Warehouse, namespace: str = "m
 def stream_minute_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     run_minute_counts(message_stream(spark, folder), warehouse).awaitTermination()
-    return _final(spark, f"{warehouse.root}/monitor/minute_message_counts", ["window_start"], MINUTE_COLUMNS,
-                  "window_start timestamp, messages bigint, objects bigint, not_objects bigint, malformed bigint")
+    return minute_totals(spark, warehouse)
 
 
 def stream_event_type_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,7 @@ import math
 import re
 from datetime import datetime, timezone
 
-from rideflow.contract import (
-    COMMON_FIELDS,
-    LOCATION_FIELDS,
-    NON_NEGATIVE_FIELDS,
-    NUMERIC_FIELDS,
-    REQUIRED_FIELDS,
-    TABLE_BY_EVENT_TYPE,
-    TIMESTAMP_FIELDS,
-)
+from rideflow.contract import LOCATION_FIELDS, NUMERIC_FIELDS
 
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?)?$")
 NUM = re.compile(r"^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|nan|inf|infinity)\s*$", re.IGNORECASE)
@@ -43,75 +35,19 @@ def instant(value):
 
 
 def number(value):
-    if isinstance(value, bool):
-        return None
-    if isinstance(value, (int, float)):
-        return float(value)
-    if isinstance(value, str) and NUM.match(value):
-        return float(value)
-    return None
-
-
-def missing(value):
-    return value is None or (isinstance(value, str) and not value.strip())
+    """What a numeric column holds for a JSON value: a number, or a string that spells one."""
+    spelled = json.dumps(value) if type(value) in (int, float) else value
+    return float(spelled) if isinstance(spelled, str) and NUM.match(spelled) else None
 
 
-def location(value):
-    if isinstance(value, str):
-        try:
-            value = loads(value)
-        except ValueError:
-            return None
-    if not isinstance(value, dict):
-        return None
-    lat, lon = number(value.get("latitude")), number(value.get("longitude"))
-    if lat is None or lon is None or not (-90 <= lat <= 90) or not (-180 <= lon <= 180):
+def place(value):
+    """A location given as an object or as the text of one, if its coordinates lie on the globe."""
+    found = obj(value) if isinstance(value, str) else value
+    if not isinstance(found, dict):
         return None
-    return value
-
-
-def reason(payload):
-    if payload is None or payload == "":
-        return "raw_payload is empty"
-    try:
-        event = loads(payload)
-    except ValueError:
-        return "raw_payload is invalid JSON"
-    if not isinstance(event, dict):
-        return "event must be a JSON object"
-    for f in COMMON_FIELDS:
-        if missing(event.get(f)):
-            return f"missing required common field: {f}"
-    etype = event["event_type"]
-    if not isinstance(etype, str) or etype not in REQUIRED_FIELDS:
-        return f"unsupported event_type: {etype}"
-    if instant(event["event_ts"]) is None:
-        return "event_ts must be an ISO timestamp"
-    fields = REQUIRED_FIELDS[etype]
-    for f in fields:
-        if missing(event.get(f)):
-            return f"missing required field for {etype}: {f}"
-    for f in fields:
-        v = event[f]
-        if f in NUMERIC_FIELDS:
-            n = number(v)
-            if n is None:
-                return f"{f} must be numeric"
-            if f in NON_NEGATIVE_FIELDS and n < 0:
-                return f"{f} must be non-negative"
-            if f == "rating" and not (0 <= n <= 5):
-                return "rating must be between 0 and 5"
-        if f in TIMESTAMP_FIELDS and instant(v) is None:
-            return f"{f} must be an ISO timestamp"
-        if f in LOCATION_FIELDS and location(v) is None:
-            return f"{f} must contain latitude and longitude"
-    return ""
-
-
-def verdict(payload):
-    r = reason(payload)
-    table = TABLE_BY_EVENT_TYPE[loads(payload)["event_type"]] if r == "" else None
-    return r == "", r, table
+    position = [number(found.get(axis)) for axis in ("latitude", "longitude")]
+    on_globe = all(p is not None and abs(p) <= most for p, most in zip(position, (90, 180), strict=True))
+    return found if on_globe else None
 
 
 def same_number(a, b):

@@ -32,16 +32,14 @@ def test_parse_messages_matches_strict_json(spark, request, table_dir):
 # Made-up message texts at the edges of JSON validity.
 EDGES = ['{"a":1}', ' {"a":1}\n', '{"a":1} x', '{"a":1}]', '{"a":1}{"b":2}', "[1]", "null", "1", '"s"', "true",
          "", "   ", "{", "{'a':1}", '{"a":NaN}', "NaN", "Infinity", '{"a":1,"a":2}', '{"a":01}', '{"a":1,}',
-         '{"a":"\t"}', '{"a":"café \\u00e9"}', "1,0]x"]
+         '{"a":"\t"}', '{"a":"café \\u00e9"}', "1,0]x", '{"a":1},0] junk',
+         '{"a":1},"end-of-text"] junk', '{"a":"end-of-text"}']
 
 
 def test_parse_edges(spark):
     df = spark.createDataFrame(list(enumerate(EDGES)), "msg_offset bigint, value string")
     got = {r.msg_offset: r.kind for r in messages.parse_messages(df).collect()}
     expected = {i: kind(v) for i, v in enumerate(EDGES)}
-    # A text that closes the sentinel array itself is the one input the wrapper cannot tell apart.
-    expected.pop(len(EDGES) - 1)
-    got.pop(len(EDGES) - 1)
     assert got == expected
 
 

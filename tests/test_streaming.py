@@ -37,8 +37,7 @@ def test_minute_counts_survive_a_restart(spark, sf01):
     df.where(F.col("msg_offset") > cut).coalesce(1).write.mode("append").parquet(incoming)
     # Same checkpoint: the first file is not read again, the second is counted once.
     monitors.run_minute_counts(message_stream(spark, incoming, "*.parquet"), wh).awaitTermination()
-    table = changelog.current(spark, f"{wh.root}/monitor/minute_message_counts", ["window_start"],
-                              monitors.MINUTE_COLUMNS)
+    table = monitors.minute_totals(spark, wh)
     assert sorted(map(tuple, table.collect())) == _batch_minute_counts(df)
 
 

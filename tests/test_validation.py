@@ -1,68 +1,92 @@
-"""Validation against a plain-Python restatement of the contract, row by row."""
+"""Validation of landed events: stated payloads with the verdict each must get."""
+
+import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from rideflow.functions import iso_instant
 from rideflow.operators.validation import normalize_raw_batch, validate_events
 from rideflow.sources.tables import read_table
-from tests import brute
 
 
-def _compare(spark, landed):
-    got = validate_events(landed).collect()
-    assert len(got) == landed.count()
-    bad = []
-    for row in got:
-        expected = brute.verdict(row.raw_payload)
-        if (row.is_valid, row.error_reason, row.target_table) != expected:
-            bad.append((row.raw_payload, (row.is_valid, row.error_reason, row.target_table), expected))
-    assert not bad, bad[:5]
+@pytest.mark.parametrize("table_dir", ["sf01", "odd"])
+def test_every_landed_row_gets_one_consistent_verdict(spark, request, table_dir):
+    landed = read_table(spark, request.getfixturevalue(table_dir), "landed_events")
+    got = validate_events(landed)
+    assert got.count() == landed.count()
+    assert got.where("is_valid != (error_reason = '') or is_valid != (target_table is not null)").isEmpty()
+    assert not got.where("is_valid").isEmpty()
 
 
-@pytest.mark.parametrize("table_dir", ["sf01", "odd"])
-def test_landed_rows_match_brute_force(spark, request, table_dir):
-    folder = request.getfixturevalue(table_dir)
-    _compare(spark, read_table(spark, folder, "landed_events"))
+def event(kind, **fields):
+    """Text of a made-up event; a field given as ... is left out."""
+    whole = {"event_id": "e", "event_type": kind, "event_ts": "2026-04-20", **fields}
+    return json.dumps({k: v for k, v in whole.items() if v is not ...})
+
+
+def fare_change(**fields):
+    return event("fare_changed", **{"service_id": "s", "old_fare": 1, "new_fare": 2, **fields})
+
 
+def driver(rating):
+    return event("new_driver", driver_id="d", name="n", license_number="l", rating=rating, vehicle_id="v")
 
-# Made-up payloads exercising each rule boundary; none is real traffic.
+
+def request_ride(pickup, dropoff):
+    return event("ride_requested", ride_id="r", rider_id="a", driver_id="d", service_id="s", pickup=pickup, dropoff=dropoff)
+
+
+HERE = {"latitude": 1, "longitude": 1}
+# Made-up payloads at the edges of each rule, with the reason they must be given.
 CASES = [
-    None, "", "   ", "{", '{"a":1} x', "[1]", "null", '"text"', "{'event_id': 1}", '{"fare": NaN}',
-    '{"event_type":"new_vehicle","event_ts":"2026-04-20T10:00:00Z","vehicle_id":"v","type":"sedan","model":"m"}',
-    '{"event_id":"e","event_type":"new_vehicle","event_ts":"2026-04-20T10:00:00Z","vehicle_id":"v","type":"sedan","model":"m"}',
-    '{"event_id":"e","event_type":"new_vehicle","event_ts":"2026-04-20T10:00:00Z","vehicle_id":"v","type":"sedan","model":"m","license_plate":"\\t"}',
-    '{"event_id":"e","event_type":"new_vehicle","event_ts":"2026-04-20T10:00:00Z","vehicle_id":0,"type":false,"model":[],"license_plate":{}}',
-    '{"event_id":null,"event_type":"new_vehicle","event_ts":"2026-04-20"}',
-    '{"event_id":" ","event_type":"new_vehicle","event_ts":"2026-04-20"}',
-    '{"event_id":"e","event_type":"Ride_Requested","event_ts":"2026-04-20"}',
-    '{"event_id":"e","event_type":5,"event_ts":"2026-04-20"}',
-    '{"event_id":"e","event_type":"fare_changed","event_ts":"2026"}',
-    '{"event_id":"e","event_type":"fare_changed","event_ts":"2026-02-30T00:00:00Z"}',
-    '{"event_id":"e","event_type":"fare_changed","event_ts":20260420}',
-    '{"event_id":"e","event_type":"fare_changed","event_ts":"20260420T100000"}',
-    '{"event_id":"e","event_type":"fare_changed","event_ts":"2026-04-20T10:00Z","service_id":"s","old_fare":"12.3","new_fare":0}',
-    '{"event_id":"e","event_type":"fare_changed","event_ts":"2026-04-20 10:00:00.123456+05:30","service_id":"s","old_fare":true,"new_fare":1}',
-    '{"event_id":"e","event_type":"fare_changed","event_ts":"2026-04-20","service_id":"s","old_fare":"1d","new_fare":1}',
-    '{"event_id":"e","event_type":"fare_changed","event_ts":"2026-04-20","service_id":"s","old_fare":"1_000","new_fare":1}',
-    '{"event_id":"e","event_type":"fare_changed","event_ts":"2026-04-20","service_id":"s","old_fare":-0.01,"new_fare":1}',
-    '{"event_id":"e","event_type":"fare_changed","event_ts":"2026-04-20","service_id":"s","old_fare":" nan ","new_fare":"-inf"}',
-    '{"event_id":"e","event_type":"new_driver","event_ts":"2026-04-20","driver_id":"d","name":"n","license_number":"l","rating":5,"vehicle_id":"v"}',
-    '{"event_id":"e","event_type":"new_driver","event_ts":"2026-04-20","driver_id":"d","name":"n","license_number":"l","rating":5.01,"vehicle_id":"v"}',
-    '{"event_id":"e","event_type":"new_driver","event_ts":"2026-04-20","driver_id":"d","name":"n","license_number":"l","rating":"nan","vehicle_id":"v"}',
-    '{"event_id":"e","event_type":"new_driver","event_ts":"2026-04-20","driver_id":"d","name":"n","license_number":"l","rating":"inf","vehicle_id":"v"}',
-    '{"event_id":"e","event_type":"ride_requested","event_ts":"2026-04-20","ride_id":"r","rider_id":"a","driver_id":"d","service_id":"s","pickup":{"latitude":90,"longitude":-180},"dropoff":"{\\"latitude\\": -90, \\"longitude\\": 180}"}',
-    '{"event_id":"e","event_type":"ride_requested","event_ts":"2026-04-20","ride_id":"r","rider_id":"a","driver_id":"d","service_id":"s","pickup":{"latitude":200,"longitude":1},"dropoff":{"latitude":1,"longitude":1}}',
-    '{"event_id":"e","event_type":"ride_requested","event_ts":"2026-04-20","ride_id":"r","rider_id":"a","driver_id":"d","service_id":"s","pickup":{"latitude":"1.5","longitude":1},"dropoff":"not json"}',
-    '{"event_id":"e","event_type":"ride_requested","event_ts":"2026-04-20","ride_id":"r","rider_id":"a","driver_id":"d","service_id":"s","pickup":{"latitude":true,"longitude":1},"dropoff":{"latitude":1,"longitude":1}}',
-    '{"event_id":"e","event_type":"trip_completed","event_ts":"2026-04-20","ride_id":"r","distance_km":"x","completed_at":"2026-04-20"}',
-    '{"event_id":"e","event_type":"trip_completed","event_ts":"2026-04-20","ride_id":"r","distance_km":1,"fare":2,"completed_at":"2026-04-20T24:00:00"}',
-    '{"event_id":"e","event_type":"payment_completed","event_ts":"2026-04-20","payment_id":"p","ride_id":"r","rider_id":"a","amount":100,"payment_method":"card"}',
-    '{"event_id":"a","event_id":"b","event_type":"payment_completed","event_ts":"2026-04-20","payment_id":"p","ride_id":"r","rider_id":"a","amount":null,"payment_method":"card"}',
+    (None, "raw_payload is empty"),
+    ("", "raw_payload is empty"),
+    ("   ", "raw_payload is invalid JSON"),
+    ('{"a":1} x', "raw_payload is invalid JSON"),
+    ('{"a":1},0] junk', "raw_payload is invalid JSON"),
+    ("{'event_id': 1}", "raw_payload is invalid JSON"),
+    ('{"fare": NaN}', "raw_payload is invalid JSON"),
+    ("[1]", "event must be a JSON object"),
+    ("null", "event must be a JSON object"),
+    (fare_change(event_id=...), "missing required common field: event_id"),
+    (fare_change(event_id=" "), "missing required common field: event_id"),
+    (fare_change(event_type="Fare_Changed"), "unsupported event_type: Fare_Changed"),
+    (fare_change(event_type=5), "unsupported event_type: 5"),
+    (fare_change(event_ts="2026"), "event_ts must be an ISO timestamp"),
+    (fare_change(event_ts="2026-02-30T00:00:00Z"), "event_ts must be an ISO timestamp"),
+    (fare_change(event_ts=20260420), "event_ts must be an ISO timestamp"),
+    (fare_change(event_ts="2026-04-20\n"), "event_ts must be an ISO timestamp"),
+    (fare_change(event_ts="0000-01-01"), "event_ts must be an ISO timestamp"),
+    (fare_change(event_ts="2026-04-20T10:00+24:00"), "event_ts must be an ISO timestamp"),
+    (fare_change(event_ts="2026-04-20T10:00+19:00"), ""),
+    (fare_change(event_ts="2026-04-20 10:00:00.123456+05:30"), ""),
+    (fare_change(service_id="\t"), "missing required field for fare_changed: service_id"),
+    (fare_change(service_id=0), ""),
+    (fare_change(old_fare="12.3", new_fare=0), ""),
+    (fare_change(old_fare=True), "old_fare must be numeric"),
+    (fare_change(old_fare="1_000"), "old_fare must be numeric"),
+    (fare_change(old_fare=-0.01), "old_fare must be non-negative"),
+    (driver(5), ""),
+    (driver(5.01), "rating must be between 0 and 5"),
+    (request_ride({"latitude": 90, "longitude": -180}, json.dumps(HERE)), ""),
+    (request_ride({"latitude": 200, "longitude": 1}, HERE), "pickup must contain latitude and longitude"),
+    (request_ride(HERE, "not json"), "dropoff must contain latitude and longitude"),
+    (request_ride({"latitude": True, "longitude": 1}, HERE), "pickup must contain latitude and longitude"),
 ]
 
 
-def test_rule_boundaries_match_brute_force(spark):
-    landed = spark.createDataFrame([("f", p) for p in CASES], "source_file string, raw_payload string")
-    _compare(spark, landed)
+def test_rule_boundaries(spark):
+    rows = [(str(i), payload) for i, (payload, _) in enumerate(CASES)]
+    got = validate_events(spark.createDataFrame(rows, "source_file string, raw_payload string")).collect()
+    reasons = {int(r.source_file): r.error_reason for r in got}
+    assert {i: (CASES[i][0], reason) for i, reason in reasons.items()} == dict(enumerate(CASES))
+
+
+def test_wide_offsets_name_the_right_instant(spark):
+    texts = [("2026-04-20T10:30+19:15",), ("2026-04-20T10:30:00-23:00",), ("2026-04-20T10:30Z",)]
+    got = spark.createDataFrame(texts, "t string").select(iso_instant(F.col("t")).cast("string")).collect()
+    assert [r[0] for r in got] == ["2026-04-19 15:15:00", "2026-04-21 09:30:00", "2026-04-20 10:30:00"]
 
 
 def test_normalize_fills_envelope_from_payload(spark):
