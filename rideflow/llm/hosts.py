@@ -71,12 +71,13 @@ def rule_figures(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "source", "f.*", "n_symbols", "n_dup_lines")
 
 
-def host_verdicts(judged: DataFrame, max_rate: float) -> DataFrame:
+def host_verdicts(judged: DataFrame, max_rate: float, min_prior_docs: int = 10) -> DataFrame:
     """``source``, its documents, its ``rate`` of failures after shrinkage, and whether it is ``condemned``.
 
     The prior's mean and weight follow from the mean and the variance of the
     hosts' rates. If those vary no more than chance would have it, all hosts
-    get the common rate.
+    get the common rate. The prior weighs at least as much as ``min_prior_docs``
+    documents, however unlike the hosts are.
     """
     hosts = judged.groupBy("source").agg(F.count("*").alias("docs"), F.count_if("failed").alias("failures"))
     rate = F.col("failures") / F.col("docs")
@@ -86,7 +87,7 @@ def host_verdicts(judged: DataFrame, max_rate: float) -> DataFrame:
     chance = F.col("mean") * (1 - F.col("mean"))
     # Variance of the true rates: what is seen less what sampling adds.
     own = F.col("variance") - chance * F.col("per_doc")
-    weight = F.when(own > 0, F.greatest(chance / own - 1, F.lit(0.0)))
+    weight = F.when(own > 0, F.greatest(chance / own - 1, F.lit(float(min_prior_docs))))
     prior = spread.select("mean", weight.alias("weight"))
     shrunk = F.when(
         F.col("weight").isNotNull(), (F.col("failures") + F.col("weight") * F.col("mean")) / (F.col("docs") + F.col("weight"))

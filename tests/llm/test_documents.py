@@ -50,7 +50,7 @@ def test_a_bad_host_takes_its_documents_along_and_a_small_one_does_not(spark):
     judged = [("bad", True)] * 90 + [("bad", False)] * 10 + [("good", False)] * 500 + [("fair", True)] * 10 + [("fair", False)] * 190
     rates = {r.source: r for r in hosts.host_verdicts(spark.createDataFrame([*judged, ("new", True)], "source string, failed boolean"), 0.5).collect()}
     assert rates["bad"].condemned and not rates["good"].condemned and not rates["fair"].condemned
-    assert rates["new"].rate < 1
+    assert not rates["new"].condemned
 
 
 def test_license_positions_and_labels(docs):
