@@ -26,7 +26,7 @@ def test_bronze_reports_do_not_read_payloads(spark, sf01):
 
 def test_latest_version_aggregates_before_the_shuffle(spark, sf01):
     plan = _plan(reports.dedup_latest_event(spark, sf01))
-    partial = plan.index("partial_max_by")
+    partial = plan.index("partial_max(")
     exchange = plan.index("Exchange hashpartitioning(event_id")
     assert exchange < partial  # printed top-down: the partial aggregate sits below the exchange
 
