@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rideflow.contract import FILE_STATES
-from rideflow.operators.bronze import file_name
+from rideflow.operators.bronze import file_name, loaded_file_names
 
 
 def _state_rank():
@@ -79,6 +79,32 @@ def next_pending_files(objects: DataFrame, k: int = 10) -> DataFrame:
     return first.select(position.alias("position"), "object_key")
 
 
+def due_files(landed: DataFrame, ledger: DataFrame, bronze: DataFrame | None) -> DataFrame:
+    """Landed files that a run should take: ``file_name``, ``state_before`` and the ``action`` due.
+
+    A file left in processing is resumed; a pending or unknown one is loaded, or
+    skipped if Bronze holds its name. Processed and failed files aren't due.
+    """
+    names = landed.select(file_name(F.col("source_file")).alias("file_name")).distinct()
+    states = file_ledger_state(ledger).select("file_name", F.col("state").alias("state_before"), F.lit(True).alias("_known"))
+    due = names.join(states, "file_name", "left").where("_known is null or state_before in ('pending', 'processing')")
+    if bronze is None:
+        due = due.withColumn("_loaded", F.lit(None).cast("boolean"))
+    else:
+        due = due.join(loaded_file_names(bronze).withColumn("_loaded", F.lit(True)), "file_name", "left")
+    action = (F.when(F.col("state_before") == "processing", "resumed")
+              .when(F.col("_loaded"), "skipped").otherwise("loaded"))
+    return due.select("file_name", "state_before", action.alias("action"))
+
+
+def unfinished_claims(resumed: DataFrame, ledger: DataFrame, bronze: DataFrame) -> DataFrame:
+    """``file_name`` and ``run_id`` of Bronze rows of resumed files whose run never finished with the file."""
+    stored = bronze.select(file_name(F.col("source_file")).alias("file_name"), "run_id")
+    held = stored.join(resumed, "file_name", "left_semi").distinct()
+    finished = ledger.where("state = 'processed'").select(F.col("file_name").alias("_file"), F.col("run_id").alias("_run"))
+    return held.join(finished, (F.col("file_name") == F.col("_file")) & (F.col("run_id") == F.col("_run")), "left_anti")
+
+
 def unlisted_objects(objects: DataFrame, ledger: DataFrame) -> DataFrame:
     """Parquet file names known to only one of the bucket listing and the ledger."""
     key = F.col("object_key")

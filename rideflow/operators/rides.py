@@ -147,3 +147,73 @@ def driver_utilisation_daily(rides: DataFrame) -> DataFrame:
     )
     span = seconds_between(F.col("first_start_at"), F.col("last_completed_at"))
     return daily.withColumn("utilisation", F.when(span > 0, F.col("trip_seconds") / span))
+
+
+def rider_first_ride_funnel(riders: DataFrame, rides: DataFrame, payments: DataFrame, days: int = 7) -> DataFrame:
+    """Per signup day: riders, and how many request, complete and pay for a ride within ``days`` of signing up.
+
+    A rider signs up with the earliest profile version; riders without any time
+    form a row of their own and are only counted.
+    """
+    signups = riders.where(F.col("rider_id").isNotNull()).groupBy("rider_id").agg(F.min("effective_at").alias("signup_at"))
+
+    def in_time(at: str) -> Column:
+        after = F.unix_micros(at) - F.unix_micros("signup_at")
+        return (after >= 0) & (after < days * 86_400_000_000)
+
+    tried = rides.select("rider_id", "ride_id", "requested_at", "completed_at").join(signups, "rider_id").where(in_time("requested_at"))
+    tried = tried.withColumn("done", F.coalesce(in_time("completed_at"), F.lit(False)))
+    paid = (
+        tried.where("done").select("rider_id", "ride_id", "signup_at").join(payments.select("ride_id", "event_ts"), "ride_id")
+        .where(in_time("event_ts")).select("rider_id").distinct().withColumn("paid", F.lit(True))
+    )
+    steps = tried.groupBy("rider_id").agg(F.max("done").alias("done"))
+    joined = signups.join(steps, "rider_id", "left").join(paid, "rider_id", "left")
+    return joined.groupBy(F.to_date("signup_at").alias("signup_date")).agg(
+        F.count("*").alias("riders"), F.count("done").alias("requested"),
+        F.count_if("done").alias("completed"), F.count("paid").alias("paid"),
+    )
+
+
+def service_fare_vs_actual(completed: DataFrame) -> DataFrame:
+    """Per request day and service: the announced fare in force and the mean fare of its rides.
+
+    ``completed`` holds completed rides with the fare in force when they were
+    requested; pricing has drifted where the two means part.
+    """
+    means = completed.groupBy(F.to_date("requested_at").alias("business_date"), "service_id").agg(
+        F.count("*").alias("completed_rides"), F.avg("fare_in_effect").alias("announced_fare"), F.avg("ride_fare").alias("actual_fare"),
+    )
+    ratio = F.when(F.col("announced_fare") != 0, F.col("actual_fare") / F.col("announced_fare"))
+    return means.withColumn("actual_to_announced", ratio)
+
+
+# Slots in which overlapping rides meet: from 17 seconds on, each eight times as long as the one before.
+_SLOT_BITS = tuple(range(24, 63, 3))
+
+
+def overlapping_driver_rides(rides: DataFrame) -> DataFrame:
+    """Pairs of rides of one driver that overlap in time; a ride ends just before its completion.
+
+    A ride is placed in the two slots it can touch, of a length just above its
+    own, and meets there the rides that start during it. So even a ride that
+    was never closed in time takes no more room than any other.
+    """
+    timed = rides.where(F.col("driver_id").isNotNull() & (F.col("completed_at") > F.col("started_at"))).select(
+        "driver_id", "ride_id", F.unix_micros("started_at").alias("s"), F.unix_micros("completed_at").alias("e"))
+    bits = F.least(*(F.when(F.col("e") - F.col("s") <= F.lit(1 << b), F.lit(b)) for b in _SLOT_BITS))
+    first = timed.withColumn("bits", bits).withColumn("slot", F.explode(F.expr(
+        "array_distinct(array(shiftright(s, bits), shiftright(e, bits)))")))
+    starts = timed.select(
+        F.col("driver_id").alias("other_driver"), F.col("ride_id").alias("other_id"), F.col("s").alias("other_s"),
+        F.col("e").alias("other_e"), F.explode(F.array(*map(F.lit, _SLOT_BITS))).alias("other_bits"),
+    ).withColumn("other_slot", F.expr("shiftright(other_s, other_bits)"))
+    meets = (
+        (F.col("driver_id") == F.col("other_driver")) & (F.col("bits") == F.col("other_bits")) & (F.col("slot") == F.col("other_slot"))
+        & (F.col("other_s") < F.col("e")) & (F.struct("s", "ride_id") < F.struct("other_s", "other_id"))
+    )
+    return first.join(starts, meets).select(
+        "driver_id", F.col("ride_id").alias("first_ride_id"), F.col("other_id").alias("second_ride_id"),
+        F.timestamp_micros("other_s").alias("overlap_start"),
+        ((F.least("e", "other_e") - F.col("other_s")) / F.lit(1_000_000.0)).alias("overlap_seconds"),
+    )

@@ -46,10 +46,25 @@ _VALUE_CHECKED = frozenset(n for n in _FIELDS if n in NUMERIC_FIELDS + TIMESTAMP
 
 
 def ensure_raw_payload(df: DataFrame) -> DataFrame:
-    """Give a batch without ``raw_payload`` one built from all its columns."""
+    """Give a batch without ``raw_payload`` one built from the columns of its files.
+
+    It is one JSON object that leaves NULL columns out. Numbers that JSON has no
+    way to write become the text nan, inf or -inf.
+    """
     if "raw_payload" in df.columns:
         return df
-    return df.withColumn("raw_payload", F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    fields = []
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if field.name == "source_file":
+            continue
+        if field.dataType.typeName() in ("double", "float"):
+            odd = F.when(F.isnan(value), "nan").when(value == float("inf"), "inf").when(value == float("-inf"), "-inf")
+            # Of two fields of this name one is NULL, so one is written.
+            fields.append(odd.alias(field.name))
+            value = F.when(odd.isNull(), value)
+        fields.append(value.alias(field.name))
+    return df.withColumn("raw_payload", F.to_json(F.struct(*fields)))
 
 
 def add_missing_columns(df: DataFrame, columns=COMMON_FIELDS) -> DataFrame:

@@ -8,6 +8,7 @@ a folder into them and return what the job wrote, read back from storage.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +18,11 @@ from pyspark.sql import types as T
 from rideflow import session
 from rideflow.operators import bronze as bronze_ops
 from rideflow.operators import entities, gold, silver
+from rideflow.operators import files as file_ops
 from rideflow.plans.layers import GOLD_TABLES, SILVER_TABLES, Layers
-from rideflow.sources import sinks
+from rideflow.sources import loads, sinks
 from rideflow.sources.sinks import Warehouse
-from rideflow.sources.tables import BRONZE_SCHEMA, flat_schema
+from rideflow.sources.tables import BRONZE_SCHEMA, LEDGER_SCHEMA, flat_schema
 
 log = logging.getLogger(__name__)
 
@@ -45,42 +47,67 @@ PAYMENTS_SCHEMA = flat_schema(
 # Bronze ---------------------------------------------------------------------
 
 def bronze_frame(spark: SparkSession, warehouse: Warehouse, existing: DataFrame | None = None) -> DataFrame | None:
-    """All of Bronze: the warehouse table plus rows stored elsewhere before it (``existing``)."""
+    """All of Bronze: the warehouse table plus rows stored elsewhere before it (``existing``).
+
+    Rows of loads that were broken off, and withdrawn rows, don't count.
+    """
     path = warehouse.table("bronze", "events_valid")
-    stored = spark.read.schema(BRONZE_SCHEMA).parquet(path) if sinks.table_exists(spark, path) else None
-    if stored is None:
-        return existing
-    return stored if existing is None else existing.select(*BRONZE_SCHEMA.fieldNames()).unionByName(stored)
+    columns = BRONZE_SCHEMA.fieldNames()
+    rows = None if existing is None else existing.select(*columns)
+    if sinks.table_exists(spark, path):
+        stored = loads.whole_loads(spark, spark.read.schema(BRONZE_SCHEMA).parquet(path), warehouse).select(*columns)
+        rows = stored if rows is None else rows.unionByName(stored)
+    return None if rows is None else loads.standing_rows(spark, rows, warehouse)
 
 
 def load_bronze(spark: SparkSession, landed: DataFrame, warehouse: Warehouse, run_id: str,
-                existing: DataFrame | None = None) -> DataFrame:
+                existing: DataFrame | None = None, skip_loaded: bool = True) -> DataFrame:
     """Load landed rows into Bronze and return the rows this load appended.
 
-    Files whose name Bronze already holds are skipped whole; the rest are
-    validated once, invalid rows go to the schema-error dead letters (replaced
-    per file on retry), valid rows are appended partitioned by ``event_date``.
+    Files whose name Bronze already holds are skipped whole, unless
+    ``skip_loaded`` is off; the rest are validated once, invalid rows go to the
+    schema-error dead letters (replaced per file on retry), valid rows are
+    appended partitioned by ``event_date``. A load that is stopped halfway
+    leaves nothing that counts, so it can simply be tried again.
     """
     session.prepare(spark)
-    current = bronze_frame(spark, warehouse, existing)
-    todo = bronze_ops.unloaded_rows(landed, current)
-    judged = bronze_ops.judged_batch(todo, run_id).persist(StorageLevel.MEMORY_AND_DISK)
+    todo = bronze_ops.unloaded_rows(landed, bronze_frame(spark, warehouse, existing)) if skip_loaded else landed
+    started_at = loads.start_time()
+    judged = bronze_ops.judged_batch(todo, run_id, started_at).persist(StorageLevel.MEMORY_AND_DISK)
+    path = warehouse.table("bronze", "events_valid")
     try:
         sinks.write_schema_errors(bronze_ops.schema_error_rows(judged), warehouse.schema_errors)
-        path = warehouse.table("bronze", "events_valid")
+        loads.note_load(spark, warehouse, run_id, started_at, finished=False)
         sinks.append_table(bronze_ops.bronze_rows(judged), path, ["event_date"])
+        loads.note_load(spark, warehouse, run_id, started_at, finished=True)
     finally:
         judged.unpersist()
-    return appended_rows(spark, warehouse, run_id)
-
-
-def appended_rows(spark: SparkSession, warehouse: Warehouse, run_id: str) -> DataFrame:
-    """Bronze rows a given load appended, read back from storage."""
-    path = warehouse.table("bronze", "events_valid")
     if not sinks.table_exists(spark, path):
         return spark.createDataFrame([], BRONZE_SCHEMA)
-    rows = spark.read.schema(BRONZE_SCHEMA).parquet(path).where(F.col("run_id") == run_id)
-    return rows.select(*BRONZE_SCHEMA.fieldNames())
+    rows = spark.read.schema(BRONZE_SCHEMA).parquet(path)
+    return rows.where((F.col("run_id") == run_id) & (F.col("ingested_at") == started_at)).select(*BRONZE_SCHEMA.fieldNames())
+
+
+def load_apart(load: Callable[[DataFrame], object], landed: DataFrame, files: DataFrame,
+               chosen: Column | None = None, level: int = 0) -> Column:
+    """Load landed files together and, where that fails, in ever smaller halves.
+
+    One bad file so costs a few more loads and blocks no other one. ``files``
+    holds the ``source_file`` of each; the result is the condition on it that
+    the files that can't be loaded meet.
+    """
+    chosen = F.lit(True) if chosen is None else chosen
+    try:
+        load(landed.where(chosen))
+        return F.lit(False)
+    except Exception:
+        left = files.where(chosen).limit(2).count()
+        log.exception("loading landed files failed%s", "" if left < 2 else "; loading them in halves")
+        if left < 2:
+            return chosen
+    half = F.shiftright(F.xxhash64("source_file"), level).bitwiseAND(F.lit(1))
+    return (load_apart(load, landed, files, chosen & (half == 0), level + 1)
+            | load_apart(load, landed, files, chosen & (half == 1), level + 1))
 
 
 # Silver and Gold ------------------------------------------------------------
@@ -157,16 +184,27 @@ def read_layer(spark: SparkSession, warehouse: Warehouse, layer: str, name: str,
 
 # File ledger and scheduled runs ---------------------------------------------
 
-def record_states(spark: SparkSession, warehouse: Warehouse, files: DataFrame, state: str,
-                  run_id: str | None) -> None:
-    """Append one ledger row per file of ``files`` (column ``source_file``): name, run, state, now."""
-    rows = files.select(
+def file_states(files: DataFrame, state: str, run_id: str | None) -> DataFrame:
+    """One ledger row per file of ``files`` (column ``source_file``): name, run, state, now."""
+    return files.select(
         bronze_ops.file_name(F.col("source_file")).alias("file_name"),
         F.lit(run_id).cast("string").alias("run_id"),
         F.lit(state).alias("state"),
         F.current_timestamp().alias("changed_at"),
     )
-    rows.write.mode("append").parquet(warehouse.ledger)
+
+
+def record_states(spark: SparkSession, warehouse: Warehouse, files: DataFrame, state: str,
+                  run_id: str | None) -> None:
+    """Append the state that all of ``files`` have now to the ledger."""
+    file_states(files, state, run_id).write.mode("append").parquet(warehouse.ledger)
+
+
+def refresh_layers(spark: SparkSession, warehouse: Warehouse, existing_bronze: DataFrame | None = None) -> None:
+    """Rebuild Silver, then Gold, from all of Bronze, stamped with one time."""
+    stamp = loads.start_time()
+    refresh_silver(spark, bronze_frame(spark, warehouse, existing_bronze), warehouse, stamp)
+    refresh_gold(spark, warehouse, stamp)
 
 
 def medallion_run(spark: SparkSession, landed: DataFrame, warehouse: Warehouse, run_id: str | None = None,
@@ -174,9 +212,8 @@ def medallion_run(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
     """One scheduled run over the given landed files: Bronze, Silver, Gold, under one run id.
 
     The ledger gets pending and processing marks first and the processed mark
-    only after all layers succeed. When loading the files together fails, each
-    file is loaded alone so a bad file is marked failed without blocking the rest.
-    Returns the daily ride KPIs the run wrote.
+    only after all layers succeed. A file that can't be loaded is marked failed
+    without blocking the rest. Returns the daily ride KPIs the run wrote.
     """
     session.prepare(spark)
     run_id = run_id or session.new_run_id()
@@ -184,36 +221,76 @@ def medallion_run(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
     try:
         record_states(spark, warehouse, files, "pending", None)
         record_states(spark, warehouse, files, "processing", run_id)
-        failed: list[str] = []
-        try:
-            load_bronze(spark, landed, warehouse, run_id, existing_bronze)
-        except Exception:
-            # Only now are the file names needed one by one.
-            names = sorted(r[0] for r in files.collect())
-            log.exception("loading %d files together failed; loading them one by one", len(names))
-            for name in names:
-                try:
-                    load_bronze(spark, landed.where(F.col("source_file") == name), warehouse, run_id,
-                                existing_bronze)
-                except Exception:
-                    log.exception("loading %s failed", name)
-                    failed.append(name)
-        try:
-            stamp = F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
-            refresh_silver(spark, bronze_frame(spark, warehouse, existing_bronze), warehouse, stamp)
-            refresh_gold(spark, warehouse, stamp)
-        except Exception:
-            record_states(spark, warehouse, files, "failed", run_id)
-            raise
-        is_failed = F.col("source_file").isin(*failed) if failed else F.lit(False)
-        if failed:
-            record_states(spark, warehouse, files.where(is_failed), "failed", run_id)
-        record_states(spark, warehouse, files.where(~is_failed), "processed", run_id)
+        failed = load_apart(lambda rows: load_bronze(spark, rows, warehouse, run_id, existing_bronze), landed, files)
+        _finish(spark, warehouse, files, failed, run_id, existing_bronze)
     finally:
         files.unpersist()
     return read_layer(spark, warehouse, "gold", "daily_ride_kpis", KPI_SCHEMA)
 
 
+def _finish(spark: SparkSession, warehouse: Warehouse, files: DataFrame, failed: Column, run_id: str,
+            existing_bronze: DataFrame | None) -> None:
+    """Rebuild the layers above Bronze and note how each file ended."""
+    try:
+        refresh_layers(spark, warehouse, existing_bronze)
+    except Exception:
+        record_states(spark, warehouse, files, "failed", run_id)
+        raise
+    sinks.append_table(file_states(files.where(failed), "failed", run_id), warehouse.ledger)
+    record_states(spark, warehouse, files.where(~failed), "processed", run_id)
+
+
+DUE_SCHEMA = ("file_name string, state_before string, action string, valid_rows bigint, rejected_rows bigint, "
+              "bronze_rows bigint")
+
+
+def run_due_files(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
+                  existing_bronze: DataFrame | None = None) -> DataFrame:
+    """One unattended run: choose the files that are due, load them and refresh all layers.
+
+    Due are files that the warehouse's ledger holds as pending or not at all, and
+    those an earlier run left in processing. What such a run stored of a file is
+    withdrawn and the file loaded anew; other files that Bronze already holds are
+    only marked. Only one run may be active at a time. Returns one row for each
+    due file: its state before, what was done, its valid and rejected rows, and
+    the rows Bronze now holds of it.
+    """
+    session.prepare(spark)
+    session.shared_dir(spark)
+    run_id = session.new_run_id()
+    ledger = (spark.read.schema(LEDGER_SCHEMA).parquet(warehouse.ledger) if sinks.table_exists(spark, warehouse.ledger)
+              else spark.createDataFrame([], LEDGER_SCHEMA))
+    before = bronze_frame(spark, warehouse, existing_bronze)
+    # The run changes what these choices follow from, so they are settled first.
+    due = file_ops.due_files(landed, ledger, before).checkpoint()
+    if due.isEmpty():
+        return spark.createDataFrame([], DUE_SCHEMA)
+    if before is not None:
+        loads.withdraw(file_ops.unfinished_claims(due.where("action = 'resumed'"), ledger, before).checkpoint(), warehouse)
+    name = bronze_ops.file_name(F.col("source_file"))
+    taken = due.where("action != 'skipped'").select("file_name")
+    record_states(spark, warehouse, taken.withColumnRenamed("file_name", "source_file"), "processing", run_id)
+    todo = landed.withColumn("file_name", name).join(taken, "file_name", "left_semi").drop("file_name")
+    # Files of one name stand or fall together.
+    names = due.select(F.col("file_name").alias("source_file"))
+    by_name = todo.withColumns({"landed_key": F.col("source_file"), "source_file": name})
+
+    def load(rows: DataFrame) -> None:
+        whole = rows.withColumn("source_file", F.col("landed_key")).drop("landed_key")
+        load_bronze(spark, whole, warehouse, run_id, skip_loaded=False)
+
+    failed = load_apart(load, by_name, names)
+    _finish(spark, warehouse, names, failed, run_id, existing_bronze)
+    counted = bronze_frame(spark, warehouse, existing_bronze).groupBy(name.alias("file_name")).agg(
+        F.count("*").alias("stored"), F.count_if(F.col("run_id") == run_id).alias("valid"))
+    read = by_name.where(~failed).groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("read"))
+    valid = F.coalesce("valid", F.lit(0))
+    return due.join(counted, "file_name", "left").join(read, "file_name", "left").select(
+        "file_name", "state_before", "action", valid.alias("valid_rows"),
+        F.coalesce(F.col("read") - valid, F.lit(0)).alias("rejected_rows"), F.coalesce("stored", F.lit(0)).alias("bronze_rows"),
+    )
+
+
 # Publishing -----------------------------------------------------------------
 
 PUBLISHED = (

@@ -213,3 +213,19 @@ def hourly_payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def driver_utilisation_daily(spark: SparkSession, folder: str) -> DataFrame:
     return rides.driver_utilisation_daily(_layers(spark, folder).rides)
+
+
+def rider_first_ride_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return rides.rider_first_ride_funnel(layers.riders, layers.rides, layers.payments)
+
+
+def service_fare_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    timeline = entities.service_fare_timeline(layers.fare_changes)
+    return rides.service_fare_vs_actual(
+        entities.rides_with_fare_in_effect(layers.rides.where("completed_at is not null"), timeline))
+
+
+def overlapping_driver_rides(spark: SparkSession, folder: str) -> DataFrame:
+    return rides.overlapping_driver_rides(_layers(spark, folder).rides)

@@ -164,10 +164,23 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # Scheduled runs, publishing, restatement --------------------------------------
 
+def _with_ledger(spark: SparkSession, folder: str) -> Warehouse:
+    """A fresh warehouse that goes on with the stored file ledger."""
+    warehouse = Warehouse.fresh(spark)
+    sinks.append_table(read_table(spark, folder, "file_ledger"), warehouse.ledger)
+    return warehouse
+
+
 def medallion_run(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled run over all landed files on top of the stored Bronze; the KPIs it wrote."""
     landed = read_table(spark, folder, "landed_events")
-    return jobs.medallion_run(spark, landed, Warehouse.fresh(spark), session.new_run_id(),
+    return jobs.medallion_run(spark, landed, _with_ledger(spark, folder), session.new_run_id(),
+                              existing_bronze=read_table(spark, folder, "events_valid"))
+
+
+def run_due_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One run that picks its files by the stored ledger and finishes interrupted ones; what became of each."""
+    return jobs.run_due_files(spark, read_table(spark, folder, "landed_events"), _with_ledger(spark, folder),
                               existing_bronze=read_table(spark, folder, "events_valid"))
 
 

@@ -39,6 +39,14 @@ class Warehouse:
     def ledger(self) -> str:
         return f"{self.root}/ledger/file_ledger"
 
+    @property
+    def loads(self) -> str:
+        return f"{self.root}/ledger/bronze_loads"
+
+    @property
+    def withdrawn(self) -> str:
+        return f"{self.root}/ledger/bronze_withdrawn"
+
     @property
     def landing(self) -> str:
         return f"{self.root}/landing"

@@ -70,14 +70,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_landed_files(spark: SparkSession, paths: list[str] | str, root: str | None = None) -> DataFrame:
+def landed_schema(payload_column: bool = True) -> T.StructType:
+    """Columns of landed files; those of some writers hold no ``raw_payload``, and loads then build it."""
+    return T.StructType([f for f in LANDED_SCHEMA.fields if payload_column or f.name != "raw_payload"])
+
+
+def read_landed_files(spark: SparkSession, paths: list[str] | str, root: str | None = None,
+                      payload_column: bool = True) -> DataFrame:
     """Landed raw batch files read with the declared landed schema, each row tagged with its file.
 
     ``source_file`` is the file's key relative to ``root`` when given, else its full path.
+    Say ``payload_column=False`` for files that have no ``raw_payload`` column.
     """
     session.prepare(spark)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.schema(LANDED_SCHEMA).parquet(*paths)
+    df = spark.read.schema(landed_schema(payload_column)).parquet(*paths)
     return df.withColumn("source_file", relative_key(F.col("_metadata.file_path"), root))
 
 

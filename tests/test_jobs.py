@@ -189,3 +189,83 @@ def test_layers_run_separately_equal_a_whole_run(spark):
             df = spark.read.parquet(wh.table("gold", mart)).drop("updated_at")
             return sorted(map(tuple, df.select(*sorted(df.columns)).collect()), key=repr)
         assert rows(whole) == rows(layered), mart
+
+
+def _stored_ids(spark, wh):
+    return sorted(r.event_id for r in jobs.bronze_frame(spark, wh).collect())
+
+
+def test_a_load_stopped_halfway_is_taken_anew(spark, monkeypatch):
+    wh, landed = _fresh(spark), _landed_rows(spark, EVENTS)
+    whole = sinks.append_table
+
+    def half(df, path, partition_by=None):
+        whole(df.where("event_id < 'evt-4'"), path, partition_by)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(sinks, "append_table", half)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.load_bronze(spark, landed, wh, "run-1")
+    monkeypatch.undo()
+    assert _stored_ids(spark, wh) == []
+    # The same run id may be used again.
+    assert jobs.load_bronze(spark, landed, wh, "run-1").count() == len(EVENTS)
+    assert _stored_ids(spark, wh) == [f"evt-{i}" for i in range(len(EVENTS))]
+
+
+def test_a_bad_file_does_not_block_the_others(spark, monkeypatch):
+    wh = _fresh(spark)
+    landed = _landed_rows(spark, EVENTS[:1], "pending/0.parquet")
+    for i, event in enumerate(EVENTS[1:6], 1):
+        landed = landed.union(_landed_rows(spark, [event | {"event_id": f"evt-{i}"}], f"pending/{i}.parquet"))
+    load = jobs.load_bronze
+
+    def picky(spark, rows, *args, **options):
+        if not rows.where("source_file = 'pending/3.parquet'").isEmpty():
+            raise OSError("made-up read error")
+        return load(spark, rows, *args, **options)
+
+    monkeypatch.setattr(jobs, "load_bronze", picky)
+    jobs.medallion_run(spark, landed, wh, "run-1")
+    assert _stored_ids(spark, wh) == ["evt-0", "evt-1", "evt-2", "evt-4", "evt-5"]
+    ended = {(r.file_name, r.state) for r in spark.read.parquet(wh.ledger).where("state in ('failed', 'processed')").collect()}
+    assert ended == {(f"{i}.parquet", "failed" if i == 3 else "processed") for i in range(6)}
+
+
+def test_due_files_are_chosen_resumed_and_then_done(spark):
+    wh = _fresh(spark)
+    bad = {"event_type": "new_vehicle", "vehicle_id": "v"}
+    landed = _landed_rows(spark, [*EVENTS[:3], bad], "pending/broken-off.parquet")
+    for name in ("new", "held", "done"):
+        landed = landed.union(_landed_rows(spark, EVENTS[3:5], f"pending/{name}.parquet"))
+    stored = jobs.load_bronze(spark, landed.where("event_id != 'evt-2' and source_file not like '%new%'"), _fresh(spark), "old")
+    marks = [("broken-off.parquet", "old", "processing"), ("held.parquet", None, "pending"), ("done.parquet", "old", "processed")]
+    ledger = spark.createDataFrame(marks, "file_name string, run_id string, state string")
+    ledger.withColumn("changed_at", F.lit("2026-04-20").cast("timestamp")).write.parquet(wh.ledger)
+    report = sorted(map(tuple, jobs.run_due_files(spark, landed, wh, stored).collect()))
+    assert report == [
+        ("broken-off.parquet", "processing", "resumed", 3, 1, 3),
+        ("held.parquet", "pending", "skipped", 0, 0, 2),
+        ("new.parquet", None, "loaded", 2, 0, 2),
+    ]
+    assert jobs.run_due_files(spark, landed, wh, stored).count() == 0
+    assert jobs.bronze_frame(spark, wh, stored).count() == 9
+
+
+def test_payload_is_built_for_files_without_one(spark):
+    landing = tempfile.mkdtemp(prefix="rideflow-landing-")
+    paid = [("e1", "payment_completed", TS, "p", "r", "nils", "cash", 7.5), ("e2", "payment_completed", TS, "p", "r", None, "cash", 1.0),
+            ("e3", "payment_completed", TS, "p", "r", "nils", "cash", float("inf"))]
+    rows = spark.createDataFrame(paid, "event_id string, event_type string, event_ts string, payment_id string, ride_id string, "
+                                       "rider_id string, payment_method string, amount double")
+    rows.coalesce(1).write.parquet(f"{landing}/pending")
+    wh = _fresh(spark)
+    main(["--warehouse", wh.root, "--layer", "bronze", "--input", f"{landing}/pending", "--no-payload-column"])
+    payloads = {r.event_id: json.loads(r.raw_payload) for r in jobs.bronze_frame(spark, wh).collect()}
+    assert payloads["e1"] == {"event_id": "e1", "event_type": "payment_completed", "event_ts": TS, "payment_id": "p",
+                              "ride_id": "r", "rider_id": "nils", "payment_method": "cash", "amount": 7.5}
+    assert "e2" not in payloads and payloads["e3"]["amount"] == "inf"
+    # Read as files that have the column, the payload is missing.
+    other = _fresh(spark)
+    main(["--warehouse", other.root, "--layer", "bronze", "--input", f"{landing}/pending"])
+    assert {r.error_reason for r in spark.read.json(other.schema_errors).collect()} == {"raw_payload is empty"}

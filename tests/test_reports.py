@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from rideflow.operators.rides import rider_first_ride_funnel
 from rideflow.plans import reports
 from rideflow.sources.tables import read_table
 from tests import brute
@@ -316,3 +317,49 @@ def test_as_of_lookup_with_one_hot_service_day(spark):
     for rid, _, t in rides:
         inforce = [c for c in svc if c[2] <= t]
         assert got[rid] == (inforce[-1][3] if inforce else None), rid
+
+
+def test_overlapping_driver_rides(spark, world):
+    folder, _, _, _, rides = world
+    timed = [r for r in rides if r["driver_id"] is not None and r["started_at"] and r["completed_at"]
+             and r["completed_at"] > r["started_at"]]
+    by_driver = {}
+    for r in sorted(timed, key=lambda r: (r["started_at"], r["ride_id"] or "")):
+        by_driver.setdefault(r["driver_id"], []).append(r)
+    expected = [
+        (d, a["ride_id"], b["ride_id"], b["started_at"], (min(a["completed_at"], b["completed_at"]) - b["started_at"]).total_seconds())
+        for d, own in by_driver.items() for i, a in enumerate(own) for b in own[i + 1:] if b["started_at"] < a["completed_at"]
+    ]
+    assert _round(map(tuple, reports.overlapping_driver_rides(spark, folder).collect())) == _round(expected)
+
+
+def test_service_fare_vs_actual(spark, world):
+    folder, _, _, _, rides = world
+    done = {r["ride_id"] for r in rides if r["completed_at"]}
+    groups = {}
+    for r in reports.rides_with_fare_in_effect(spark, folder).collect():
+        if r.ride_id in done:
+            groups.setdefault((r.requested_at.date(), r.service_id), []).append((r.fare_in_effect, r.ride_fare))
+
+    def mean(values):
+        values = [v for v in values if v is not None]
+        return math.fsum(values) / len(values) if values else None
+
+    expected = []
+    for key, fares in groups.items():
+        announced, actual = mean(f for f, _ in fares), mean(f for _, f in fares)
+        expected.append((*key, len(fares), announced, actual, actual / announced if announced and actual is not None else None))
+    assert _round(map(tuple, reports.service_fare_vs_actual(spark, folder).collect())) == _round(expected)
+
+
+def test_rider_first_ride_funnel(spark):
+    day = datetime(2026, 4, 20, 12)
+    riders = spark.createDataFrame(
+        [("a", day), ("a", day + timedelta(days=3)), ("b", day), ("c", day), ("d", None)], "rider_id string, effective_at timestamp")
+    trips = spark.createDataFrame([
+        ("a", "a1", day, day + timedelta(hours=1)), ("b", "b1", day + timedelta(days=6), day + timedelta(days=7)),
+        ("c", "c1", day - timedelta(seconds=1), day), ("d", "d1", day, day),
+    ], "rider_id string, ride_id string, requested_at timestamp, completed_at timestamp")
+    paid = spark.createDataFrame([("a1", day + timedelta(hours=2)), ("b1", day + timedelta(hours=2))], "ride_id string, event_ts timestamp")
+    found = sorted(map(tuple, rider_first_ride_funnel(riders, trips, paid).collect()), key=repr)
+    assert found == [(None, 1, 0, 0, 0), (day.date(), 3, 2, 1, 1)]
