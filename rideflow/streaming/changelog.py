@@ -14,21 +14,23 @@ from rideflow.sources import sinks
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Record the changed rows of one micro-batch (nothing for an empty batch)."""
-    if rows.isEmpty():
-        return
+    """Record the changed rows of one micro-batch (no partition for an empty batch)."""
     tagged = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
     tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def current(spark: SparkSession, path: str, keys: list[str], columns: list[str],
-            before_batch: int | None = None) -> DataFrame | None:
-    """The latest row per key (optionally as of before a batch); None when nothing was written."""
+def read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All recorded rows with their ``batch_id``; none if nothing was recorded yet."""
+    schema = f"{schema}, batch_id bigint"
     if not sinks.table_exists(spark, path):
-        return None
-    rows = spark.read.parquet(path)
-    if before_batch is not None:
-        rows = rows.where(F.col("batch_id") < before_batch)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def current(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest row per key."""
+    rows = read(spark, path, schema)
+    columns = rows.drop("batch_id").columns
     values = [c for c in columns if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)

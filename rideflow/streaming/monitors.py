@@ -9,15 +9,17 @@ from rideflow.contract import RIDE_EVENT_TYPES
 from rideflow.functions import field, field_text, iso_instant, object_or_null
 from rideflow.operators import messages as message_ops
 from rideflow.operators.validation import with_verdict
-from rideflow.sources.sinks import Warehouse, table_exists
+from rideflow.sources.sinks import Warehouse
 from rideflow.streaming import changelog
 from rideflow.streaming.sources import message_stream
 
 MINUTE_COLUMNS = ["window_start", "messages", "objects", "not_objects", "malformed"]
-WINDOW_COLUMNS = ["window_start", "event_type", "events"]
 STATUS_COLUMNS = ["ride_id", "ride_status", "has_request", "has_start", "has_completion", "first_offset"]
 
 MINUTE_SCHEMA = "window_start timestamp, messages bigint, objects bigint, not_objects bigint, malformed bigint"
+WINDOW_SCHEMA = "window_start timestamp, event_type string, events bigint"
+STATUS_SCHEMA = ("ride_id string, ride_status string, has_request boolean, has_start boolean, has_completion boolean, "
+                 "first_offset bigint")
 # Events more than this far behind the latest event time are dropped.
 EVENT_LATENESS = "30 minutes"
 
@@ -54,10 +56,7 @@ def run_minute_counts(stream: DataFrame, warehouse: Warehouse, available_now: bo
 
 def minute_totals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The counts of each minute, added up over all micro-batches."""
-    path = f"{warehouse.root}/monitor/minute_message_counts"
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], MINUTE_SCHEMA)
-    parts = spark.read.parquet(path)
+    parts = changelog.read(spark, f"{warehouse.root}/monitor/minute_message_counts", MINUTE_SCHEMA)
     return parts.groupBy("window_start").agg(*(F.sum(c).alias(c) for c in MINUTE_COLUMNS[1:]))
 
 
@@ -82,13 +81,24 @@ def event_type_windows(stream: DataFrame, namespace: str = "messages") -> DataFr
 
 def run_event_type_windows(stream: DataFrame, warehouse: Warehouse, available_now: bool = True,
                            interval: str = "30 seconds"):
+    """Store each window's count once, when events for it are too late to count."""
     path = f"{warehouse.root}/monitor/event_type_windows"
     return _run(event_type_windows(stream), lambda df, b: changelog.write_batch(df, path, b),
-                f"{warehouse.checkpoints}/event_type_windows", "update", available_now, interval)
+                f"{warehouse.checkpoints}/event_type_windows", "append", available_now, interval)
+
+
+def event_type_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The stored counts of closed windows and, from the stream's state, those of windows still open."""
+    state = spark.read.format("statestore").load(f"{warehouse.checkpoints}/event_type_windows")
+    window, count = state.schema["key"].dataType.names[0], state.schema["value"].dataType.names[0]
+    still_open = state.select(F.col("key")[window]["start"].alias("window_start"), F.col("key.event_type"),
+                              F.col("value")[count].alias("events"))
+    closed = changelog.read(spark, f"{warehouse.root}/monitor/event_type_windows", WINDOW_SCHEMA)
+    return closed.drop("batch_id").unionByName(still_open)
 
 
-def ride_status_changes(events: DataFrame) -> DataFrame:
-    """Per ride in a batch: which lifecycle events arrived and the first message offset."""
+def ride_statuses(events: DataFrame) -> DataFrame:
+    """Per ride: its status, which lifecycle events arrived and the first message offset."""
     etype = F.col("event_type")
     rides = events.where(etype.isin(*RIDE_EVENT_TYPES)).groupBy("ride_id").agg(
         F.max(etype == "ride_requested").alias("has_request"),
@@ -96,35 +106,23 @@ def ride_status_changes(events: DataFrame) -> DataFrame:
         F.max(etype == "trip_completed").alias("has_completion"),
         F.min("msg_offset").alias("first_offset"),
     )
-    return rides
+    return rides.withColumn("ride_status", _status(F.col("has_completion"), F.col("has_start"))).select(*STATUS_COLUMNS)
 
 
 def _status(has_completion, has_start):
     return F.when(has_completion, F.lit("completed")).when(has_start, F.lit("started")).otherwise(F.lit("requested"))
 
 
-def upsert_ride_status(batch: DataFrame, batch_id: int, path: str, namespace: str) -> None:
-    """Merge one micro-batch into the ride status table: flags OR-ed, first offset minimised."""
-    spark = batch.sparkSession
-    changes = ride_status_changes(valid_events(batch, namespace))
-    prior = changelog.current(spark, path, ["ride_id"], STATUS_COLUMNS, before_batch=batch_id)
-    if prior is not None:
-        prior = prior.join(changes.select("ride_id"), changes["ride_id"].eqNullSafe(prior["ride_id"]), "left_semi")
-        both = changes.unionByName(prior.drop("ride_status"))
-        changes = both.groupBy("ride_id").agg(
-            F.max("has_request").alias("has_request"), F.max("has_start").alias("has_start"),
-            F.max("has_completion").alias("has_completion"), F.min("first_offset").alias("first_offset"),
-        )
-    merged = changes.select("ride_id", _status(F.col("has_completion"), F.col("has_start")).alias("ride_status"),
-                            "has_request", "has_start", "has_completion", "first_offset")
-    changelog.write_batch(merged, path, batch_id)
-
-
 def run_ride_status(stream: DataFrame, warehouse: Warehouse, namespace: str = "messages",
                     available_now: bool = True, interval: str = "30 seconds"):
+    """Upsert the rides that each micro-batch changes.
+
+    The stream's state holds every ride seen, so a micro-batch never reads the
+    table it writes to, and its cost doesn't grow with history.
+    """
     path = f"{warehouse.root}/monitor/ride_status"
-    return _run(stream, lambda df, b: upsert_ride_status(df, b, path, namespace),
-                f"{warehouse.checkpoints}/ride_status", "append", available_now, interval)
+    return _run(ride_statuses(valid_events(stream, namespace)), lambda df, b: changelog.write_batch(df, path, b),
+                f"{warehouse.checkpoints}/ride_status", "update", available_now, interval)
 
 
 # Jobs over the stored message stream -----------------------------------------
@@ -138,18 +136,10 @@ def stream_minute_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_event_type_windows(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     run_event_type_windows(message_stream(spark, folder), warehouse).awaitTermination()
-    return _final(spark, f"{warehouse.root}/monitor/event_type_windows", ["window_start", "event_type"],
-                  WINDOW_COLUMNS, "window_start timestamp, event_type string, events bigint")
+    return event_type_counts(spark, warehouse)
 
 
 def stream_ride_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     run_ride_status(message_stream(spark, folder), warehouse).awaitTermination()
-    return _final(spark, f"{warehouse.root}/monitor/ride_status", ["ride_id"], STATUS_COLUMNS,
-                  "ride_id string, ride_status string, has_request boolean, has_start boolean, "
-                  "has_completion boolean, first_offset bigint")
-
-
-def _final(spark: SparkSession, path: str, keys: list[str], columns: list[str], empty_schema: str) -> DataFrame:
-    table = changelog.current(spark, path, keys, columns)
-    return spark.createDataFrame([], empty_schema) if table is None else table
+    return changelog.current(spark, f"{warehouse.root}/monitor/ride_status", ["ride_id"], STATUS_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rideflow.operators import messages
 from rideflow.sources.sinks import Warehouse
 from rideflow.sources.tables import read_table
-from rideflow.streaming import changelog, ingest, monitors
+from rideflow.streaming import ingest, monitors
 from rideflow.streaming.sources import message_stream
 from tests import brute
 
@@ -80,6 +80,27 @@ def test_event_type_windows_within_lateness_bounds(spark, sf01):
     assert all(low.get(k, 0) <= n <= high[k] for k, n in got.items())
 
 
+def test_windows_are_stored_once_when_closed(spark):
+    incoming = tempfile.mkdtemp(prefix="rideflow-incoming-")
+    wh = Warehouse(tempfile.mkdtemp(prefix="rideflow-wh-"))
+
+    def arrive(offset, *times):
+        # Made-up fare changes of one service.
+        rows = [(offset + i, json.dumps({"event_id": f"e{offset + i}", "event_type": "fare_changed", "event_ts": t,
+                                         "service_id": "s", "old_fare": 1, "new_fare": 2})) for i, t in enumerate(times)]
+        spark.createDataFrame(rows, "msg_offset bigint, value string").select(
+            "msg_offset", F.current_timestamp().alias("received_at"), "value").coalesce(1).write.mode("append").parquet(incoming)
+        monitors.run_event_type_windows(message_stream(spark, incoming, "*.parquet"), wh).awaitTermination()
+        return {f"{r.window_start:%H:%M}": r.events for r in monitors.event_type_counts(spark, wh).collect()}
+
+    stored = f"{wh.root}/monitor/event_type_windows"
+    assert arrive(0, "2026-04-20T10:01:00Z", "2026-04-20T10:02:00Z") == {"10:00": 2}
+    assert arrive(10, "2026-04-20T10:03:00Z", "2026-04-20T11:00:00Z") == {"10:00": 3, "11:00": 1}
+    assert [r.events for r in spark.read.parquet(stored).collect()] == [3]
+    # An hour late: its window's count stands.
+    assert arrive(20, "2026-04-20T10:04:00Z") == {"10:00": 3, "11:00": 1}
+
+
 def test_every_message_has_one_outcome(spark, sf01):
     df = read_table(spark, sf01, "messages")
     kinds = {r.msg_offset: r.kind for r in messages.parse_messages(df).collect()}
