@@ -61,10 +61,18 @@ def dedup_latest_event(bronze: DataFrame) -> DataFrame:
     with these fields, so repeats of a hot id collapse before the shuffle and
     each payload is held once.
     """
-    rows = envelope(bronze)
-    version = F.struct("event_ts", "ingested_at", "source_file", "raw_payload", "event_type", "event_date", "run_id")
-    latest = rows.groupBy("event_id").agg(F.max(version).alias("_w"))
-    return latest.select(
+    return unpacked(envelope(bronze).groupBy("event_id").agg(F.max(version()).alias("_w")))
+
+
+def version() -> Column:
+    """A Bronze row as one struct that orders the versions of an event id."""
+    return F.struct("event_ts", "ingested_at", "source_file", "raw_payload", "event_type", "event_date", "run_id")
+
+
+def unpacked(versions: DataFrame, *others: str) -> DataFrame:
+    """Events from their ``event_id`` and ``version()`` (``_w``), after the columns ``others``."""
+    return versions.select(
+        *others,
         "event_id",
         F.col("_w.event_type").alias("event_type"),
         F.col("_w.event_ts").alias("event_ts"),
@@ -77,12 +85,16 @@ def dedup_latest_event(bronze: DataFrame) -> DataFrame:
 
 
 def extract_payload(latest: DataFrame) -> DataFrame:
-    """The latest events with every business field read from the payload, whatever the type."""
+    """The latest events with every business field read from the payload, whatever the type.
+
+    Columns of ``latest`` beyond those of an event stay in front.
+    """
     session.prepare(latest.sparkSession)
+    others = [c for c in latest.columns if c not in LATEST_COLUMNS]
     staged = with_json(latest, "raw_payload", "_parsed").withColumnRenamed("_parsed_obj", "_obj").drop("_parsed")
     staged = staged.withColumn("_f", fields_struct(F.col("_obj"), PAYLOAD_FIELDS)).drop("_obj")
     staged = staged.withColumns(_location_columns())
-    return staged.select(*LATEST_COLUMNS, *_payload_columns())
+    return staged.select(*others, *LATEST_COLUMNS, *_payload_columns())
 
 
 @per_jvm

@@ -335,10 +335,10 @@ def _event_ids(rows: DataFrame) -> DataFrame:
 
 
 def merge_rides(ride_events: DataFrame, rides: DataFrame, all_bronze: DataFrame, new_rows: DataFrame,
-                updated_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
+                updated_at: Column | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Recompute only the rides that new Bronze rows touch.
 
-    Returns the merged rides and the merged ride events. A ride is touched when
+    Returns the merged rides, the merged ride events and the touched ``ride_id``s. A ride is touched when
     a new row is, or replaces, one of its events (an event moved to another
     ride touches both). Rides no new row touches keep their stored row.
     """
@@ -359,7 +359,49 @@ def merge_rides(ride_events: DataFrame, rides: DataFrame, all_bronze: DataFrame,
         updated_at,
     )
     kept_rides = rides.join(touched, rides["ride_id"].eqNullSafe(touched["ride_id"]), "left_anti")
-    return kept_rides.unionByName(recomputed.select(*rides.columns)), merged_events
+    return kept_rides.unionByName(recomputed.select(*rides.columns)), merged_events, touched
+
+
+def merge_payments(payments: DataFrame, all_bronze: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Payments with the newest versions of the events in ``new_rows``, and the ``event_id``s these have."""
+    changed = _event_ids(new_rows)
+    versions = silver.envelope(all_bronze).join(changed, "event_id", "left_semi")
+    fresh = silver.silver_payments(silver.extract_payload(silver.dedup_latest_event(versions)))
+    return payments.join(changed, "event_id", "left_anti").unionByName(fresh.select(*payments.columns)), changed
+
+
+def refresh_mart_days(warehouse: Warehouse, name: str, mart: Callable[[DataFrame], DataFrame], day: Column,
+                      before: DataFrame, after: DataFrame, touched: DataFrame) -> None:
+    """Rewrite the days of a stored Gold mart that changed rows belong or belonged to, and no others.
+
+    ``day`` is the mart's date of a row; ``touched`` holds the keys of the rows
+    that may differ between ``before`` and ``after``.
+    """
+    key, = touched.columns
+    dated = before.select(key, day.alias("_day")).unionByName(after.select(key, day.alias("_day")))
+    keys = touched.withColumnRenamed(key, "_key")
+    days = dated.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi").select("_day").distinct().checkpoint()
+    rows = mart(after.join(days, day.eqNullSafe(F.col("_day")), "left_semi")).checkpoint()
+    path = warehouse.table("gold", name)
+    sinks.replace_partitions(rows, path, ["business_date"])
+    emptied = days.join(rows, F.col("_day").eqNullSafe(F.col("business_date")), "left_anti")
+    # At most one row per calendar day.
+    for row in emptied.collect():
+        sinks.empty_partition(rows, path, "business_date", row["_day"])
+
+
+def refresh_gold_days(warehouse: Warehouse, rides: tuple[DataFrame, DataFrame, DataFrame],
+                      payments: tuple[DataFrame, DataFrame, DataFrame]) -> None:
+    """Bring the four stored marts up to date; each argument holds rows before, rows after and touched keys."""
+    before = rides[0]
+    completed = F.to_date("completed_at")
+    for name, mart, day in (("daily_ride_kpis", gold.daily_ride_kpis, gold.business_date(before)),
+                            ("driver_performance_daily", gold.driver_performance_daily, completed),
+                            ("service_revenue_daily", gold.service_revenue_daily, completed)):
+        # Rides without a completion are in no mart of completions.
+        counted = rides[:2] if day is not completed else [r.where("completed_at is not null") for r in rides[:2]]
+        refresh_mart_days(warehouse, name, mart, day, *counted, rides[2])
+    refresh_mart_days(warehouse, "payment_method_daily", gold.payment_method_daily, F.to_date("event_ts"), *payments)
 
 
 def upsert_drivers(current: DataFrame, drivers: DataFrame, vehicles: DataFrame, all_bronze: DataFrame,

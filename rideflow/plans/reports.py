@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rideflow.operators import approx, audit, bronze, entities, files, gold, messages, rides, validation
+from rideflow.operators import approx, audit, bronze, entities, files, gold, messages, rides, settlement, validation
 from rideflow.plans.layers import Layers
 from rideflow.sources.tables import read_table
 
@@ -229,3 +229,7 @@ def service_fare_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlapping_driver_rides(spark: SparkSession, folder: str) -> DataFrame:
     return rides.overlapping_driver_rides(_layers(spark, folder).rides)
+
+
+def kpi_settlement_by_load_day(spark: SparkSession, folder: str) -> DataFrame:
+    return settlement.kpi_settlement_by_load_day(read_table(spark, folder, "events_valid"))

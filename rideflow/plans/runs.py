@@ -7,8 +7,11 @@ back from storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rideflow import session
@@ -225,7 +228,7 @@ def incremental_rides_merge(spark: SparkSession, folder: str) -> DataFrame:
     events_path = warehouse.table("silver", "ride_events")
     rides = spark.read.parquet(rides_path)
     ride_events = spark.read.parquet(events_path).select(*silver.silver_ride_events(Layers(stored).events).columns)
-    merged_rides, merged_events = jobs.merge_rides(ride_events, rides, stored.unionByName(new_rows), new_rows)
+    merged_rides, merged_events, _ = jobs.merge_rides(ride_events, rides, stored.unionByName(new_rows), new_rows)
     # The merge reads the tables it replaces: cut the lineage in the shared folder first.
     merged_rides = merged_rides.checkpoint(eager=True)
     merged_events = merged_events.checkpoint(eager=True)
@@ -234,6 +237,42 @@ def incremental_rides_merge(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(rides_path).select(*RIDE_MERGE_COLUMNS)
 
 
+MART_TOTALS = {
+    "daily_ride_kpis": ("total_rides_requested", "total_revenue"),
+    "driver_performance_daily": ("trips_completed", "revenue"),
+    "service_revenue_daily": ("trips_completed", "revenue"),
+    "payment_method_daily": ("payment_count", "payment_amount"),
+}
+
+
+def mart_totals(name: str, mart: DataFrame) -> DataFrame:
+    """Rows, items and amount of a Gold mart per business date."""
+    items, amount = MART_TOTALS[name]
+    return mart.groupBy(F.lit(name).alias("mart"), "business_date").agg(
+        F.count("*").alias("mart_rows"), F.sum(items).alias("items"), F.sum(amount).alias("amount"))
+
+
+def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the marts from the stored Bronze, load the landed files, rewrite only the days these touch."""
+    warehouse = Warehouse.fresh(spark)
+    stored = read_table(spark, folder, "events_valid").select(*BRONZE_SCHEMA.fieldNames())
+    jobs.refresh_silver(spark, stored, warehouse)
+    jobs.refresh_gold(spark, warehouse)
+    new_rows = jobs.load_bronze(spark, read_table(spark, folder, "landed_events"), warehouse,
+                                session.new_run_id(), existing=stored)
+    layers, everything = Layers(stored), stored.unionByName(new_rows)
+    rides, ride_events, payments = (jobs.read_layer(spark, warehouse, "silver", name, getattr(layers, name).schema)
+                                    for name in ("rides", "ride_events", "payments"))
+    merged_rides, _, touched = jobs.merge_rides(ride_events, rides, everything, new_rows)
+    merged_payments, changed = jobs.merge_payments(payments, everything, new_rows)
+    # Each mart reads them again.
+    jobs.refresh_gold_days(warehouse, (rides, merged_rides.checkpoint(), touched.checkpoint()),
+                           (payments, merged_payments, changed))
+    marts = [mart_totals(name, jobs.read_layer(spark, warehouse, "gold", name, getattr(layers, name).schema))
+             for name in MART_TOTALS]
+    return reduce(DataFrame.unionByName, marts)
+
+
 DRIVER_COLUMNS = ("driver_id", "name", "license_number", "rating", "vehicle_id", "effective_at", "versions",
                   "vehicle_type", "model", "license_plate")
 

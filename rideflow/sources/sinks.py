@@ -103,6 +103,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def empty_partition(like: DataFrame, path: str, column: str, value: object) -> None:
+    """Overwrite one partition of the table at ``path`` with no rows; ``like`` has the table's columns."""
+    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    like.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+
+
 def write_schema_errors(dead: DataFrame, path: str) -> bool:
     """Write dead letters as JSON records, one folder per landed file, named by its whole key.
 

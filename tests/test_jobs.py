@@ -125,6 +125,36 @@ def test_incremental_rides_merge_equals_rebuild(spark, request, table_dir):
     assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
 
 
+@pytest.mark.parametrize("table_dir", ["sf01", "odd"])
+def test_marts_refreshed_by_day_equal_a_rebuild(spark, request, table_dir):
+    folder = request.getfixturevalue(table_dir)
+    refreshed = runs.incremental_gold_refresh(spark, folder).collect()
+    stored, new_rows = runs._appended(spark, folder)
+    layers = Layers(stored.unionByName(new_rows))
+    rebuilt = [r for name in runs.MART_TOTALS for r in runs.mart_totals(name, getattr(layers, name)).collect()]
+
+    def totals(rows):
+        return {r[:4]: pytest.approx(r.amount, nan_ok=True) for r in rows}
+
+    assert len(refreshed) == len(rebuilt) and totals(refreshed) == {r[:4]: r.amount for r in rebuilt}
+
+
+def test_a_day_whose_last_ride_moves_away_disappears(spark):
+    wh = _fresh(spark)
+    schema = "ride_id string, requested_at timestamp, started_at timestamp, completed_at timestamp, fare double, distance_km double"
+    before = spark.createDataFrame([("a", datetime(2026, 4, 1), None, None, None, None), ("b", datetime(2026, 4, 2), None, None, None, None),
+                                    ("c", None, None, None, None, None)], schema)
+    after = before.where("ride_id = 'b'").unionByName(
+        spark.createDataFrame([(ride, datetime(2026, 4, 3), None, None, 5.0, None) for ride in "ac"], schema))
+    path = wh.table("gold", "daily_ride_kpis")
+    sinks.replace_table(gold.daily_ride_kpis(before), path, ["business_date"])
+    touched = spark.createDataFrame([("a",), ("c",)], "ride_id string")
+    for _ in range(2):
+        jobs.refresh_mart_days(wh, "daily_ride_kpis", gold.daily_ride_kpis, gold.business_date(before), before, after, touched)
+        rows = jobs.read_layer(spark, wh, "gold", "daily_ride_kpis", jobs.KPI_SCHEMA).collect()
+        assert {(r.business_date, r.total_rides_requested) for r in rows} == {(date(2026, 4, 2), 1), (date(2026, 4, 3), 2)}
+
+
 @pytest.mark.parametrize("table_dir", ["sf01", "odd"])
 def test_upsert_current_drivers_equals_rebuild(spark, request, table_dir):
     folder = request.getfixturevalue(table_dir)

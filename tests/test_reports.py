@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rideflow.operators.rides import rider_first_ride_funnel
 from rideflow.plans import reports
+from rideflow.plans.layers import Layers
 from rideflow.sources.tables import read_table
 from tests import brute
 
@@ -363,3 +364,19 @@ def test_rider_first_ride_funnel(spark):
     paid = spark.createDataFrame([("a1", day + timedelta(hours=2)), ("b1", day + timedelta(hours=2))], "ride_id string, event_ts timestamp")
     found = sorted(map(tuple, rider_first_ride_funnel(riders, trips, paid).collect()), key=repr)
     assert found == [(None, 1, 0, 0, 0), (day.date(), 3, 2, 1, 1)]
+
+
+def test_kpi_settlement_equals_a_rebuild_per_load_day(spark, odd):
+    bronze = read_table(spark, odd, "events_valid")
+    got = {r[:4]: r.total_revenue for r in reports.kpi_settlement_by_load_day(spark, odd).collect()}
+    days = sorted({r[0] for r in bronze.select(F.to_date("ingested_at")).distinct().collect()})
+    # The first, the last and some days between.
+    tried = {*days[:: max(1, len(days) // 5)], days[-1]}
+    wanted = {}
+    for day in tried:
+        known = Layers(bronze.where(F.to_date("ingested_at") <= F.lit(day))).daily_ride_kpis
+        wanted |= {(day, r.business_date, r.total_rides_requested, r.total_rides_completed): r.total_revenue for r in known.collect()}
+    assert {k for k in got if k[0] in tried} == set(wanted)
+    assert {k[0] for k in got} <= set(days)
+    for key, revenue in wanted.items():
+        assert got[key] == pytest.approx(revenue, nan_ok=True)
