@@ -128,16 +128,13 @@ def _links(group: pd.DataFrame, max_bits: int) -> pd.DataFrame:
                 near = np.bitwise_count(prints[a][:, None] ^ prints[b][None, :]) <= max_bits
                 x, y = np.nonzero(near)
                 x, y = node[a[x]], node[b[y]]
-                x, y = x[x != y], y[x != y]
-                while len(x):
-                    low = np.minimum(root[x], root[y])
-                    if (root[x] == low).all() and (root[y] == low).all():
-                        break
-                    # Join the roots too, so that what hung on them moves along.
-                    for side in (root[x], root[y], x, y):
-                        np.minimum.at(root, side, low)
+                x, y = root[x], root[y]
+                while (x != y).any():
+                    # Only roots are pointed elsewhere, so that no tree loses a part.
+                    np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
                     while (root[root] != root).any():
                         root = root[root]
+                    x, y = root[x], root[y]
     linked = root != np.arange(len(ids))
     return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 

@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -121,8 +123,6 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, docs):
 
 @pytest.mark.parametrize("spare", [0, 3])
 def test_anchors_miss_no_near_pair(spare):
-    import numpy as np
-
     rng = np.random.default_rng(1)
     for _ in range(60):
         one = int(rng.integers(0, 2**63))
@@ -136,6 +136,35 @@ def test_anchors_miss_no_near_pair(spare):
         assert homes & reach
 
 
+def lowest_linked(links, ids):
+    root = {i: i for i in ids}
+    for a, b in links:
+        low, high = sorted((root[a], root[b]))
+        root = {i: low if r == high else r for i, r in root.items()}
+    return root
+
+
+def test_links_join_chains_over_several_anchors():
+    for seed in range(200):
+        rng = np.random.default_rng(seed)
+        prints = [int(p) for p in rng.integers(0, 2**63, 2)]
+        for _ in range(38):
+            prints.append(prints[-2] ^ sum(1 << int(bit) for bit in rng.choice(63, 4, replace=False)))
+        ids, around = rng.permutation(40).tolist(), [rng.choice(40, 20, replace=False).tolist() for _ in range(4)]
+        rows = [(ids[i], prints[i], anchor, True) for anchor, members in enumerate(around) for i in members]
+        near = [(ids[i], ids[j]) for members in around for i, j in combinations(members, 2) if (prints[i] ^ prints[j]).bit_count() <= 4]
+        found = simhash._links(pd.DataFrame(rows, columns=["id", "print", "anchor", "home"]), 4)
+        assert lowest_linked(zip(found["a"], found["b"], strict=True), ids) == lowest_linked(near, ids)
+
+
+def test_links_join_a_chain_over_several_blocks():
+    """The chain is 1, 3, 2, 0; its ends are compared with the middle only after 4096 others."""
+    others = [(i, int(p), 0, False) for i, p in enumerate(np.random.default_rng(1).integers(2**40, 2**63, 4094), 4)]
+    rows = [(3, 0xF, 0, True), (2, 0xFF, 0, True), *others, (1, 0, 0, False), (0, 0xFFF, 0, False)]
+    found = simhash._links(pd.DataFrame(rows, columns=["id", "print", "anchor", "home"]), 4)
+    assert dict(zip(found["a"], found["b"], strict=True)) == {1: 0, 2: 0, 3: 0}
+
+
 def test_empty_tables(spark, docs):
     nothing = docs.where("false")
     for found in (hosts.judge_by_host(nothing), licenses.scan_licenses(nothing), mixing.mixed_documents(nothing),
