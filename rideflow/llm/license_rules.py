@@ -94,7 +94,7 @@ class Rule(NamedTuple):
 
 def rules() -> list[Rule]:
     """All signatures in the order of their priority: phrases, grants, tags, then bare names and identifiers."""
-    found = [Rule(0, label, phrase.split()[-1], phrase, 1.0, True) for label, phrase in PHRASES.items()]
+    found = [Rule(0, label, phrase, phrase, 1.0, True) for label, phrase in PHRASES.items()]
     for line in LICENSES.strip().splitlines():
         label, keyword, tag, name = (cell.strip() for cell in line.split(" | "))
         known_by = re.match("[a-z0-9 ]+", tag)[0]

@@ -1,8 +1,7 @@
 """Licence scan: ordered signature rules over whole texts, with overlapping detections resolved.
 
-Everything runs as built-in column functions. A text is first asked for the
-few words without which no rule can match; only texts that hold one are broken
-into words, and there a rule's pattern runs only if its own keyword occurs.
+Everything runs as built-in column functions. Each text is broken into words
+once, and there a rule's pattern runs only if its own keyword occurs.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from rideflow.llm.license_rules import Rule, rules
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A word holds digits, ASCII letters and anything beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Every signature holds one of these, whatever stands between its words.
-GATE = ("licen", "reserved", "public", "creative", "under", "cc")
 FOUND = "array<struct<start: int, end: int, priority: int, label: string, confidence: double, base: boolean>>"
 
 
@@ -110,13 +107,11 @@ def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None) -> Data
     ready(docs.sparkSession)
     signatures = signatures or rules()
     text = F.coalesce("text", F.lit(""))
-    gate = F.regexp_like(text, F.lit(f"(?i){'|'.join(GATE)}"))
     words = F.concat_ws(" ", split_words(F.translate(text, UPPER, LOWER), BETWEEN_WORDS), F.lit(""))
-    nothing = F.array().cast(FOUND)
-    found = F.when(gate, let(words, lambda w: _detections(w, signatures))).otherwise(nothing)
+    found = let(words, lambda w: F.struct(_words_in(w).cast("long").alias("n_words"), _detections(w, signatures).alias("detections")))
     priorities = list(range(1 + max(rule.priority for rule in signatures)))
     return (
-        docs.select("doc_id", F.size(split_words(text, BETWEEN_WORDS)).cast("long").alias("n_words"), found.alias("detections"))
+        docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
         .select("*", _kept(F.col("detections"), priorities).alias("kept"))
         .select("doc_id", "n_words", "detections", "kept.labels", "kept.score")
     )

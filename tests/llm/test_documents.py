@@ -69,6 +69,12 @@ def test_license_positions_and_labels(docs):
     assert found[13].labels == ["apache-2", "cc-by-nc"] and found[15].labels == ["gpl-3"] and found[0].labels == []
 
 
+def test_bare_names_and_grants_are_found_without_other_words(spark):
+    texts = {"BSD 3-Clause": "bsd-3", "New BSD": "bsd-3", "FreeBSD": "bsd-2", "MIT No Attribution": "mit-0", "Covered by Apache-2.0": "apache-2"}
+    found = licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "text string, doc_id string")).collect()
+    assert [(r.doc_id, r.labels) for r in found] == [(label, [label]) for label in texts.values()]
+
+
 def test_every_signature_compiles_and_names_are_found():
     assert len(rules()) > 200
     for rule in rules():
