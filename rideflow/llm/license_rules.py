@@ -34,7 +34,7 @@ mpl-1.1 | mozilla | mpl 1 1 | mozilla public licen[sc]e (?:version |v)?1 1
 mpl-2 | mozilla | mpl 2 0 | mozilla public licen[sc]e (?:version |v)?2(?: 0)?
 epl-1 | eclipse | epl 1 0 | eclipse public licen[sc]e (?:version |v)?1(?: 0)?
 epl-2 | eclipse | epl 2 0 | eclipse public licen[sc]e (?:version |v)?2(?: 0)?
-cddl | cddl | cddl 1 [01] | common development and distribution licen[sc]e
+cddl | common development | cddl 1 [01] | common development and distribution licen[sc]e
 cpl | common | cpl 1 0 | common public licen[sc]e
 eupl | european | eupl 1 [12] | european union public licen[sc]e
 artistic | artistic | artistic [12] 0 | (?:perl )?artistic licen[sc]e(?: 2 0)?

@@ -1,5 +1,6 @@
 """Operators over documents, each against a plain computation over a few made-up rows."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -75,10 +76,28 @@ def test_bare_names_and_grants_are_found_without_other_words(spark):
     assert [(r.doc_id, r.labels) for r in found] == [(label, [label]) for label in texts.values()]
 
 
-def test_every_signature_compiles_and_names_are_found():
-    assert len(rules()) > 200
-    for rule in rules():
-        re.compile(rule.pattern)
+def example_of(pattern, rng):
+    """A text that the pattern of a signature matches, with its choices made at random."""
+    def pick(match):
+        return rng.choice([*(match[1].split("|") if "(" in match[0] else match[1]), *[""] * bool(match[2])])
+
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()]*)\)(\??)", pick, pattern)
+    return re.sub(r"(.)(\?)", pick, re.sub(r"\[(\w+)\](\??)", pick, pattern))
+
+
+def test_examples_of_every_signature_are_found(spark):
+    rng, signatures = random.Random(1), rules()
+    assert len(signatures) > 200
+    examples = [(i, example_of(rule.pattern, rng)) for i, rule in enumerate(signatures) for _ in range(8)]
+    assert all(re.fullmatch(signatures[i].pattern, text) for i, text in examples)
+    found = licenses.scan_licenses(spark.createDataFrame(examples, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found] == [i for i, _ in examples]
+    missed = [
+        text for r, (i, text) in zip(found, examples, strict=True)
+        if (0, r.n_words, signatures[i].priority, signatures[i].label) not in {(d.start, d.end, d.priority, d.label) for d in r.detections}
+    ]
+    assert missed == []
 
 
 def test_mix_meets_its_targets(spark):
