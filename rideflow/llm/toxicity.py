@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.llm import pu
-from rideflow.llm.common import ready
+from rideflow.llm.common import broadcast_if_small, ready
 from rideflow.llm.training import learning_rows
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
+COUNTED_AT_ONCE = 200_000
 
 
 def terms(text: str) -> set[str]:
@@ -46,25 +47,36 @@ class ToxicityModel:
         return pu.sigmoid(np.array(z, dtype=float))
 
 
-def telling_terms(rows: DataFrame, n_terms: int, min_docs: int, lift: float) -> list[str]:
-    """The terms that set known toxic documents apart from the pool, strongest first."""
+def telling_terms(
+    docs: DataFrame, labels: DataFrame, learn: Column, n_terms: int, min_docs: int, lift: float
+) -> list[str]:
+    """The terms that set known toxic documents apart from all documents, strongest first.
+
+    Every document whose ``doc_id`` meets ``learn`` is counted.
+    """
+    def counted(known: Counter, pool: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {"term": list(pool), "known": [known[t] for t in pool], "pool": list(pool.values())},
+            pa.schema([("term", pa.string()), ("known", pa.int64()), ("pool", pa.int64())]),
+        )
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, pool = Counter(), Counter()
         for batch in batches:
-            for text, is_known, in_pool in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for text, is_known in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 found = terms(text)
+                pool.update(found)
                 if is_known:
                     known.update(found)
-                if in_pool:
-                    pool.update(found)
-        names = sorted(known.keys() | pool.keys())
-        yield pa.RecordBatch.from_pydict(
-            {"term": names, "known": [known[t] for t in names], "pool": [pool[t] for t in names]},
-            pa.schema([("term", pa.string()), ("known", pa.int64()), ("pool", pa.int64())]),
-        )
-
-    sizes = rows.agg(F.sum(F.col("known").cast("long")), F.sum(F.col("pool").cast("long"))).first()
-    n_known, n_pool = sizes[0] or 0, sizes[1] or 0
+                if len(pool) >= COUNTED_AT_ONCE:
+                    yield counted(known, pool)
+                    known, pool = Counter(), Counter()
+        yield counted(known, pool)
+
+    toxic = labels.where((F.col("toxic") == 1) & learn).select("doc_id").distinct().withColumn("known", F.lit(True))
+    rows = docs.where(F.col("doc_id").isNotNull() & learn).select("doc_id", "text").join(broadcast_if_small(toxic), "doc_id", "left")
+    rows = rows.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("known", F.lit(False)).alias("known"))
+    n_known, n_pool = rows.agg(F.count_if("known"), F.count("*")).first()
     if not n_known or not n_pool:
         return []
     share, base = F.col("known") / n_known, (F.col("pool") + 1) / (n_pool + 1)
@@ -90,14 +102,15 @@ def train(
 ) -> ToxicityModel:
     """Fit the classifier on documents whose ``doc_id`` meets ``learn``.
 
-    ``max_rows`` bounds the judged and the unlabelled sample. A term counts
-    when at least ``min_docs`` toxic documents hold it, ``lift`` times as often
-    as unlabelled ones; the ``n_terms`` strongest are kept. ``prior`` is the
+    Terms are counted in all of them; ``max_rows`` bounds the judged and the
+    unlabelled sample for the fit alone. A term counts when at least
+    ``min_docs`` toxic documents hold it, ``lift`` times as often as documents
+    in general; the ``n_terms`` strongest are kept. ``prior`` is the
     share of toxic documents, estimated from the judged sample if not given.
     """
     ready(docs.sparkSession)
     rows, judgements = learning_rows(docs, labels, "toxic", learn, max_rows)
-    names = telling_terms(rows, n_terms, min_docs, lift)
+    names = telling_terms(docs, labels, learn, n_terms, min_docs, lift)
     columns = {term: i for i, term in enumerate(names)}
 
     def present(texts: pa.Array) -> pa.Array:

@@ -113,6 +113,14 @@ def test_classifiers_tell_made_up_texts_apart(spark):
     assert sum((rude[i] >= 0.7) == bool(rows[i][3]) for i in held_out) >= 0.98 * len(held_out)
 
 
+def test_toxic_terms_are_counted_in_all_documents(spark):
+    """Made-up words, each in few toxic documents, are found whatever the size of the sample for the fit."""
+    rows = [(i, f"quiet river {'grumble' + 'abcdefghij'[i // 5 % 10] if i % 5 == 0 else 'stone'}", int(i % 5 == 0)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs, F.col("doc_id") >= 0, max_rows=40)
+    assert {f"grumble{c}" for c in "abcdefghij"} <= model.columns.keys()
+
+
 def test_neighbours_reach_most_of_the_true_ones(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((1500, 32))
