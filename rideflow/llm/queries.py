@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rideflow.llm import credentials, hosts, licenses, mixing, neighbours, quality, simhash, tokens, toxicity
+from rideflow.llm import (
+    alignment, credentials, hosts, licenses, mixing, neighbours, packing, quality, resampling, simhash, tokens, toxicity,
+)
 from rideflow.llm.common import documents, fold, ready, table
+from rideflow.session import new_work_dir
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +95,31 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = docs.select("doc_id", "text", tokens.piece_ids(F.col("text"), model).alias("ids"))
     return found.select("doc_id", "ids", F.size("ids").alias("n_ids"), (tokens.piece_text(F.col("ids"), model) == F.col("text")).alias("restored"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in each document, and how usual these meetings are in all of them."""
+    pair = alignment.default_pair()
+    found = alignment.align_documents(documents(spark, folder), pair)
+
+    def size(name: str):
+        return F.size(F.col("groups")[name]).cast("long")
+
+    work = new_work_dir(spark, "alignment")
+    found.select(
+        "doc_id", size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), size("a_sizes").alias("n_groups"),
+        alignment.group_digest(F.col("groups")).alias("groups_sha256"), alignment.links(F.col("groups"), pair).alias("links"),
+    ).write.parquet(work)
+    counted = alignment.with_link_counts(spark.read.parquet(work), pair)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences, with a checksum of every piece."""
+    pieces = packing.pack_documents(documents(spark, folder), packing.default_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn to resemble the benchmark texts."""
+    return resampling.resample(documents(spark, folder), table(spark, folder, "benchmark"))
