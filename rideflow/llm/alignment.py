@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.llm.common import ready
-from rideflow.llm.pieces import Memory, tokenizer, vocabulary_file
+from rideflow.llm.pieces import Memory, byte_letters, tokenizer, vocabulary_file
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 ID_LIMIT = 1 << 24
@@ -39,13 +39,6 @@ GROUPS = "a_ids:array<int>,b_ids:array<int>,a_sizes:array<int>,b_sizes:array<int
 _RESIDENT: dict[tuple[str, str], Pair] = {}
 
 
-def byte_letters() -> dict[str, int]:
-    """The printable letter by which byte-level vocabularies write each byte: itself, or the next free one from U+0100."""
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
-    others = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
-
-
 def cut(text: str) -> list[str]:
     """The words that, with a space between each two, form the text; a space beside other white space cuts nothing."""
     words = text.split(" ")
@@ -140,9 +133,9 @@ class Pair:
             return found
 
         a, b = by_bytes(self.a_bytes), by_bytes(self.b_bytes)
-        pairs = {(x, y) for word, xs in a.items() for i in range(len(word)) for y in b.get(word[i:], ()) for x in xs}
-        pairs |= {(x, y) for word, ys in b.items() for i in range(len(word)) for x in a.get(word[i:], ()) for y in ys}
-        return np.sort(np.array([code(x, y) for x, y in pairs], dtype=np.int64))
+        longer_a = (code(x, y) for word, xs in a.items() for i in range(len(word)) for y in b.get(word[i:], ()) for x in xs)
+        longer_b = (code(x, y) for word, ys in b.items() for i in range(len(word)) for x in a.get(word[i:], ()) for y in ys)
+        return np.unique(np.fromiter(chain(longer_a, longer_b), dtype=np.int64))
 
     @cached_property
     def memory(self) -> Memory:
@@ -152,7 +145,7 @@ class Pair:
         """Ids of both sides for words that each follow a space; ``broken`` notes those that don't decode to themselves."""
         whole = [(" " + w).encode() for w in words]
         ends = np.cumsum(list(map(len, whole)), dtype=np.int64)
-        a_ids = np.array(self.a.encode("".join(" " + w for w in words), add_special_tokens=False).ids, dtype=np.int32)
+        a_ids = np.array(self.a.encode_batch_fast(["".join(" " + w for w in words)], add_special_tokens=False)[0].ids, dtype=np.int32)
         a_ends = np.searchsorted(np.cumsum(self.lengths[0][a_ids]), ends, side="right")
         b_lists = self.b.encode(words, num_threads=1)
         b_ids = np.fromiter(chain.from_iterable(b_lists), dtype=np.int32)

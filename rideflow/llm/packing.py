@@ -9,8 +9,11 @@ last sequence needs padding.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rideflow.llm.common import ready
 from rideflow.llm.order import running_sum
-from rideflow.llm.pieces import Memory, tokenizer, vocabulary_file
+from rideflow.llm.pieces import REMEMBERED, Memory, byte_letters, tokenizer, vocabulary_file
 from rideflow.session import new_work_dir
 
 WORD_FILE = "word_bpe_49k.json"
@@ -27,7 +30,9 @@ END_OF_DOCUMENT = 1
 HASHED = 4096
 DIMENSIONS, BITS = 4, 12
 SEED = 11
-ID_BYTES = 4
+CLOSING_SIGNS = ".,;:!?"
+LATIN_WORD = re.compile("[a-zß-öø-ɏ]+")
+LETTER_OF_BYTE = {byte: letter for letter, byte in byte_letters().items()}
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _RESIDENT: dict[str, Memory] = {}
 
@@ -79,17 +84,35 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def word_memory(path: str) -> Memory:
-    """Ids of words by the tokenizer at ``path``, which drops white space and lower-cases."""
+    """Ids of words by the tokenizer at ``path``, which drops white space and lower-cases.
+
+    A word of Latin letters needs no normalising or splitting. It is encoded once
+    for all of its spellings and for whatever signs follow it.
+    """
     model = tokenizer(path)
+    merges = model.model
 
-    def encode(words: list[str]) -> list[bytes]:
+    def encode_letters(words: list[str]) -> list[bytes]:
+        written = [w if w.isascii() else w.encode().decode("latin-1").translate(LETTER_OF_BYTE) for w in words]
+        return [array("i", [token.id for token in merges.tokenize(w)]).tobytes() for w in written]
+
+    def encode_others(words: list[str]) -> list[bytes]:
         found = model.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, dtype=np.int32).tobytes()
         ends = np.cumsum([len(w) + 1 for w in words])
-        stops = [0, *(ID_BYTES * np.searchsorted([start for start, _ in found.offsets], ends)).tolist()]
-        return [ids[i:j] for i, j in zip(stops, stops[1:], strict=False)]
+        stops, ids = [0, *np.searchsorted([start for start, _ in found.offsets], ends).tolist()], found.ids
+        return [array("i", ids[i:j]).tobytes() for i, j in pairwise(stops)]
+
+    letters, others = Memory(encode_letters), Memory(encode_others)
 
-    return Memory(encode)
+    def encode(words: list[str]) -> list[bytes]:
+        stems = [w.rstrip(CLOSING_SIGNS) for w in words]
+        plain = [s if LATIN_WORD.fullmatch(s) else "" for s in map(str.lower, stems)]
+        rest = [w[len(s):] if p else w for w, s, p in zip(words, stems, plain, strict=True)]
+        letters.learn([list(filter(None, plain))])
+        others.learn([rest])
+        return [(letters[p] if p else b"") + others[r] for p, r in zip(plain, rest, strict=True)]
+
+    return Memory(encode, 2 * REMEMBERED)
 
 
 def document_ids(texts: list[str | None], path: str) -> list[np.ndarray]:

@@ -16,24 +16,29 @@ REMEMBERED = 300_000
 
 
 class Memory(dict):
-    """What ``encode`` makes of each word; the oldest half is forgotten when ``REMEMBERED`` words are known."""
+    """What ``encode`` makes of each word; the oldest half is forgotten when more than ``limit`` words are known."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]):
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = REMEMBERED):
         super().__init__()
-        self.encode = encode
+        self.encode, self.limit = encode, limit
 
     def learn(self, texts: list[list[str]]) -> None:
         """Make sure that all words of these texts are known."""
-        if len(self) > REMEMBERED:
+        if len(self) > self.limit:
             for word in list(islice(self, len(self) // 2)):
                 del self[word]
-        words = set(chain.from_iterable(texts))
-        # In a fixed order, so that a task repeated elsewhere does the same.
-        new = sorted(words.difference(self))
+        new = list(set(chain.from_iterable(texts)).difference(self))
         if new:
             self.update(zip(new, self.encode(new), strict=True))
 
 
+def byte_letters() -> dict[str, int]:
+    """The printable letter by which byte-level vocabularies write each byte: itself, or the next free one from U+0100."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
+    others = [b for b in range(256) if b not in set(plain)]
+    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
 def tokenizer(path: str):
     """A tokenizer of the ``tokenizers`` library that runs on the task's own core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -17,12 +17,13 @@ from tokenizers import Tokenizer
 
 from rideflow.llm import alignment, packing, resampling
 from rideflow.llm.order import running_sum
+from rideflow.llm.pieces import byte_letters
 
 # Made-up texts with everything that tokenizers treat apart.
 TEXTS = [
     None, "", " ", "  ", "word", "two words", " leads", "trails ", "a  b", "line\nnext", "line \n next", "tab\t x", "\n", "a\x1c b", "x  y",
     "It's we'll 'tis", "<|endoftext|> and <s> stay", "one▁mark", "null\x00byte", "émigré naïve Ünï", "東京 は 大きい", "👩‍👩‍👧 family", "é combined",
-    "ΟΔΟΣ ΣΑΣ", "1234 56,7.8", "unbelievable, really... (yes)", "unbelievable, really... (yes)", "the cat sat on the mat " * 400, "x" * 3000,
+    "ΟΔΟΣ ΣΑΣ", "İstanbul, ƀɏ! ŉ Straße, ÀÉ; ǅ K", "1234 56,7.8", "unbelievable, really... (yes)", "unbelievable, really... (yes)", "the cat sat on the mat " * 400, "x" * 3000,
 ]
 
 
@@ -34,7 +35,7 @@ def docs(spark):
 
 def test_alignment_equals_comparing_all_ends(docs):
     pair = alignment.default_pair()
-    a, b, letters = pair.a, pair.b, alignment.byte_letters()
+    a, b, letters = pair.a, pair.b, byte_letters()
     found = alignment.align_documents(docs, pair).select("*", alignment.group_digest(F.col("groups")).alias("digest"))
     rows = {r.doc_id: r for r in found.collect()}
     assert found.count() == len(TEXTS) + 2
