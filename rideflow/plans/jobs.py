@@ -19,8 +19,10 @@ from rideflow import session
 from rideflow.operators import bronze as bronze_ops
 from rideflow.operators import entities, gold, silver
 from rideflow.operators import files as file_ops
+from rideflow.plans import upkeep
 from rideflow.plans.layers import GOLD_TABLES, SILVER_TABLES, Layers
 from rideflow.sources import loads, sinks
+from rideflow.sources.loads import bronze_frame
 from rideflow.sources.sinks import Warehouse
 from rideflow.sources.tables import BRONZE_SCHEMA, LEDGER_SCHEMA, flat_schema
 
@@ -46,20 +48,6 @@ PAYMENTS_SCHEMA = flat_schema(
 
 # Bronze ---------------------------------------------------------------------
 
-def bronze_frame(spark: SparkSession, warehouse: Warehouse, existing: DataFrame | None = None) -> DataFrame | None:
-    """All of Bronze: the warehouse table plus rows stored elsewhere before it (``existing``).
-
-    Rows of loads that were broken off, and withdrawn rows, don't count.
-    """
-    path = warehouse.table("bronze", "events_valid")
-    columns = BRONZE_SCHEMA.fieldNames()
-    rows = None if existing is None else existing.select(*columns)
-    if sinks.table_exists(spark, path):
-        stored = loads.whole_loads(spark, spark.read.schema(BRONZE_SCHEMA).parquet(path), warehouse).select(*columns)
-        rows = stored if rows is None else rows.unionByName(stored)
-    return None if rows is None else loads.standing_rows(spark, rows, warehouse)
-
-
 def load_bronze(spark: SparkSession, landed: DataFrame, warehouse: Warehouse, run_id: str,
                 existing: DataFrame | None = None, skip_loaded: bool = True) -> DataFrame:
     """Load landed rows into Bronze and return the rows this load appended.
@@ -71,7 +59,8 @@ def load_bronze(spark: SparkSession, landed: DataFrame, warehouse: Warehouse, ru
     leaves nothing that counts, so it can simply be tried again.
     """
     session.prepare(spark)
-    todo = bronze_ops.unloaded_rows(landed, bronze_frame(spark, warehouse, existing)) if skip_loaded else landed
+    loaded = loads.loaded_files(spark, warehouse, existing)
+    todo = bronze_ops.unloaded_rows(landed, loaded) if skip_loaded else landed
     started_at = loads.start_time()
     judged = bronze_ops.judged_batch(todo, run_id, started_at).persist(StorageLevel.MEMORY_AND_DISK)
     path = warehouse.table("bronze", "events_valid")
@@ -79,6 +68,7 @@ def load_bronze(spark: SparkSession, landed: DataFrame, warehouse: Warehouse, ru
         sinks.write_schema_errors(bronze_ops.schema_error_rows(judged), warehouse.schema_errors)
         loads.note_load(spark, warehouse, run_id, started_at, finished=False)
         sinks.append_table(bronze_ops.bronze_rows(judged), path, ["event_date"])
+        loads.note_files(judged.where("is_valid"), warehouse)
         loads.note_load(spark, warehouse, run_id, started_at, finished=True)
     finally:
         judged.unpersist()
@@ -208,9 +198,12 @@ def refresh_layers(spark: SparkSession, warehouse: Warehouse, existing_bronze: D
 
 
 def medallion_run(spark: SparkSession, landed: DataFrame, warehouse: Warehouse, run_id: str | None = None,
-                  existing_bronze: DataFrame | None = None) -> DataFrame:
+                  existing_bronze: DataFrame | None = None, keep_up: bool = False) -> DataFrame:
     """One scheduled run over the given landed files: Bronze, Silver, Gold, under one run id.
 
+    Silver and Gold are rebuilt, or with ``keep_up`` only changed where the new
+    rows change them (see ``upkeep``, which then also reads them).
+
     The ledger gets pending and processing marks first and the processed mark
     only after all layers succeed. A file that can't be loaded is marked failed
     without blocking the rest. Returns the daily ride KPIs the run wrote.
@@ -222,17 +215,22 @@ def medallion_run(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
         record_states(spark, warehouse, files, "pending", None)
         record_states(spark, warehouse, files, "processing", run_id)
         failed = load_apart(lambda rows: load_bronze(spark, rows, warehouse, run_id, existing_bronze), landed, files)
-        _finish(spark, warehouse, files, failed, run_id, existing_bronze)
+        _finish(spark, warehouse, files, failed, run_id, existing_bronze, keep_up)
     finally:
         files.unpersist()
+    if keep_up:
+        return upkeep.read(spark, warehouse, "daily_ride_kpis")
     return read_layer(spark, warehouse, "gold", "daily_ride_kpis", KPI_SCHEMA)
 
 
 def _finish(spark: SparkSession, warehouse: Warehouse, files: DataFrame, failed: Column, run_id: str,
-            existing_bronze: DataFrame | None) -> None:
-    """Rebuild the layers above Bronze and note how each file ended."""
+            existing_bronze: DataFrame | None, keep_up: bool = False) -> None:
+    """Bring the layers above Bronze up to date and note how each file ended."""
     try:
-        refresh_layers(spark, warehouse, existing_bronze)
+        if keep_up:
+            upkeep.refresh(spark, warehouse, existing_bronze)
+        else:
+            refresh_layers(spark, warehouse, existing_bronze)
     except Exception:
         record_states(spark, warehouse, files, "failed", run_id)
         raise
@@ -334,76 +332,6 @@ def _event_ids(rows: DataFrame) -> DataFrame:
     return silver.envelope(rows).select("event_id").where(F.col("event_id").isNotNull()).distinct()
 
 
-def merge_rides(ride_events: DataFrame, rides: DataFrame, all_bronze: DataFrame, new_rows: DataFrame,
-                updated_at: Column | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Recompute only the rides that new Bronze rows touch.
-
-    Returns the merged rides, the merged ride events and the touched ``ride_id``s. A ride is touched when
-    a new row is, or replaces, one of its events (an event moved to another
-    ride touches both). Rides no new row touches keep their stored row.
-    """
-    changed = _event_ids(new_rows)
-    # The latest version of every changed event id, over all of Bronze.
-    changed_bronze = silver.envelope(all_bronze).join(changed, "event_id", "left_semi")
-    fresh_events = silver.silver_ride_events(silver.extract_payload(silver.dedup_latest_event(changed_bronze)), updated_at)
-    kept_events = ride_events.join(changed, "event_id", "left_anti")
-    touched = (
-        ride_events.join(changed, "event_id", "left_semi").select("ride_id")
-        .unionByName(fresh_events.select("ride_id"))
-        .distinct()
-    )
-    merged_events = kept_events.unionByName(fresh_events)
-    # Null-safe: a NULL ride_id is a ride group of its own.
-    recomputed = silver.silver_rides(
-        merged_events.join(touched, merged_events["ride_id"].eqNullSafe(touched["ride_id"]), "left_semi"),
-        updated_at,
-    )
-    kept_rides = rides.join(touched, rides["ride_id"].eqNullSafe(touched["ride_id"]), "left_anti")
-    return kept_rides.unionByName(recomputed.select(*rides.columns)), merged_events, touched
-
-
-def merge_payments(payments: DataFrame, all_bronze: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Payments with the newest versions of the events in ``new_rows``, and the ``event_id``s these have."""
-    changed = _event_ids(new_rows)
-    versions = silver.envelope(all_bronze).join(changed, "event_id", "left_semi")
-    fresh = silver.silver_payments(silver.extract_payload(silver.dedup_latest_event(versions)))
-    return payments.join(changed, "event_id", "left_anti").unionByName(fresh.select(*payments.columns)), changed
-
-
-def refresh_mart_days(warehouse: Warehouse, name: str, mart: Callable[[DataFrame], DataFrame], day: Column,
-                      before: DataFrame, after: DataFrame, touched: DataFrame) -> None:
-    """Rewrite the days of a stored Gold mart that changed rows belong or belonged to, and no others.
-
-    ``day`` is the mart's date of a row; ``touched`` holds the keys of the rows
-    that may differ between ``before`` and ``after``.
-    """
-    key, = touched.columns
-    dated = before.select(key, day.alias("_day")).unionByName(after.select(key, day.alias("_day")))
-    keys = touched.withColumnRenamed(key, "_key")
-    days = dated.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi").select("_day").distinct().checkpoint()
-    rows = mart(after.join(days, day.eqNullSafe(F.col("_day")), "left_semi")).checkpoint()
-    path = warehouse.table("gold", name)
-    sinks.replace_partitions(rows, path, ["business_date"])
-    emptied = days.join(rows, F.col("_day").eqNullSafe(F.col("business_date")), "left_anti")
-    # At most one row per calendar day.
-    for row in emptied.collect():
-        sinks.empty_partition(rows, path, "business_date", row["_day"])
-
-
-def refresh_gold_days(warehouse: Warehouse, rides: tuple[DataFrame, DataFrame, DataFrame],
-                      payments: tuple[DataFrame, DataFrame, DataFrame]) -> None:
-    """Bring the four stored marts up to date; each argument holds rows before, rows after and touched keys."""
-    before = rides[0]
-    completed = F.to_date("completed_at")
-    for name, mart, day in (("daily_ride_kpis", gold.daily_ride_kpis, gold.business_date(before)),
-                            ("driver_performance_daily", gold.driver_performance_daily, completed),
-                            ("service_revenue_daily", gold.service_revenue_daily, completed)):
-        # Rides without a completion are in no mart of completions.
-        counted = rides[:2] if day is not completed else [r.where("completed_at is not null") for r in rides[:2]]
-        refresh_mart_days(warehouse, name, mart, day, *counted, rides[2])
-    refresh_mart_days(warehouse, "payment_method_daily", gold.payment_method_daily, F.to_date("event_ts"), *payments)
-
-
 def upsert_drivers(current: DataFrame, drivers: DataFrame, vehicles: DataFrame, all_bronze: DataFrame,
                    new_rows: DataFrame) -> DataFrame:
     """Upsert current driver profiles from new Bronze rows.

@@ -18,7 +18,8 @@ from rideflow import session
 from rideflow.operators import bronze as bronze_ops
 from rideflow.operators import messages as message_ops
 from rideflow.operators import entities, gold, silver
-from rideflow.plans import jobs
+from rideflow.operators.order import running_sum
+from rideflow.plans import jobs, upkeep
 from rideflow.plans.layers import Layers
 from rideflow.sources import sinks
 from rideflow.sources.sinks import Warehouse
@@ -217,24 +218,19 @@ RIDE_MERGE_COLUMNS = ("ride_id", "rider_id", "driver_id", "service_id", "request
                       "completed_at", "distance_km", "fare", "ride_status")
 
 
-def incremental_rides_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Build rides from the stored Bronze, load the landed files, merge only the touched rides."""
+def _kept_up(spark: SparkSession, folder: str) -> Warehouse:
+    """A fresh warehouse with Silver and Gold built from the stored Bronze, then kept up through a load of all landed files."""
     warehouse = Warehouse.fresh(spark)
-    stored = read_table(spark, folder, "events_valid").select(*BRONZE_SCHEMA.fieldNames())
-    jobs.refresh_silver(spark, stored, warehouse)
-    new_rows = jobs.load_bronze(spark, read_table(spark, folder, "landed_events"), warehouse,
-                                session.new_run_id(), existing=stored)
-    rides_path = warehouse.table("silver", "rides")
-    events_path = warehouse.table("silver", "ride_events")
-    rides = spark.read.parquet(rides_path)
-    ride_events = spark.read.parquet(events_path).select(*silver.silver_ride_events(Layers(stored).events).columns)
-    merged_rides, merged_events, _ = jobs.merge_rides(ride_events, rides, stored.unionByName(new_rows), new_rows)
-    # The merge reads the tables it replaces: cut the lineage in the shared folder first.
-    merged_rides = merged_rides.checkpoint(eager=True)
-    merged_events = merged_events.checkpoint(eager=True)
-    sinks.replace_table(merged_rides, rides_path)
-    sinks.replace_table(merged_events, events_path, ["event_date"])
-    return spark.read.parquet(rides_path).select(*RIDE_MERGE_COLUMNS)
+    stored = read_table(spark, folder, "events_valid")
+    upkeep.refresh(spark, warehouse, stored)
+    jobs.load_bronze(spark, read_table(spark, folder, "landed_events"), warehouse, session.new_run_id(), existing=stored)
+    upkeep.refresh(spark, warehouse)
+    return warehouse
+
+
+def incremental_rides_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Build rides from the stored Bronze, load the landed files, put together only the rides these touch."""
+    return upkeep.read(spark, _kept_up(spark, folder), "rides").select(*RIDE_MERGE_COLUMNS)
 
 
 MART_TOTALS = {
@@ -254,23 +250,32 @@ def mart_totals(name: str, mart: DataFrame) -> DataFrame:
 
 def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build the marts from the stored Bronze, load the landed files, rewrite only the days these touch."""
-    warehouse = Warehouse.fresh(spark)
-    stored = read_table(spark, folder, "events_valid").select(*BRONZE_SCHEMA.fieldNames())
-    jobs.refresh_silver(spark, stored, warehouse)
-    jobs.refresh_gold(spark, warehouse)
-    new_rows = jobs.load_bronze(spark, read_table(spark, folder, "landed_events"), warehouse,
-                                session.new_run_id(), existing=stored)
-    layers, everything = Layers(stored), stored.unionByName(new_rows)
-    rides, ride_events, payments = (jobs.read_layer(spark, warehouse, "silver", name, getattr(layers, name).schema)
-                                    for name in ("rides", "ride_events", "payments"))
-    merged_rides, _, touched = jobs.merge_rides(ride_events, rides, everything, new_rows)
-    merged_payments, changed = jobs.merge_payments(payments, everything, new_rows)
-    # Each mart reads them again.
-    jobs.refresh_gold_days(warehouse, (rides, merged_rides.checkpoint(), touched.checkpoint()),
-                           (payments, merged_payments, changed))
-    marts = [mart_totals(name, jobs.read_layer(spark, warehouse, "gold", name, getattr(layers, name).schema))
-             for name in MART_TOTALS]
-    return reduce(DataFrame.unionByName, marts)
+    warehouse = _kept_up(spark, folder)
+    return reduce(DataFrame.unionByName, (mart_totals(name, upkeep.read(spark, warehouse, name)) for name in MART_TOTALS))
+
+
+def incremental_load_sequence(spark: SparkSession, folder: str, loads: int = 3) -> DataFrame:
+    """Load the landed files in several runs on one warehouse; daily rides and payments after each.
+
+    Files take turns in the order of their names. Each load starts from the
+    tables that the one before it stored.
+    """
+    warehouse, stored = Warehouse.fresh(spark), read_table(spark, folder, "events_valid")
+    landed = read_table(spark, folder, "landed_events")
+    names = running_sum(landed.select("source_file").distinct(), [F.col("source_file")], F.lit(1), "earlier")
+    turns = names.select("source_file", (F.col("earlier") % loads).alias("turn")).checkpoint()
+    upkeep.refresh(spark, warehouse, stored)
+    states = []
+    for turn in range(loads):
+        files = landed.join(turns.where(F.col("turn") == turn).drop("turn"), "source_file", "left_semi")
+        jobs.load_bronze(spark, files, warehouse, session.new_run_id(), existing=stored)
+        upkeep.refresh(spark, warehouse)
+        rides = upkeep.read(spark, warehouse, "daily_ride_kpis").select(
+            F.struct("business_date").alias("day"), "total_rides_requested", "total_rides_completed", "total_revenue")
+        paid = upkeep.read(spark, warehouse, "payment_method_daily").groupBy(F.struct("business_date").alias("day")).agg(
+            F.sum("payment_count").alias("payment_count"), F.sum("payment_amount").alias("payment_amount"))
+        states.append(rides.join(paid, "day", "full").select(F.lit(turn + 1).alias("load_number"), "day.business_date", *rides.columns[1:], *paid.columns[1:]))
+    return reduce(DataFrame.unionByName, states)
 
 
 DRIVER_COLUMNS = ("driver_id", "name", "license_number", "rating", "vehicle_id", "effective_at", "versions",

@@ -7,7 +7,7 @@ Hadoop file system; ``publish`` exposes the paths under ``layer.table`` names.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,10 @@ class Warehouse:
     def loads(self) -> str:
         return f"{self.root}/ledger/bronze_loads"
 
+    @property
+    def loaded_files(self) -> str:
+        return f"{self.root}/ledger/bronze_files"
+
     @property
     def withdrawn(self) -> str:
         return f"{self.root}/ledger/bronze_withdrawn"
@@ -61,7 +65,7 @@ class Warehouse:
         return cls(session.new_work_dir(spark, purpose))
 
 
-def _grouped_for(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+def grouped_for(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     """Bring rows of the same partition value together before a partitioned write.
 
     The rebalance hint lets AQE size the write tasks: a busy date is split over
@@ -74,7 +78,7 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     """Append rows to the table at ``path``, creating it on first write; skip empty input."""
     if df.isEmpty():
         return False
-    writer = _grouped_for(df, partition_by).write.mode("append")
+    writer = grouped_for(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -90,7 +94,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """
     if keep_when_empty and df.isEmpty():
         return False
-    writer = _grouped_for(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = grouped_for(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -99,7 +103,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df`` (a retried batch replaces its own output)."""
-    writer = _grouped_for(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = grouped_for(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
 
 
@@ -120,7 +124,7 @@ def write_schema_errors(dead: DataFrame, path: str) -> bool:
     if dead.isEmpty():
         return False
     keyed = dead.withColumn("file_key", F.col("source_file"))
-    writer = _grouped_for(keyed, ["file_key"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = grouped_for(keyed, ["file_key"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("file_key").json(path)
     return True
 
@@ -134,14 +138,15 @@ def batch_time(spark: SparkSession, path: str, batch_key: str) -> datetime:
 
 
 def write_invalid_json(dead: DataFrame, path: str, batch_key: str, failed_at: datetime) -> bool:
-    """Write rejected messages as JSON records under the ``YYYY/MM/DD`` of their batch's failure time.
+    """Write rejected messages as JSON records under the ``YYYY/MM/DD`` of their batch's failure time in UTC.
 
     Each batch writes its own folder inside the day, so earlier days and
     batches are never overwritten and a replayed batch replaces its own output.
     """
     if dead.isEmpty():
         return False
-    dead.withColumn("failed_at", F.lit(failed_at)).write.mode("overwrite").json(f"{path}/{failed_at:%Y/%m/%d}/{batch_key}")
+    day = failed_at.astimezone(UTC)
+    dead.withColumn("failed_at", F.lit(failed_at)).write.mode("overwrite").json(f"{path}/{day:%Y/%m/%d}/{batch_key}")
     return True
 
 
@@ -153,6 +158,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the partition folders in the folder at ``path``."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+
 def publish(spark: SparkSession, layer: str, name: str, path: str, partition_by: str | None = None,
             schema: T.StructType | None = None) -> str:
     """Expose the table stored at ``path`` as ``layer.name``; safe to repeat.

@@ -9,6 +9,7 @@ from rideflow.contract import RIDE_EVENT_TYPES
 from rideflow.functions import field, field_text, iso_instant, object_or_null
 from rideflow.operators import messages as message_ops
 from rideflow.operators.validation import with_verdict
+from rideflow.sources import sinks
 from rideflow.sources.sinks import Warehouse
 from rideflow.streaming import changelog
 from rideflow.streaming.sources import message_stream
@@ -89,6 +90,8 @@ def run_event_type_windows(stream: DataFrame, warehouse: Warehouse, available_no
 
 def event_type_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The stored counts of closed windows and, from the stream's state, those of windows still open."""
+    if not sinks.table_exists(spark, f"{warehouse.checkpoints}/event_type_windows/commits/0"):
+        return spark.createDataFrame([], WINDOW_SCHEMA)  # no message arrived yet
     state = spark.read.format("statestore").load(f"{warehouse.checkpoints}/event_type_windows")
     window, count = state.schema["key"].dataType.names[0], state.schema["value"].dataType.names[0]
     still_open = state.select(F.col("key")[window]["start"].alias("window_start"), F.col("key.event_type"),

@@ -40,16 +40,6 @@ def number(value):
     return float(spelled) if isinstance(spelled, str) and NUM.match(spelled) else None
 
 
-def place(value):
-    """A location given as an object or as the text of one, if its coordinates lie on the globe."""
-    found = obj(value) if isinstance(value, str) else value
-    if not isinstance(found, dict):
-        return None
-    position = [number(found.get(axis)) for axis in ("latitude", "longitude")]
-    on_globe = all(p is not None and abs(p) <= most for p, most in zip(position, (90, 180), strict=True))
-    return found if on_globe else None
-
-
 def same_number(a, b):
     if a is None or b is None:
         return a is b

@@ -139,22 +139,6 @@ def test_marts_refreshed_by_day_equal_a_rebuild(spark, request, table_dir):
     assert len(refreshed) == len(rebuilt) and totals(refreshed) == {r[:4]: r.amount for r in rebuilt}
 
 
-def test_a_day_whose_last_ride_moves_away_disappears(spark):
-    wh = _fresh(spark)
-    schema = "ride_id string, requested_at timestamp, started_at timestamp, completed_at timestamp, fare double, distance_km double"
-    before = spark.createDataFrame([("a", datetime(2026, 4, 1), None, None, None, None), ("b", datetime(2026, 4, 2), None, None, None, None),
-                                    ("c", None, None, None, None, None)], schema)
-    after = before.where("ride_id = 'b'").unionByName(
-        spark.createDataFrame([(ride, datetime(2026, 4, 3), None, None, 5.0, None) for ride in "ac"], schema))
-    path = wh.table("gold", "daily_ride_kpis")
-    sinks.replace_table(gold.daily_ride_kpis(before), path, ["business_date"])
-    touched = spark.createDataFrame([("a",), ("c",)], "ride_id string")
-    for _ in range(2):
-        jobs.refresh_mart_days(wh, "daily_ride_kpis", gold.daily_ride_kpis, gold.business_date(before), before, after, touched)
-        rows = jobs.read_layer(spark, wh, "gold", "daily_ride_kpis", jobs.KPI_SCHEMA).collect()
-        assert {(r.business_date, r.total_rides_requested) for r in rows} == {(date(2026, 4, 2), 1), (date(2026, 4, 3), 2)}
-
-
 @pytest.mark.parametrize("table_dir", ["sf01", "odd"])
 def test_upsert_current_drivers_equals_rebuild(spark, request, table_dir):
     folder = request.getfixturevalue(table_dir)
@@ -181,6 +165,17 @@ def test_late_restatement_lists_exactly_the_changed_days(spark, sf01):
     assert {r.business_date for r in changed} == {d for d in before | after if before.get(d) != after.get(d)}
 
 
+def test_fares_beyond_any_real_one_restate_their_day(spark):
+    def kpis(*fares):
+        rows = [(str(n), datetime(2026, 4, 20), None, None, None, fare) for n, fare in enumerate(fares)]
+        return gold.comparable_kpis(spark.createDataFrame(rows, "ride_id string, requested_at timestamp, started_at timestamp, "
+                                                                "completed_at timestamp, distance_km double, fare double"))
+
+    huge = 9e28
+    assert jobs.restated_days(kpis(huge, huge, 1e300, 0.1, 0.2), kpis(0.2, 0.1, 1e300, huge, huge)).isEmpty()
+    assert jobs.restated_days(kpis(huge, huge), kpis(huge, 1e300)).count() == 1
+
+
 def test_a_position_off_the_globe_has_no_pickup_cell(spark):
     at = datetime(2026, 4, 20, 10)
     rows = [("near", at, 1.005, 2.0, None, 3.0), ("far", at, 1e9, 2.0, None, 3.0)]

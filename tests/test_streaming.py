@@ -2,11 +2,13 @@
 
 import json
 import tempfile
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from rideflow.operators import messages
+from rideflow.sources import sinks
 from rideflow.sources.sinks import Warehouse
 from rideflow.sources.tables import read_table
 from rideflow.streaming import ingest, monitors
@@ -159,3 +161,26 @@ def test_messages_flow_from_ingest_into_bronze(spark, sf01):
                                         sort_keys=True)) for r in rows)
 
     assert without_time(bronze.select("event_id", "raw_payload").collect()) == without_time(valid.collect())
+
+
+JOBS = (ingest.ingest_message_stream, monitors.stream_minute_message_counts, monitors.stream_event_type_windows, monitors.stream_ride_status_upsert)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_every_stored_form_of_a_table_is_streamed(spark, data_root, job):
+    folder = f"{data_root}/sf0.001"
+    stored = read_table(spark, folder, "messages")
+    split, empty = (tempfile.mkdtemp(prefix="rideflow-test-") for _ in range(2))
+    stored.repartition(3).write.parquet(f"{split}/messages.parquet")
+    stored.where("false").write.parquet(f"{empty}/messages.parquet")
+    expected = sorted(map(tuple, job(spark, folder).collect()), key=repr)
+    assert expected and sorted(map(tuple, job(spark, split).collect()), key=repr) == expected
+    assert job(spark, empty).collect() == []
+
+
+def test_dead_letters_lie_under_the_utc_day(spark):
+    root = tempfile.mkdtemp(prefix="rideflow-test-")
+    dead = spark.createDataFrame([(1, "{")], "msg_offset bigint, raw_message string")
+    failed_at = datetime(2026, 4, 21, 11, 30, tzinfo=timezone(timedelta(hours=12)))
+    sinks.write_invalid_json(dead, root, "batch-1", failed_at)
+    assert spark.read.json(f"{root}/2026/04/20/batch-1").count() == 1
