@@ -9,6 +9,7 @@ from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -90,6 +91,15 @@ def test_packed_pieces_hold_every_token_once(docs):
         assert {p.doc_tokens for p in own} == {len(expected)}
 
 
+def test_token_ids_equal_the_library(data_root):
+    stored = pq.read_table(os.path.join(data_root, "sf0.01", "documents.parquet"), columns=["text"]).column(0).to_pylist()
+    signs = ["".join(map(chr, range(start, start + 40))) for start in range(0, 0x260, 7)]
+    texts = [t or "" for t in [*TEXTS, *signs, *(f"a{s}b {s.upper()}'S" for s in signs), *stored]]
+    model = Tokenizer.from_file(packing.default_tokenizer())
+    expected = [[*e.ids, 1] for e in model.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in packing.document_ids(texts, packing.default_tokenizer())] == expected
+
+
 def test_the_curve_passes_from_neighbour_to_neighbour():
     for axes, bits in ((2, 4), (3, 3), (4, 2)):
         grid = np.stack(np.meshgrid(*[range(1 << bits)] * axes), axis=-1).reshape(-1, axes)
