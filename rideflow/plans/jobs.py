@@ -21,7 +21,7 @@ from rideflow.operators import entities, gold, silver
 from rideflow.operators import files as file_ops
 from rideflow.plans import upkeep
 from rideflow.plans.layers import GOLD_TABLES, SILVER_TABLES, Layers
-from rideflow.sources import loads, sinks
+from rideflow.sources import loads, sinks, snapshots
 from rideflow.sources.loads import bronze_frame
 from rideflow.sources.sinks import Warehouse
 from rideflow.sources.tables import BRONZE_SCHEMA, LEDGER_SCHEMA, flat_schema
@@ -315,9 +315,18 @@ def _layer_schemas(spark: SparkSession) -> dict[tuple[str, str], T.StructType]:
 
 
 def publish_all(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Register every stored layer table under ``layer.table`` and count its rows through that name."""
+    """Register every stored layer table under ``layer.table`` and count its rows through that name.
+
+    Tables that are kept up load by load become views of their present state;
+    publish them again after a refresh to move readers on.
+    """
     counts, schemas = [], _layer_schemas(spark)
+    kept_up = snapshots.current(spark, warehouse)
     for layer, name, partition in PUBLISHED:
+        if kept_up and layer != "bronze":
+            full = sinks.publish_parts(spark, layer, name, kept_up.folders(name), schemas[layer, name])
+            counts.append((layer, name, None, spark.table(full).count()))
+            continue
         path = warehouse.table(layer, name)
         if not sinks.table_exists(spark, path):
             continue

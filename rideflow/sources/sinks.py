@@ -6,6 +6,7 @@ Hadoop file system; ``publish`` exposes the paths under ``layer.table`` names.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -196,3 +197,17 @@ def publish(spark: SparkSession, layer: str, name: str, path: str, partition_by:
         spark.catalog.recoverPartitions(f"{layer}.{name}")
     spark.catalog.refreshTable(f"{layer}.{name}")
     return f"{layer}.{name}"
+
+
+def publish_parts(spark: SparkSession, layer: str, name: str, folders: list[str], schema: T.StructType) -> str:
+    """Expose the rows stored in several folders as the view ``layer.name``; done again, it moves on in one step."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
+    if folders:
+        columns = ", ".join(f"`{f.name}`" for f in schema.fields)
+        common = os.path.commonprefix(folders).rpartition("/")[0]
+        source = f"FROM parquet.`{common}/{{{','.join(f.removeprefix(f'{common}/') for f in folders)}}}`"
+    else:
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+        source = "WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT {columns} {source}")
+    return f"{layer}.{name}"

@@ -97,6 +97,10 @@ def test_a_stopped_refresh_changes_nothing_until_it_is_repeated(spark, warehouse
     jobs.load_bronze(spark, trip(spark, "c", ("3", "2026-04-03T10:00:00Z", requested("c"))), warehouse, "run-3")
     upkeep.refresh(spark, warehouse)
     assert {r.ride_id for r in upkeep.read(spark, warehouse, "rides").collect()} == {"a", "b", "c"}
+    counts = {r.table_name: r.row_count for r in jobs.publish_all(spark, warehouse).collect()}
+    assert len(counts) == 13 and (counts["rides"], counts["daily_ride_kpis"], counts["payments"]) == (3, 3, 0)
+    for r in spark.sql("SHOW VIEWS IN silver").collect() + spark.sql("SHOW VIEWS IN gold").collect():
+        spark.sql(f"DROP VIEW {r.namespace}.{r.viewName}")
     # Withdrawn rows leave all tables.
     loads.withdraw(spark.createDataFrame([("b.parquet", "run-2")], "file_name string, run_id string"), warehouse)
     upkeep.refresh(spark, warehouse)
