@@ -317,18 +317,24 @@ def _layer_schemas(spark: SparkSession) -> dict[tuple[str, str], T.StructType]:
 def publish_all(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Register every stored layer table under ``layer.table`` and count its rows through that name.
 
-    Tables that are kept up load by load become views of their present state;
-    publish them again after a refresh to move readers on.
+    Compacted Bronze and tables that are kept up load by load become views of their present state;
+    publish them again after a refresh or compaction to move readers on.
     """
     counts, schemas = [], _layer_schemas(spark)
-    kept_up = snapshots.current(spark, warehouse)
+    kept_up, compacted = snapshots.current(spark, warehouse), snapshots.current(spark, warehouse, loads.COMPACTED)
     for layer, name, partition in PUBLISHED:
         if kept_up and layer != "bronze":
             full = sinks.publish_parts(spark, layer, name, kept_up.folders(name), schemas[layer, name])
             counts.append((layer, name, None, spark.table(full).count()))
             continue
         path = warehouse.table(layer, name)
-        if not sinks.table_exists(spark, path):
+        stored = sinks.table_exists(spark, path)
+        if layer == "bronze" and compacted:
+            loose = f"parquet.`{path}` WHERE ingested_at > timestamp_micros({compacted.loaded_until})" if stored else None
+            full = sinks.publish_parts(spark, layer, name, compacted.folders(name), schemas[layer, name], loose)
+            counts.append((layer, name, None, spark.table(full).count()))
+            continue
+        if not stored:
             continue
         full = sinks.publish(spark, layer, name, path, partition, schemas[layer, name])
         counts.append((layer, name, partition, spark.table(full).count()))

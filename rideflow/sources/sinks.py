@@ -199,8 +199,12 @@ def publish(spark: SparkSession, layer: str, name: str, path: str, partition_by:
     return f"{layer}.{name}"
 
 
-def publish_parts(spark: SparkSession, layer: str, name: str, folders: list[str], schema: T.StructType) -> str:
-    """Expose the rows stored in several folders as the view ``layer.name``; done again, it moves on in one step."""
+def publish_parts(spark: SparkSession, layer: str, name: str, folders: list[str], schema: T.StructType,
+                  more: str | None = None) -> str:
+    """Expose the rows stored in several folders as the view ``layer.name``; done again, it moves on in one step.
+
+    ``more`` is what follows FROM in a query for further rows.
+    """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
     if folders:
         columns = ", ".join(f"`{f.name}`" for f in schema.fields)
@@ -209,5 +213,6 @@ def publish_parts(spark: SparkSession, layer: str, name: str, folders: list[str]
     else:
         columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
         source = "WHERE false"
-    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT {columns} {source}")
+    further = f" UNION ALL SELECT {', '.join(f'`{f.name}`' for f in schema.fields)} FROM {more}" if more else ""
+    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT {columns} {source}{further}")
     return f"{layer}.{name}"
