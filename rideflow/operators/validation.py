@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rideflow import session
 from rideflow.contract import (
@@ -45,26 +46,28 @@ _TYPES_NEEDING = {n: tuple(t for t, fields in REQUIRED_FIELDS.items() if n in fi
 _VALUE_CHECKED = frozenset(n for n in _FIELDS if n in NUMERIC_FIELDS + TIMESTAMP_FIELDS + LOCATION_FIELDS)
 
 
-def ensure_raw_payload(df: DataFrame) -> DataFrame:
-    """Give a batch without ``raw_payload`` one built from the columns of its files.
+def payload_from_columns(schema: T.StructType) -> Column:
+    """A payload built from the columns of ``schema``: one JSON object that leaves NULL columns out.
 
-    It is one JSON object that leaves NULL columns out. Numbers that JSON has no
-    way to write become the text nan, inf or -inf.
+    Numbers that JSON has no way to write become the text nan, inf or -inf.
     """
-    if "raw_payload" in df.columns:
-        return df
     fields = []
-    for field in df.schema.fields:
+    for field in schema.fields:
         value = F.col(f"`{field.name}`")
-        if field.name == "source_file":
-            continue
         if field.dataType.typeName() in ("double", "float"):
             odd = F.when(F.isnan(value), "nan").when(value == float("inf"), "inf").when(value == float("-inf"), "-inf")
             # Of two fields of this name one is NULL, so one is written.
             fields.append(odd.alias(field.name))
             value = F.when(odd.isNull(), value)
         fields.append(value.alias(field.name))
-    return df.withColumn("raw_payload", F.to_json(F.struct(*fields)))
+    return F.to_json(F.struct(*fields))
+
+
+def ensure_raw_payload(df: DataFrame) -> DataFrame:
+    """Give a batch without ``raw_payload`` one built from the columns of its files."""
+    if "raw_payload" in df.columns:
+        return df
+    return df.withColumn("raw_payload", payload_from_columns(df.drop("source_file").schema))
 
 
 def add_missing_columns(df: DataFrame, columns=COMMON_FIELDS) -> DataFrame:

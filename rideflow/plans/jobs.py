@@ -21,10 +21,10 @@ from rideflow.operators import entities, gold, silver
 from rideflow.operators import files as file_ops
 from rideflow.plans import upkeep
 from rideflow.plans.layers import GOLD_TABLES, SILVER_TABLES, Layers
-from rideflow.sources import loads, sinks, snapshots
+from rideflow.sources import landing, loads, sinks, snapshots
 from rideflow.sources.loads import bronze_frame
 from rideflow.sources.sinks import Warehouse
-from rideflow.sources.tables import BRONZE_SCHEMA, LEDGER_SCHEMA, flat_schema
+from rideflow.sources.tables import BRONZE_SCHEMA, LANDED_SCHEMA, LEDGER_SCHEMA, flat_schema
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +78,38 @@ def load_bronze(spark: SparkSession, landed: DataFrame, warehouse: Warehouse, ru
     return rows.where((F.col("run_id") == run_id) & (F.col("ingested_at") == started_at)).select(*BRONZE_SCHEMA.fieldNames())
 
 
+def load_landing_folder(spark: SparkSession, folder: str, warehouse: Warehouse, root: str | None = None,
+                        existing: DataFrame | None = None, schema: T.StructType = LANDED_SCHEMA,
+                        run_id: str | None = None) -> DataFrame:
+    """Load a landing folder as found into Bronze in one run; one row tells what became of each file.
+
+    ``state`` is 'skipped' for a file whose name Bronze already holds, 'failed'
+    for an unreadable one, else 'loaded'; then ``payload_source`` tells whether
+    the payloads came from the 'file' or were built from its 'columns', and
+    ``valid_rows`` and ``rejected_rows`` count its rows. The file ledger notes
+    failed and loaded files. A failure of the storage stops the run.
+    """
+    session.prepare(spark)
+    session.shared_dir(spark)
+    run_id = run_id or session.new_run_id()
+    # Files are fetched once; the load changes which names count as loaded, so these are settled first.
+    found = landing.read_landing_folder(spark, folder, root, schema).checkpoint()
+    files = found.groupBy("source_file").agg(F.max("payload_source").alias("payload_source"), F.count_if("is_event").alias("landed_rows"))
+    known = bronze_ops.skip_loaded_files(files, loads.loaded_files(spark, warehouse, existing))
+    judged = files.join(known.select("source_file", "already_loaded"), "source_file").withColumn(
+        "state", F.when(F.col("already_loaded"), "skipped").when(F.col("payload_source").isNull(), "failed").otherwise("loaded")).checkpoint()
+    landed = found.where("is_event").drop("is_event", "payload_source")
+    stored = load_bronze(spark, landed, warehouse, run_id, existing)
+    for state, noted in (("failed", "failed"), ("loaded", "processed")):
+        sinks.append_table(file_states(judged.where(F.col("state") == state), noted, run_id), warehouse.ledger)
+    counted = judged.join(stored.groupBy("source_file").agg(F.count("*").alias("stored_rows")), "source_file", "left")
+    loaded, valid = F.col("state") == "loaded", F.coalesce("stored_rows", F.lit(0))
+    return counted.select(
+        "source_file", "state", F.when(loaded, F.col("payload_source")).alias("payload_source"),
+        F.when(loaded, valid).otherwise(0).alias("valid_rows"), F.when(loaded, F.col("landed_rows") - valid).otherwise(0).alias("rejected_rows"),
+    )
+
+
 def load_apart(load: Callable[[DataFrame], object], landed: DataFrame, files: DataFrame,
                chosen: Column | None = None, level: int = 0) -> Column:
     """Load landed files together and, where that fails, in ever smaller halves.
