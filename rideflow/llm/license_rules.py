@@ -65,6 +65,53 @@ public-domain | public domain | public domain | (?:dedicated to|released into|pl
 all-rights-reserved | reserved | all rights reserved | all rights (?:are )?reserved
 """
 
+# Sentences, short forms and addresses that belong to one licence: label | keyword | pattern.
+# "bsd" is the text that all BSD licences share.
+NOTICES = r"""
+mit | permission is hereby | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+boost | permission is hereby | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
+isc | permission to use | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided
+bsd-0 | permission to use | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software
+bsd | redistribution and use | redistribution and use in source and binary forms with or without modification are permitted
+bsd-3 | promote products | may be used to endorse or promote products derived from this software without specific prior written permission
+bsd-4 | advertising materials | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+zlib | altered source | altered source versions must be plainly marked as such and must not be misrepresented as being the original software
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+gpl-2 | gnu general | gnu general public licen[sc]e as published by the free software foundation(?: either)? version 2
+gpl-3 | gnu general | gnu general public licen[sc]e as published by the free software foundation(?: either)? version 3
+lgpl-2 | gnu library | gnu library general public licen[sc]e as published by the free software foundation(?: either)? version 2
+lgpl-2.1 | gnu lesser | gnu lesser general public licen[sc]e as published by the free software foundation(?: either)? version 2 1
+lgpl-3 | gnu lesser | gnu lesser general public licen[sc]e as published by the free software foundation(?: either)? version 3
+agpl-3 | gnu affero | gnu affero general public licen[sc]e as published by the free software foundation(?: either)? version 3
+mpl-2 | mozilla public | subject to the terms of the mozilla public licen[sc]e v 2 0
+mpl-1.1 | mozilla public | subject to the mozilla public licen[sc]e version 1 1
+epl-1 | eclipse public | under the terms of the eclipse public licen[sc]e v ?1 0
+epl-2 | eclipse public | under the terms of the eclipse public licen[sc]e v ?2 0
+apache-2 | in compliance | you may not use this file except in compliance with the licen[sc]e you may obtain a copy of the licen[sc]e at(?: http| https)? www apache org licen[sc]es licen[sc]e 2 0
+gpl-2 | gpl | gpl ?v ?2(?: 0)?
+gpl-3 | gpl | gpl ?v ?3(?: 0)?
+lgpl-2.1 | lgpl | lgpl ?v ?2 1
+lgpl-3 | lgpl | lgpl ?v ?3(?: 0)?
+agpl-3 | agpl | agpl ?v ?3(?: 0)?
+mpl-2 | mpl | mpl ?v ?2(?: 0)?
+apache-2 | apache org | apache org licen[sc]es licen[sc]e 2 0
+mit | opensource org | opensource org licen[sc]es? mit
+bsd-2 | opensource org | opensource org licen[sc]es? bsd 2 clause
+bsd-3 | opensource org | opensource org licen[sc]es? bsd 3 clause
+mpl-2 | mozilla org | mozilla org mpl 2 0
+gpl-3 | gnu org | gnu org licen[sc]es gpl 3 0
+gpl-2 | gnu org | gnu org licen[sc]es(?: old licenses)? gpl 2 0
+lgpl-3 | gnu org | gnu org licen[sc]es lgpl 3 0
+agpl-3 | gnu org | gnu org licen[sc]es agpl 3 0
+cc0 | creativecommons | creativecommons org publicdomain zero 1 0
+cc-by | creativecommons | creativecommons org licen[sc]es by [1234] [05]
+cc-by-sa | creativecommons | creativecommons org licen[sc]es by sa [1234] [05]
+cc-by-nd | creativecommons | creativecommons org licen[sc]es by nd [1234] [05]
+cc-by-nc | creativecommons | creativecommons org licen[sc]es by nc [1234] [05]
+cc-by-nc-sa | creativecommons | creativecommons org licen[sc]es by nc sa [1234] [05]
+cc-by-nc-nd | creativecommons | creativecommons org licen[sc]es by nc nd [1234] [05]
+"""
+
 # Base signatures: phrases that always count, whatever else is found.
 PHRASES = {
     "mit": "under the mit license",
@@ -75,7 +122,7 @@ PHRASES = {
 # What may stand around a name. A detection is dropped where an equally or more trusted one covers it.
 GRANT = (
     "(?:(?:re)?licen[sc]ed|released|distributed|redistributed|available|provided|published|offered|covered)"
-    "(?: to you)? (?:under|by)(?: the)?(?: terms(?: and conditions)? of(?: the)?)? "
+    "(?: to you)? (?:under|by)(?: the| an?)?(?: terms(?: and conditions)? of(?: the)?)? "
 )
 TAG = "(?:spdx licen[sc]e identifier|licen[sc]e(?: is)?|licen[sc]e tag) "
 TITLE = "(?:the |a copy of the |copy of the )?"
@@ -92,17 +139,25 @@ class Rule(NamedTuple):
     base: bool
 
 
+def cells(line: str) -> list[str]:
+    return [cell.strip() for cell in line.split(" | ")]
+
+
 def rules() -> list[Rule]:
-    """All signatures in the order of their priority: phrases, grants, tags, then bare names and identifiers."""
+    """All signatures in the order of their priority: phrases, notices, grants, tags, then bare names and identifiers."""
     found = [Rule(0, label, phrase, phrase, 1.0, True) for label, phrase in PHRASES.items()]
-    for line in LICENSES.strip().splitlines():
-        label, keyword, tag, name = (cell.strip() for cell in line.split(" | "))
+    found += [Rule(1, *cells(line), 1.0, False) for line in NOTICES.strip().splitlines()]
+    known = [cells(line) for line in LICENSES.strip().splitlines()]
+    # The second of two licences to choose from, as in "MIT or Apache-2.0".
+    choice = f"(?:{'|'.join(tag for _, _, tag, _ in known)})(?: licen[sc]e)? or(?: the)? "
+    for label, keyword, tag, name in known:
         known_by = re.match("[a-z0-9 ]+", tag)[0]
         found += [
             Rule(1, label, keyword, GRANT + name, 1.0, False),
             Rule(1, label, known_by, f"{GRANT}{tag}(?: licen[sc]e)?", 1.0, False),
             Rule(2, label, known_by, TAG + tag, 0.9, False),
             Rule(3, label, keyword, TITLE + name, 0.7, False),
-            Rule(4, label, known_by, f"{tag} licen[sc]e", 0.5, False),
+            Rule(3, label, known_by, choice + tag, 0.7, False),
+            Rule(4, label, known_by, f"{tag} licen[sc]ed?", 0.5, False),
         ]
     return sorted(found, key=lambda rule: rule.priority)

@@ -17,6 +17,7 @@ from rideflow.llm.license_rules import Rule, rules
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A word holds digits, ASCII letters and anything beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+NEXT_WORD = "(?:#[0-9]+ )"
 FOUND = "array<struct<start: int, end: int, priority: int, label: string, confidence: double, base: boolean>>"
 
 
@@ -25,8 +26,8 @@ def _rule_table(signatures: list[Rule]) -> Column:
     def entry(rule: Rule) -> Column:
         return F.struct(
             F.lit(rule.priority).alias("priority"), F.lit(rule.label).alias("label"),
-            # A match starts at a word and takes the space after its last word.
-            F.lit(f"(?<![^ ])(?:{rule.pattern}) ").alias("pattern"),
+            # A match starts at a word and takes the number and space after its last word.
+            F.lit(f"(?<![^ ])(?:{rule.pattern.replace(' ', NEXT_WORD)}){NEXT_WORD}").alias("pattern"),
             F.lit(rule.confidence).alias("confidence"), F.lit(rule.base).alias("base"),
         )
 
@@ -37,35 +38,29 @@ def _rule_table(signatures: list[Rule]) -> Column:
     ))
 
 
-def _words_in(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+def _numbered(words: Column) -> Column:
+    """The words as one text, each followed by its position, so that a match tells where it stands."""
+    return F.concat_ws(" ", F.transform(words, lambda word, i: F.concat(word, F.lit("#"), i)), F.lit(""))
 
 
-def _places(words: Column, rule: Column) -> Column:
+def _places(numbered: Column, rule: Column) -> Column:
     """Where a rule matches, as word positions; matches of one rule don't overlap."""
-    gaps, matches = F.split(words, rule["pattern"], -1), F.regexp_extract_all(words, rule["pattern"], F.lit(0))
-    steps = F.zip_with(gaps, matches, lambda gap, match: F.struct(_words_in(gap).alias("gap"), _words_in(match).alias("size")))
-    nowhere = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found"))
-
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        place = F.struct(
-            start.alias("start"), (start + x["size"]).alias("end"),
-            rule["priority"].alias("priority"), rule["label"].alias("label"),
-            rule["confidence"].alias("confidence"), rule["base"].alias("base"),
-        )
-        after = F.struct((start + x["size"]).alias("at"), F.concat(done["found"], F.array(place)).alias("found"))
-        return F.when(x["size"].isNull(), done).otherwise(after)
-
-    return F.aggregate(steps, nowhere, step, lambda done: done["found"])
+    return F.transform(F.regexp_extract_all(numbered, rule["pattern"], F.lit(0)), lambda match: F.struct(
+        F.regexp_extract(match, "#([0-9]+) ", 1).cast("int").alias("start"),
+        (F.regexp_extract(match, "#([0-9]+) $", 1).cast("int") + 1).alias("end"),
+        rule["priority"].alias("priority"), rule["label"].alias("label"),
+        rule["confidence"].alias("confidence"), rule["base"].alias("base"),
+    ))
 
 
 def _detections(words: Column, signatures: list[Rule]) -> Column:
     """All matches of all rules, by start, the longest first, then the most trusted."""
-    live = F.flatten(F.transform(
-        F.filter(_rule_table(signatures), lambda group: F.contains(words, group["keyword"])), lambda group: group["rules"]
-    ))
-    found = F.flatten(F.transform(live, lambda rule: _places(words, rule)))
+    live = let(F.concat_ws(" ", words), lambda plain: F.flatten(F.transform(
+        F.filter(_rule_table(signatures), lambda group: F.contains(plain, group["keyword"])), lambda group: group["rules"]
+    )))
+    # Texts without any keyword needn't be numbered.
+    found = let(live, lambda chosen: F.when(F.size(chosen) == 0, F.array().cast(FOUND)).otherwise(
+        let(_numbered(words), lambda numbered: F.flatten(F.transform(chosen, lambda rule: _places(numbered, rule))))))
     order = F.transform(found, lambda d: F.struct(d["start"].alias("start"), (-d["end"]).alias("back"), d["priority"].alias("priority"), d.alias("found")))
     return F.transform(F.array_sort(order), lambda o: o["found"])
 
@@ -107,8 +102,8 @@ def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None) -> Data
     ready(docs.sparkSession)
     signatures = signatures or rules()
     text = F.coalesce("text", F.lit(""))
-    words = F.concat_ws(" ", split_words(F.translate(text, UPPER, LOWER), BETWEEN_WORDS), F.lit(""))
-    found = let(words, lambda w: F.struct(_words_in(w).cast("long").alias("n_words"), _detections(w, signatures).alias("detections")))
+    words = split_words(F.translate(text, UPPER, LOWER), BETWEEN_WORDS)
+    found = let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _detections(w, signatures).alias("detections")))
     priorities = list(range(1 + max(rule.priority for rule in signatures)))
     return (
         docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")

@@ -76,6 +76,24 @@ def test_bare_names_and_grants_are_found_without_other_words(spark):
     assert [(r.doc_id, r.labels) for r in found] == [(label, [label]) for label in texts.values()]
 
 
+def test_usual_notices_are_found_also_in_a_very_long_text(spark):
+    texts = {
+        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License": {"gpl-3"},
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files": {"mit"},
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": {"bsd"},
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": {"mpl-2"},
+        "MIT licensed": {"mit"}, "GPLv3": {"gpl-3"}, "License: GPL v2": {"gpl-2"},
+        "https://creativecommons.org/licenses/by-nc/4.0/": {"cc-by-nc"}, "http://www.apache.org/licenses/LICENSE-2.0": {"apache-2"},
+        "Licensed under MIT or Apache-2.0": {"mit", "apache-2"}, "under the MIT license. " * 100_000: {"mit"},
+    }
+    rows = [(i, text) for i, text in enumerate(texts)]
+    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+             .selectExpr("doc_id", "labels", "size(detections) AS places").collect()}
+    assert [set(found[i].labels) for i, _ in rows] == list(texts.values())
+    assert found[len(rows) - 1].places >= 100_000
+
+
 def example_of(pattern, rng):
     """A text that the pattern of a signature matches, with its choices made at random."""
     def pick(match):
