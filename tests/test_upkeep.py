@@ -67,6 +67,14 @@ def test_a_load_leaves_other_parts_as_they_were(spark, sf01, warehouse):
     assert upkeep.refresh(spark, warehouse).number == after.number
 
 
+def test_first_refresh_notes_its_buckets(spark, warehouse):
+    jobs.load_bronze(spark, trip(spark, "a", ("1", "2026-04-01T10:00:00Z", requested("a"))), warehouse, "run-1")
+    state = upkeep.refresh(spark, warehouse)
+    assert (state.notes, state.number, state.buckets) == ("snapshots", 1, upkeep.MIN_BUCKETS)
+    noted = snapshots.current(spark, warehouse)
+    assert (noted.notes, noted.number, noted.buckets) == (state.notes, state.number, state.buckets)
+
+
 def test_a_day_whose_last_ride_moves_away_disappears(spark, warehouse):
     def days():
         return {r.business_date: r.total_rides_requested for r in upkeep.read(spark, warehouse, "daily_ride_kpis").collect()}
