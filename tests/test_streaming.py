@@ -1,9 +1,12 @@
 """Streaming jobs: final results against batch restatements, also across a restart."""
 
 import json
+import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +146,31 @@ def test_stream_bronze_survives_a_restart(spark, sf01):
     assert streamed == batch
 
 
+def test_stream_loads_equal_names_apart_and_a_replayed_batch_once(spark):
+    from rideflow.streaming import medallion
+    from rideflow.streaming.sources import landed_file_stream
+
+    wh = Warehouse(tempfile.mkdtemp(prefix="rideflow-wh-"))
+
+    def loaded():
+        stream = landed_file_stream(spark, wh.landing, max_files_per_trigger=1)
+        medallion.run_stream_bronze(stream, wh).awaitTermination()
+        return sorted(r.event_id for r in medallion.bronze_rows(spark, wh).collect())
+
+    for prefix in ("a", "b"):
+        # A made-up fare change in a file that has the same name under both prefixes.
+        event = {"event_id": prefix, "event_type": "fare_changed", "event_ts": "2026-04-20T10:00:00Z", "service_id": "s",
+                 "old_fare": 1, "new_fare": 2, "effective_from": "2026-04-20T10:00:00Z"}
+        folder = f"{wh.landing}/pending/{prefix}"
+        os.makedirs(folder)
+        pq.write_table(pa.table({"raw_payload": [json.dumps(event)]}), f"{folder}/one.parquet")
+    assert loaded() == ["a", "b"]
+    # As if the stream had stopped after loading its last batch, before noting so.
+    for note in ("1", ".1.crc"):
+        os.remove(f"{wh.checkpoints}/stream_bronze/commits/{note}")
+    assert loaded() == ["a", "b"]
+
+
 def test_messages_flow_from_ingest_into_bronze(spark, sf01):
     from rideflow.operators.validation import with_verdict
     from rideflow.streaming import medallion
