@@ -161,13 +161,14 @@ class Pair:
     def align(self, texts: list[str | None]) -> list[tuple]:
         """Per text: ids of both sides and how many of them each group holds."""
         words = [cut(t) if t else [] for t in texts]
-        self.memory.learn(words)
-        return list(map(self._aligned, words))
+        once = list(set(chain.from_iterable(words)))
+        known = dict(zip(once, self.memory.recall(once), strict=True))
+        return [self._aligned(w, known) for w in words]
 
-    def _aligned(self, words: list[str]) -> tuple:
+    def _aligned(self, words: list[str], encoded: dict[str, tuple[bytes, bytes]]) -> tuple:
         if not words or (self.broken and not self.broken.isdisjoint(words)):
             return (np.empty(0, dtype=np.int32),) * 4
-        known = list(map(self.memory.__getitem__, words))
+        known = list(map(encoded.__getitem__, words))
         sides = [np.frombuffer(b"".join([k[side] for k in known]), dtype=np.int32) for side in (0, 1)]
         ends = [np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, sides, strict=True)]
         return *sides, *(group_sizes(len(ids), inner) for ids, inner in zip(sides, inner_tokens(*ends), strict=True))

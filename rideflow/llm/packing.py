@@ -13,15 +13,16 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.llm.common import ready
-from rideflow.llm.pieces import REMEMBERED, Memory, byte_letters, tokenizer, vocabulary_file
+from rideflow.llm.pieces import REMEMBERED, Memory, byte_letters, distinct, tokenizer, vocabulary_file
 from rideflow.operators.order import running_sum
 from rideflow.session import new_work_dir
 
@@ -30,8 +31,13 @@ END_OF_DOCUMENT = 1
 HASHED = 4096
 DIMENSIONS, BITS = 4, 12
 SEED = 11
-CLOSING_SIGNS = ".,;:!?"
-LATIN_WORD = re.compile("[a-zß-öø-ɏ]+")
+ID_BYTES = 4
+# Without U+0130: in lower case it ends in a mark, which belongs to the signs after it.
+LATIN = "a-zß-öø-įı-ɏ"
+LATIN_WORD = re.compile(f"[{LATIN}]+")
+SIGN_AFTER_WORD = rf"([{LATIN}])([!-@\[-`{{-~])"
+# A mark may form one character with a small letter but not with the capital; names of special tokens stay whole.
+AS_WRITTEN = r"[A-Z]\p{M}|<\|"
 LETTER_OF_BYTE = {byte: letter for letter, byte in byte_letters().items()}
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _RESIDENT: dict[str, Memory] = {}
@@ -49,9 +55,10 @@ def project(ids: np.ndarray) -> np.ndarray:
     Frequent ids count by their logarithm. A projected unit vector has standard
     normal coordinates, so three deviations either way cover nearly all documents.
     """
-    counts = np.log1p(np.bincount(ids % HASHED, minlength=HASHED))
+    counts = np.bincount(ids % HASHED, minlength=HASHED)
     used = np.flatnonzero(counts)
-    place = counts[used] @ directions()[used] / max(np.linalg.norm(counts), 1.0)
+    weights = np.log1p(counts[used])
+    place = weights @ directions()[used] / max(np.linalg.norm(weights), 1.0)
     return np.clip((place + 3) / 6 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
 
 
@@ -86,8 +93,7 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 def word_memory(path: str) -> Memory:
     """Ids of words by the tokenizer at ``path``, which drops white space and lower-cases.
 
-    A word of Latin letters needs no normalising or splitting. It is encoded once
-    for all of its spellings and for whatever signs follow it.
+    A word of Latin letters needs no normalising or splitting.
     """
     model = tokenizer(path)
     merges = model.model
@@ -102,26 +108,35 @@ def word_memory(path: str) -> Memory:
         stops, ids = [0, *np.searchsorted([start for start, _ in found.offsets], ends).tolist()], found.ids
         return [array("i", ids[i:j]).tobytes() for i, j in pairwise(stops)]
 
-    letters, others = Memory(encode_letters), Memory(encode_others)
-
     def encode(words: list[str]) -> list[bytes]:
-        stems = [w.rstrip(CLOSING_SIGNS) for w in words]
-        plain = [s if LATIN_WORD.fullmatch(s) else "" for s in map(str.lower, stems)]
-        rest = [w[len(s):] if p else w for w, s, p in zip(words, stems, plain, strict=True)]
-        letters.learn([list(filter(None, plain))])
-        others.learn([rest])
-        return [(letters[p] if p else b"") + others[r] for p, r in zip(plain, rest, strict=True)]
+        small = list(map(str.lower, words))
+        latin = [LATIN_WORD.fullmatch(w) is not None for w in small]
+        letters = iter(encode_letters(list(compress(small, latin))))
+        others = iter(encode_others([w for w, plain in zip(words, latin, strict=True) if not plain]))
+        return [next(letters if plain else others) for plain in latin]
 
     return Memory(encode, 2 * REMEMBERED)
 
 
+def separate(texts: pa.Array) -> pa.Array:
+    """Texts with the same tokens but fewer different words between spaces: in small letters, with signs apart."""
+    lines = pc.replace_substring(texts, "\n", " ")
+    apart = pc.replace_substring_regex(pc.ascii_lower(lines), SIGN_AFTER_WORD, r"\1 \2")
+    return pc.if_else(pc.match_substring_regex(texts, AS_WRITTEN), lines, apart)
+
+
 def document_ids(texts: list[str | None], path: str) -> list[np.ndarray]:
     """Token ids of each text and the id that ends a document; a null text has only that."""
     memory = _RESIDENT.get(path) or _RESIDENT.setdefault(path, word_memory(path))
-    words = [(t or "").split(" ") for t in texts]
-    memory.learn(words)
-    end = np.int32(END_OF_DOCUMENT).tobytes()
-    return [np.frombuffer(b"".join([*map(memory.__getitem__, w), end]), dtype=np.int32) for w in words]
+    cut = pc.split_pattern(separate(pa.array([t or "" for t in texts], pa.string())), " ")
+    words, places = distinct(cut.values)
+    known = memory.recall(words)
+    stops = np.cumsum([0, *map(len, known)], dtype=np.int64) // ID_BYTES
+    ids = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.frombuffer(b"".join(known), dtype=np.int32)))
+    laid = ids.take(places)
+    ends = laid.offsets.to_numpy()[cut.offsets.to_numpy()].tolist()
+    found = laid.values.to_numpy()
+    return [np.append(found[i:j], np.int32(END_OF_DOCUMENT)) for i, j in pairwise(ends)]
 
 
 def pack_documents(docs: DataFrame, path: str, length: int = 2048) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
-from itertools import chain, islice
+from itertools import islice
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 REMEMBERED = 300_000
 
@@ -22,14 +23,28 @@ class Memory(dict):
         super().__init__()
         self.encode, self.limit = encode, limit
 
-    def learn(self, texts: list[list[str]]) -> None:
-        """Make sure that all words of these texts are known."""
+    def recall(self, words: list[str]) -> list:
+        """What each of these words is encoded to. New ones are encoded together; the cost doesn't grow with what is known."""
         if len(self) > self.limit:
             for word in list(islice(self, len(self) // 2)):
                 del self[word]
-        new = list(set(chain.from_iterable(texts)).difference(self))
-        if new:
-            self.update(zip(new, self.encode(new), strict=True))
+        found = list(map(self.get, words))
+        unknown = [place for place, known in enumerate(found) if known is None]
+        if unknown:
+            new = dict.fromkeys([words[place] for place in unknown])
+            new.update(zip(new, self.encode(list(new)), strict=True))
+            self.update(new)
+            for place in unknown:
+                found[place] = new[words[place]]
+        return found
+
+
+def distinct(words: pa.Array) -> tuple[list[str], pa.Array]:
+    """Each word once, and where each of ``words`` stands among them; no word may hold a space."""
+    found = words.dictionary_encode()
+    once = pa.ListArray.from_arrays(pa.array([0, len(found.dictionary)], pa.int32()), found.dictionary)
+    # One long string is taken over from Arrow much faster than many short ones.
+    return pc.binary_join(once, " ")[0].as_py().split(" "), found.indices
 
 
 def byte_letters() -> dict[str, int]:

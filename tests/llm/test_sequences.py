@@ -9,6 +9,7 @@ from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rideflow.llm import alignment, packing, resampling
-from rideflow.llm.pieces import byte_letters
+from rideflow.llm.pieces import Memory, byte_letters
 from rideflow.operators.order import running_sum
 
 # Made-up texts with everything that tokenizers treat apart.
@@ -100,6 +101,28 @@ def test_token_ids_equal_the_library(data_root):
     assert [ids.tolist() for ids in packing.document_ids(texts, packing.default_tokenizer())] == expected
 
 
+def test_spellings_and_signs_share_their_words():
+    # Made-up texts; capitals before a mark and names of special tokens must stay as they are.
+    apart = packing.separate(pa.array(["The cat.", "the CAT,\nÉté!"])).to_pylist()
+    assert {w for t in apart for w in t.split(" ")} == {"the", "cat", ".", ",", "Été", "!"}
+    odd = ["T\u0308 xT\u0308 t\u0308", "A<|EndOfText|> a<|endoftext|>X, x", "x\u0301y, a=\u0338b", "İs, aİ. DON'T don't", "\r\n", " "]
+    model = Tokenizer.from_file(packing.default_tokenizer())
+    for texts in (odd, *([t] for t in odd)):
+        assert [i.tolist() for i in packing.document_ids(texts, packing.default_tokenizer())] == [[*model.encode(t).ids, 1] for t in texts]
+
+
+def test_looking_words_up_does_not_go_through_all_known_ones():
+    asked = []
+
+    class Watched(Memory):
+        def __iter__(self):
+            raise AssertionError("all known words were visited")
+
+    memory = Watched(lambda words: asked.append(words) or map(len, words))
+    assert memory.recall(["one", "three", "one"]) == [3, 5, 3] and memory.recall(["three", "four"]) == [5, 4]
+    assert asked == [["one", "three"], ["four"]]
+
+
 def test_the_curve_passes_from_neighbour_to_neighbour():
     for axes, bits in ((2, 4), (3, 3), (4, 2)):
         grid = np.stack(np.meshgrid(*[range(1 << bits)] * axes), axis=-1).reshape(-1, axes)
