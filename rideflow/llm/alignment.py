@@ -14,6 +14,7 @@ vocabularies alone say which pairs can ever be linked, and there are few.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from hashlib import sha256
@@ -152,6 +153,10 @@ class Pair:
         b_ends = np.cumsum(list(map(len, b_lists)), dtype=np.int64)
         sides = [(ids.tobytes(), [0, *(ID_BYTES * stop).tolist()]) for ids, stop in ((a_ids, a_ends), (b_ids, b_ends))]
         found = list(zip(*([ids[i:j] for i, j in pairwise(stops)] for ids, stops in sides), strict=True))
+        text_of_all = b"".join(whole)
+        if all(len(ids) and np.array_equal(np.cumsum(lengths[ids])[stop - 1], ends) and b"".join(map(written.__getitem__, ids.tolist())) == text_of_all
+               for written, lengths, ids, stop in zip((self.a_bytes, self.b_bytes), self.lengths, (a_ids, b_ids), (a_ends, b_ends), strict=True)):
+            return found
         for word, text, ids in zip(words, whole, found, strict=True):
             if any(b"".join(map(written.__getitem__, memoryview(side).cast("i"))) != text
                    for written, side in zip((self.a_bytes, self.b_bytes), ids, strict=True)):
@@ -200,16 +205,21 @@ def aligned(texts: pa.Array, pair: Pair) -> pa.StructArray:
     return pa.StructArray.from_arrays([lists([f[i] for f in found]) for i in range(4)], ["a_ids", "b_ids", "a_sizes", "b_sizes"])
 
 
+def link_places(found: pa.StructArray, pair: Pair) -> pa.ListArray:
+    """Place in ``pair.linkable`` of the two ids that end each group, for each row of groups."""
+    a_ids, b_ids, a_sizes, b_sizes = found.flatten()
+    # Groups use up all ids of a row, so the ends can be counted through all rows.
+    a, b = (ids.flatten().to_numpy()[np.cumsum(sizes.flatten().to_numpy(), dtype=np.int64) - 1].astype(np.int64)
+            for ids, sizes in ((a_ids, a_sizes), (b_ids, b_sizes)))
+    places = np.searchsorted(resident(pair).linkable, code(a, b)).astype(np.int32)
+    offsets = a_sizes.offsets.to_numpy()
+    return pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), pa.array(places))
+
+
 def links(groups: Column, pair: Pair) -> Column:
-    """Place in ``pair.linkable`` of the two ids that end each group of the alignment."""
+    """``link_places`` of a column of groups."""
     def rows(found: pa.Array) -> pa.Array:
-        a_ids, b_ids, a_sizes, b_sizes = (found.field(i) for i in range(4))
-        out = []
-        for row in range(len(found)):
-            a, b = (ids[row].values.to_numpy()[np.cumsum(sizes[row].values.to_numpy()) - 1].astype(np.int64)
-                    for ids, sizes in ((a_ids, a_sizes), (b_ids, b_sizes)))
-            out.append(np.searchsorted(resident(pair).linkable, code(a, b)).astype(np.int32))
-        return lists(out)
+        return link_places(found, pair)
 
     return F.arrow_udf(rows, "array<int>")(groups)
 
@@ -233,12 +243,17 @@ def numerals(total: int) -> list[str]:
     return [f"{number}{sign}" for number in range(total // 3) for sign in ",|;"]
 
 
-def group_digest(groups: Column) -> Column:
+def digests(found: pa.StructArray) -> pa.StringArray:
     """SHA-256 of ``written_groups`` in hexadecimal digits; an empty string for a text without tokens."""
+    fields = [found.field(i) for i in range(4)]
+    texts = (written_groups(*(f[row].values.to_numpy() for f in fields)) for row in range(len(found)))
+    return pa.array([sha256(t.encode()).hexdigest() if t else "" for t in texts], pa.string())
+
+
+def group_digest(groups: Column) -> Column:
+    """``digests`` of a column of groups."""
     def rows(found: pa.Array) -> pa.Array:
-        fields = [found.field(i) for i in range(4)]
-        texts = [written_groups(*(f[row].values.to_numpy() for f in fields)) for row in range(len(found))]
-        return pa.array([sha256(t.encode()).hexdigest() if t else "" for t in texts], pa.string())
+        return digests(found)
 
     return F.arrow_udf(rows, "string")(groups)
 
@@ -270,7 +285,7 @@ def with_link_counts(linked: DataFrame, pair: Pair) -> DataFrame:
     return linked.withColumn("_counts", added).withColumns({"count_sum": F.col("_counts.sum"), "n_best": F.col("_counts.best")}).drop("_counts")
 
 
-def align_documents(docs: DataFrame, pair: Pair) -> DataFrame:
+def align_documents(docs: DataFrame, pair: Pair, derive: dict[str, tuple[str, Callable[[pa.StructArray], pa.Array]]] | None = None) -> DataFrame:
     """``doc_id`` and ``groups`` for every row, in any number of repeats.
 
     ``groups`` holds the ids of both sides, ``a_ids`` and ``b_ids``, and how many of
@@ -278,13 +293,18 @@ def align_documents(docs: DataFrame, pair: Pair) -> DataFrame:
     encodes the text behind a space, the second adds that space itself. All
     four are empty for a text that is null or empty, or that either vocabulary
     can't give back (as with U+2581, which stands for a space).
+
+    Groups take several times the room of their text. ``derive`` names columns to
+    return in their place, each with its type and what makes it from the groups.
     """
+    columns = derive or {"groups": (f"struct<{GROUPS}>", lambda found: found)}
     ready(docs.sparkSession)
     texts = docs.select("doc_id", "text")
 
     def rows(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), aligned(batch.column(1), pair)], ["doc_id", "groups"])
+            found = aligned(batch.column(1), pair)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(make(found) for _, make in columns.values())], ["doc_id", *columns])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(rows, f"doc_id {kind}, groups struct<{GROUPS}>")
+    return texts.mapInArrow(rows, ", ".join([f"doc_id {kind}", *(f"{name} {made}" for name, (made, _) in columns.items())]))

@@ -100,16 +100,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies meet in each document, and how usual these meetings are in all of them."""
     pair = alignment.default_pair()
-    found = alignment.align_documents(documents(spark, folder), pair)
 
     def size(name: str):
-        return F.size(F.col("groups")[name]).cast("long")
+        return "bigint", lambda found: found.field(name).value_lengths().cast("int64")
 
     work = new_work_dir(spark, "alignment")
-    found.select(
-        "doc_id", size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), size("a_sizes").alias("n_groups"),
-        alignment.group_digest(F.col("groups")).alias("groups_sha256"), alignment.links(F.col("groups"), pair).alias("links"),
-    ).write.parquet(work)
+    alignment.align_documents(documents(spark, folder), pair, {
+        "n_a": size("a_ids"), "n_b": size("b_ids"), "n_groups": size("a_sizes"), "groups_sha256": ("string", alignment.digests),
+        "links": ("array<int>", lambda found: alignment.link_places(found, pair)),
+    }).write.parquet(work)
     counted = alignment.with_link_counts(spark.read.parquet(work), pair)
     return counted.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_best", "count_sum", "groups_sha256")
 

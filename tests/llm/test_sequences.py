@@ -59,6 +59,16 @@ def test_alignment_equals_comparing_all_ends(docs):
         assert rows[doc_id].digest == sha256(text_form.encode()).hexdigest()
 
 
+def test_columns_derived_while_aligning_equal_those_made_from_groups(docs):
+    pair = alignment.default_pair()
+    derived = alignment.align_documents(docs, pair, {
+        "digest": ("string", alignment.digests), "links": ("array<int>", lambda found: alignment.link_places(found, pair))})
+    groups = alignment.align_documents(docs, pair)
+    later = groups.select("doc_id", alignment.group_digest(F.col("groups")).alias("digest"), alignment.links(F.col("groups"), pair).alias("links"))
+    assert derived.columns == later.columns
+    assert sorted(derived.collect(), key=repr) == sorted(later.collect(), key=repr)
+
+
 @given(st.lists(st.integers(1, 300), max_size=120), st.lists(st.integers(1, 300), max_size=120), st.sets(st.integers(1, 300)))
 def test_inner_tokens_end_alone(a, b, both):
     ends = [sorted({*side, *both, 301}) for side in (a, b)]
