@@ -94,7 +94,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = tokens.compile_model(tokens.default_model())
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = docs.select("doc_id", "text", tokens.piece_ids(F.col("text"), model).alias("ids"))
-    return found.select("doc_id", "ids", F.size("ids").alias("n_ids"), (tokens.piece_text(F.col("ids"), model) == F.col("text")).alias("restored"))
+    # Given the bare column, Spark would nest the two functions and encode every text a second time for the inner one.
+    restored = tokens.piece_text(F.coalesce("ids", F.array().cast("array<int>")), model) == F.col("text")
+    return found.select("doc_id", "ids", F.size("ids").alias("n_ids"), restored.alias("restored"))
 
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,12 +23,12 @@ import hashlib
 import math
 import os
 import re
-import sys
 from array import array
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +43,30 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BYTE_PAIR = 1, 2
 MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED = 600_000
-VOCABULARY_LIMIT = 1 << 32
 LONG_PART = 64
 ID_BYTES = 4
-BEYOND = -1  # no piece: a character written as bytes
+ENDING = 3
 # Compiled models by name, so that a worker keeps the paths it knows from task to task.
 _RESIDENT: dict[str, Transducer] = {}
 
 
+class Paths(dict):
+    """Ids of the parts of texts met lately; those of a new part are found when it is looked up."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, part: str) -> bytes:
+        found = self[part] = self.find(part)
+        return found
+
+    def forget(self) -> None:
+        """Drop the oldest half."""
+        for part in list(islice(self, len(self) // 2)):
+            del self[part]
+
+
 @dataclass
 class Transducer:
     """A compiled model: pieces with their scores, byte arcs and the rules for spaces."""
@@ -61,13 +77,16 @@ class Transducer:
     scores: list[float]
     byte_pair: bool
     dummy_prefix: bool
-    paths: dict[str, bytes] = field(default_factory=dict, repr=False)
-    pairs: dict[int, bool] = field(default_factory=dict, repr=False)
+    pairs: dict[bytes, bool] = field(default_factory=dict, repr=False)
     edges: dict[tuple[str, bool], list | None] = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
         keep = ("name", "pieces", "kinds", "scores", "byte_pair", "dummy_prefix")
-        return {k: getattr(self, k) for k in keep} | {"paths": {}, "pairs": {}, "edges": {}}
+        return {k: getattr(self, k) for k in keep} | {"pairs": {}, "edges": {}}
+
+    @cached_property
+    def paths(self) -> Paths:
+        return Paths(self._finite_path if self.byte_pair else self._cheapest_path)
 
     @cached_property
     def ids(self) -> dict[str, int]:
@@ -78,10 +97,24 @@ class Transducer:
         found = {int(p[3:5], 16): i for i, (p, k) in enumerate(zip(self.pieces, self.kinds, strict=True)) if k == BYTE}
         return [found[b] for b in range(256)]
 
+    @cached_property
+    def codes(self) -> dict[str, bytes]:
+        """What the arc of each piece writes: its id."""
+        return {piece: array("i", [number]).tobytes() for piece, number in self.ids.items()}
+
     @cached_property
     def longest(self) -> int:
         return max(map(len, self.ids))
 
+    @cached_property
+    def reach(self) -> dict[str, int]:
+        """Length of the longest piece with a certain ending; other pieces are shorter than an ending."""
+        found: dict[str, int] = {}
+        for piece in self.ids:
+            if len(piece) >= ENDING:
+                found[piece[-ENDING:]] = max(len(piece), found.get(piece[-ENDING:], 0))
+        return found
+
     @cached_property
     def byte_cost(self) -> float:
         """Cost of a character outside the vocabulary: more than that of any piece."""
@@ -178,38 +211,37 @@ class Transducer:
 
     def _cheapest_path(self, text: str) -> bytes:
         """Ids on the path with the least total cost through a part of a text."""
-        best: list[tuple[float, int, int]] = [(0.0, 0, BEYOND)]
+        best = [(0.0, 0)]
         for end in range(1, len(text) + 1):
             ways = [
-                (best[start][0] - self.scores[number], start, number)
+                (best[start][0] - self.scores[number], start)
                 for start in range(max(0, end - self.longest), end)
                 if (number := self.ids.get(text[start:end])) is not None
             ]
             if text[end - 1] not in self.ids:
-                ways.append((best[end - 1][0] + self.byte_cost, end - 1, BEYOND))
-            best.append(min(ways, default=(math.inf, 0, BEYOND)))
-        return self._walk_back(text, [way[1:] for way in best])
+                ways.append((best[end - 1][0] + self.byte_cost, end - 1))
+            best.append(min(ways, default=(math.inf, 0)))
+        return self._walk_back(text, [start for _, start in best])
 
-    def _last_arc(self, text: str, end: int, last_id: Callable[[int], int]) -> tuple[int, int]:
-        """Start and id of the arc that ends the one path of finite cost to a place in the text.
+    def _last_arc(self, text: str, end: int, last_id: Callable[[int], bytes]) -> int:
+        """Start of the arc that ends the one path of finite cost to a place in the text.
 
         ``last_id`` gives the last id on the path to an earlier place.
         """
-        for start in range(max(0, end - self.longest), end):
-            number = self.ids.get(text[start:end])
-            if number is None:
+        codes, pairs = self.codes, self.pairs
+        for start in range(max(0, end - self.reach.get(text[max(0, end - ENDING):end], ENDING - 1)), end):
+            code = codes.get(text[start:end])
+            if code is None:
                 continue
             if not start:
-                return start, number
-            before = last_id(start)
-            if self.kinds[before] == BYTE:
-                return start, number
-            key = before * VOCABULARY_LIMIT + number
-            if (follows := self.pairs.get(key)) is None:
-                follows = self.pairs[key] = self._may_follow(self.pieces[before], self.pieces[number])
+                return start
+            pair = last_id(start) + code
+            if (follows := pairs.get(pair)) is None:
+                before, number = array("i", pair)
+                follows = pairs[pair] = self.kinds[before] == BYTE or self._may_follow(self.pieces[before], self.pieces[number])
             if follows:
-                return start, number
-        return end - 1, BEYOND
+                return start
+        return end - 1
 
     def _finite_path(self, text: str) -> bytes:
         """Ids on the one path of a byte-pair model whose cost isn't infinite.
@@ -218,45 +250,35 @@ class Transducer:
         are common, so the paths to them are mostly known.
         """
         if len(text) > LONG_PART:
-            last = [(0, BEYOND)]
+            starts = [0]
             for end in range(1, len(text) + 1):
-                last.append(self._last_arc(text, end, lambda at: last[at][1] if last[at][1] != BEYOND else self.byte_ids[0]))
-            return self._walk_back(text, last)
-        if (known := self.paths.get(text)) is None:
-            start, number = self._last_arc(
-                text, len(text), lambda at: int.from_bytes(self._finite_path(text[:at])[-ID_BYTES:], sys.byteorder)
-            )
-            before = self._finite_path(text[:start]) if start else b""
-            known = self.paths[text] = before + self._written_ids(text[start:], number)
-        return known
-
-    def _written_ids(self, piece: str, number: int) -> bytes:
-        return array("i", [number] if number != BEYOND else [self.byte_ids[b] for b in piece.encode("utf-8")]).tobytes()
-
-    def _walk_back(self, text: str, last: list[tuple[int, int]]) -> bytes:
+                starts.append(self._last_arc(text, end, lambda at: self._written_ids(text[starts[at]:at])[-ID_BYTES:]))
+            return self._walk_back(text, starts)
+        paths = self.paths
+        start = self._last_arc(text, len(text), lambda at: paths[text[:at]][-ID_BYTES:])
+        return paths[text[:start]] + self._written_ids(text[start:]) if start else self._written_ids(text)
+
+    def _written_ids(self, piece: str) -> bytes:
+        """Id of a piece, or those of the bytes of a character outside the vocabulary."""
+        return self.codes.get(piece) or array("i", [self.byte_ids[b] for b in piece.encode("utf-8")]).tobytes()
+
+    def _walk_back(self, text: str, starts: list[int]) -> bytes:
         found, end = [], len(text)
         while end:
-            start, number = last[end]
-            found.append(self._written_ids(text[start:end], number))
-            end = start
+            found.append(self._written_ids(text[starts[end]:end]))
+            end = starts[end]
         return b"".join(reversed(found))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; an empty text has none."""
         if not text:
             return np.empty(0, dtype=np.int32)
+        if len(self.paths) >= REMEMBERED:
+            self.paths.forget()
+        if len(self.pairs) >= 2 * REMEMBERED:
+            self.pairs.clear()
         marked = (" " * self.dummy_prefix + text).replace(" ", SPACE)
-        found, known = [], self.paths
-        for part in self.parts.findall(marked):
-            ids = known.get(part)
-            if ids is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                if len(self.pairs) >= 2 * REMEMBERED:
-                    self.pairs.clear()
-                ids = known[part] = self._finite_path(part) if self.byte_pair else self._cheapest_path(part)
-            found.append(ids)
-        return np.frombuffer(b"".join(found), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self.paths.__getitem__, self.parts.findall(marked))), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for; bytes that form no character give U+FFFD."""

@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from rideflow.llm import chat, credentials, neighbours, quality, tokens, toxicity
+from rideflow.llm import chat, credentials, neighbours, quality, queries, tokens, toxicity
 
 random.seed(3)
 
@@ -31,6 +31,24 @@ def test_encoding_equals_the_library(model):
         assert model.decode(ids) == text
 
 
+def test_documents_are_encoded_once_each(spark, tmp_path):
+    texts = ["the end", "", None, "  a\n日本語 😀", "the end"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.encoded_documents(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rows(text") == 1
+    library = sentencepiece.SentencePieceProcessor(model_file=tokens.default_model())
+    ids = {n: library.encode(text or "") for n, text in enumerate(texts)}
+    assert {r.doc_id: (r.ids, r.n_ids, r.restored) for r in found.collect()} == {n: (i, len(i), True) for n, i in ids.items()}
+
+
+def test_the_oldest_half_of_known_parts_is_forgotten():
+    paths = tokens.Paths(str.encode)
+    assert [paths[part] for part in "abcda"] == [b"a", b"b", b"c", b"d", b"a"]
+    paths.forget()
+    assert list(paths) == ["c", "d"]
+
+
 def test_a_unigram_path_costs_least():
     pieces = {"a": -1.0, "b": -1.5, "ab": -2.0, "ba": -3.5, "aba": -3.1, "▁": -1.0, "▁a": -1.2}
     names = ["<unk>", *(f"<0x{b:02X}>" for b in range(256)), *pieces]
