@@ -6,6 +6,7 @@ Hadoop file system; ``publish`` exposes the paths under ``layer.table`` names.
 
 from __future__ import annotations
 
+import math
 import os
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from rideflow import session
 
 LAYERS = ("bronze", "silver", "gold")
+DEAD_FILES_PER_TASK = 100
+DEAD_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -122,11 +125,16 @@ def write_schema_errors(dead: DataFrame, path: str) -> bool:
     the same name under two prefixes keep theirs. Nothing is written when there
     are no dead letters.
     """
-    if dead.isEmpty():
+    counted = dead.groupBy("source_file").agg(F.count("*").alias("rows"))
+    files, rows = counted.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    if not files:
         return False
+    # A new folder takes far longer than its few rows, so the number of folders decides on that of tasks.
+    tasks = math.ceil(files / DEAD_FILES_PER_TASK + rows / DEAD_ROWS_PER_TASK)
     keyed = dead.withColumn("file_key", F.col("source_file"))
-    writer = grouped_for(keyed, ["file_key"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("file_key").json(path)
+    # The hash lets a file with very many dead letters take several tasks.
+    spread = keyed.repartitionByRange(tasks, "file_key", F.xxhash64(*dead.columns))
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_key").json(path)
     return True
 
 

@@ -200,6 +200,16 @@ def test_dead_letters_of_equally_named_files_stay(spark):
     assert spark.read.json(wh.schema_errors).count() == 2
 
 
+def test_dead_letters_of_many_files_are_written_by_several_tasks(spark):
+    wh = _fresh(spark)
+    rows = spark.range(0, 750, 1, 1).selectExpr("concat('pending/', id % 250) AS source_file", "concat('{', id) AS raw_payload")
+    sinks.write_schema_errors(rows, wh.schema_errors)
+    stored = spark.read.json(wh.schema_errors)
+    assert sorted(map(tuple, stored.select("source_file", "raw_payload").collect())) == sorted(map(tuple, rows.collect()))
+    tasks = stored.select(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)).distinct().count()
+    assert tasks > 1
+
+
 def test_layers_run_separately_equal_a_whole_run(spark):
     landing = tempfile.mkdtemp(prefix="rideflow-landing-")
     _landed_rows(spark, EVENTS).drop("source_file").coalesce(1).write.parquet(f"{landing}/pending")
