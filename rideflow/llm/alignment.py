@@ -4,7 +4,8 @@ Both token sequences cover the same bytes, so their end positions tell where
 they can be cut together. Most stretches run one to one: the ends agree at a
 constant shift between the two indexes, and doubling steps jump over them.
 Where the ends part, the shorter side advances until they meet again; that
-irregular group sets the shift for the next stretch.
+irregular group sets the shift for the next stretch. Both sides also end
+together after each word, so words are aligned once and put together.
 
 The last tokens of both sides in a group end together and are linked. They
 hold the same text before that place, so one is an ending of the other: the
@@ -14,11 +15,12 @@ vocabularies alone say which pairs can ever be linked, and there are few.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from hashlib import sha256
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,10 @@ from rideflow.llm.pieces import Memory, byte_letters, tokenizer, vocabulary_file
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 ID_LIMIT = 1 << 24
-ID_BYTES = 4
+NUMBER_BYTES = 4
+HEADER = 3
+TEXTS_AT_ONCE = 1000
+REMEMBERED = 600_000
 NUMERALS = 1 << 16
 COMMA, BAR, SEMICOLON = range(3)
 # Between two characters that aren't white space; no token of either vocabulary spans it.
@@ -87,7 +92,6 @@ class Pair:
 
     a_path: str
     b_path: str
-    broken: set[str] = field(default_factory=set, repr=False)
 
     def __reduce__(self):
         return Pair, (self.a_path, self.b_path)
@@ -140,43 +144,79 @@ class Pair:
 
     @cached_property
     def memory(self) -> Memory:
-        return Memory(self._encoded)
+        return Memory(self._aligned_words, REMEMBERED)
 
-    def _encoded(self, words: list[str]) -> list[tuple[bytes, bytes]]:
-        """Ids of both sides for words that each follow a space; ``broken`` notes those that don't decode to themselves."""
+    def _aligned_words(self, words: list[str]) -> list[bytes]:
+        """Four lists for words that each follow a space: ids of both sides, and how many of them each group holds.
+
+        Three numbers come first: the lengths of both lists of ids, and that of the
+        other two. They are 0 for a word that doesn't decode to itself.
+        """
         whole = [(" " + w).encode() for w in words]
         ends = np.cumsum(list(map(len, whole)), dtype=np.int64)
         a_ids = np.array(self.a.encode_batch_fast(["".join(" " + w for w in words)], add_special_tokens=False)[0].ids, dtype=np.int32)
-        a_ends = np.searchsorted(np.cumsum(self.lengths[0][a_ids]), ends, side="right")
+        a_stops = np.searchsorted(np.cumsum(self.lengths[0][a_ids]), ends, side="right")
         b_lists = self.b.encode(words, num_threads=1)
         b_ids = np.fromiter(chain.from_iterable(b_lists), dtype=np.int32)
-        b_ends = np.cumsum(list(map(len, b_lists)), dtype=np.int64)
-        sides = [(ids.tobytes(), [0, *(ID_BYTES * stop).tolist()]) for ids, stop in ((a_ids, a_ends), (b_ids, b_ends))]
-        found = list(zip(*([ids[i:j] for i, j in pairwise(stops)] for ids, stops in sides), strict=True))
+        b_stops = np.cumsum(list(map(len, b_lists)), dtype=np.int64)
+        sides, totals = [a_ids, b_ids], [np.diff(stops, prepend=0) for stops in (a_stops, b_stops)]
         text_of_all = b"".join(whole)
-        if all(len(ids) and np.array_equal(np.cumsum(lengths[ids])[stop - 1], ends) and b"".join(map(written.__getitem__, ids.tolist())) == text_of_all
-               for written, lengths, ids, stop in zip((self.a_bytes, self.b_bytes), self.lengths, (a_ids, b_ids), (a_ends, b_ends), strict=True)):
-            return found
-        for word, text, ids in zip(words, whole, found, strict=True):
-            if any(b"".join(map(written.__getitem__, memoryview(side).cast("i"))) != text
-                   for written, side in zip((self.a_bytes, self.b_bytes), ids, strict=True)):
-                self.broken.add(word)
+        if not all(len(ids) and np.array_equal(np.cumsum(lengths[ids])[stops - 1], ends) and b"".join(map(written.__getitem__, ids.tolist())) == text_of_all
+                   for written, lengths, ids, stops in zip((self.a_bytes, self.b_bytes), self.lengths, sides, (a_stops, b_stops), strict=True)):
+            sound = np.ones(len(words), dtype=bool)
+            for written, ids, stops in zip((self.a_bytes, self.b_bytes), sides, (a_stops, b_stops), strict=True):
+                spelt = list(map(written.__getitem__, ids.tolist()))
+                sound &= [b"".join(spelt[i:j]) == text for text, (i, j) in zip(whole, pairwise([0, *stops.tolist()]), strict=True)]
+            sides = [ids[np.repeat(sound, total)] for ids, total in zip(sides, totals, strict=True)]
+            totals = [total * sound for total in totals]
+        # Both sides end together after each word, so no group holds parts of two words.
+        inner = inner_tokens(*(np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, sides, strict=True)))
+        sizes = [group_sizes(len(ids), found) for ids, found in zip(sides, inner, strict=True)]
+        groups = np.diff(np.searchsorted(np.cumsum(sizes[0]), np.cumsum(totals[0]), side="right"), prepend=0)
+        return _joined([*totals, groups], [*sides, *sizes], [*totals, groups, groups])
+
+    def align(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of both sides, and how many of them each group holds: four lists for all texts, each with the places where a text's part begins or ends."""
+        words = [cut(t) if t else [] for t in texts]
+        each = list(chain.from_iterable(words))
+        # Each new word gets the next number.
+        once = defaultdict(count().__next__)
+        at = np.fromiter(map(once.__getitem__, each), dtype=np.int64, count=len(each))
+        known = self.memory.recall(list(once))
+        numbers = np.frombuffer(b"".join(known), dtype=np.int32)
+        at = (np.cumsum([0, *map(len, known)]) // NUMBER_BYTES)[at]
+        cuts = np.cumsum([0, *map(len, words)])
+        broken = np.diff(np.concatenate(([0], np.cumsum(numbers[at] == 0)))[cuts]) > 0
+        if broken.any():
+            kept = np.where(broken, 0, np.diff(cuts))
+            at, cuts = at[np.repeat(~broken, np.diff(cuts))], np.concatenate(([0], np.cumsum(kept)))
+        a, b, groups = (numbers[at + i].astype(np.int64) for i in range(HEADER))
+        found, start = [], at + HEADER
+        for total in (a, b, groups, groups):
+            found.append((numbers[_places(start, total)], np.concatenate(([0], np.cumsum(total)))[cuts]))
+            start = start + total
         return found
 
-    def align(self, texts: list[str | None]) -> list[tuple]:
-        """Per text: ids of both sides and how many of them each group holds."""
-        words = [cut(t) if t else [] for t in texts]
-        once = list(set(chain.from_iterable(words)))
-        known = dict(zip(once, self.memory.recall(once), strict=True))
-        return [self._aligned(w, known) for w in words]
 
-    def _aligned(self, words: list[str], encoded: dict[str, tuple[bytes, bytes]]) -> tuple:
-        if not words or (self.broken and not self.broken.isdisjoint(words)):
-            return (np.empty(0, dtype=np.int32),) * 4
-        known = list(map(encoded.__getitem__, words))
-        sides = [np.frombuffer(b"".join([k[side] for k in known]), dtype=np.int32) for side in (0, 1)]
-        ends = [np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, sides, strict=True)]
-        return *sides, *(group_sizes(len(ids), inner) for ids, inner in zip(sides, inner_tokens(*ends), strict=True))
+def _places(starts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The places of several runs, one run after another."""
+    ends = np.cumsum(totals)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + totals, totals)
+
+
+def _joined(header: list[np.ndarray], lists: list[np.ndarray], totals: list[np.ndarray]) -> list[bytes]:
+    """For each word, its number of each ``header`` and then its part of each list; ``totals`` tell how long the parts are."""
+    stops = np.cumsum(sum(totals) + len(header))
+    start = np.concatenate(([0], stops[:-1]))
+    numbers = np.empty(stops[-1], dtype=np.int32)
+    for column in header:
+        numbers[start] = column
+        start = start + 1
+    for values, total in zip(lists, totals, strict=True):
+        numbers[_places(start, total)] = values
+        start = start + total
+    content = numbers.tobytes()
+    return [content[i:j] for i, j in pairwise([0, *(NUMBER_BYTES * stops).tolist()])]
 
 
 def code(a_id, b_id):
@@ -194,15 +234,11 @@ def resident(pair: Pair) -> Pair:
     return _RESIDENT.setdefault((pair.a_path, pair.b_path), pair)
 
 
-def lists(found: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.concatenate(([0], np.cumsum(list(map(len, found)), dtype=np.int64))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, dtype=np.int32), *found])))
-
-
 def aligned(texts: pa.Array, pair: Pair) -> pa.StructArray:
     """The ids of both sides for each text, and the numbers of them that its groups take in turn."""
     found = resident(pair).align(texts.to_pylist())
-    return pa.StructArray.from_arrays([lists([f[i] for f in found]) for i in range(4)], ["a_ids", "b_ids", "a_sizes", "b_sizes"])
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values)) for values, cuts in found], ["a_ids", "b_ids", "a_sizes", "b_sizes"])
 
 
 def link_places(found: pa.StructArray, pair: Pair) -> pa.ListArray:
@@ -302,7 +338,7 @@ def align_documents(docs: DataFrame, pair: Pair, derive: dict[str, tuple[str, Ca
     texts = docs.select("doc_id", "text")
 
     def rows(batches):
-        for batch in batches:
+        for batch in (whole.slice(start, TEXTS_AT_ONCE) for whole in batches for start in range(0, len(whole), TEXTS_AT_ONCE)):
             found = aligned(batch.column(1), pair)
             yield pa.RecordBatch.from_arrays([batch.column(0), *(make(found) for _, make in columns.values())], ["doc_id", *columns])
 

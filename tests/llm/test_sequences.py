@@ -69,6 +69,17 @@ def test_columns_derived_while_aligning_equal_those_made_from_groups(docs):
     assert sorted(derived.collect(), key=repr) == sorted(later.collect(), key=repr)
 
 
+def test_known_words_are_not_aligned_again(monkeypatch):
+    pair, asked = alignment.default_pair(), []
+    found = alignment.inner_tokens
+    monkeypatch.setattr(alignment, "inner_tokens", lambda a, b: asked.append(len(a)) or found(a, b))
+    once = [values.tolist() for values, _ in pair.align(["unbelievable words", "one▁mark stays out"])]
+    assert len(asked) == 1
+    again = pair.align(["words unbelievable", None, "unbelievable words"])
+    assert len(asked) == 1
+    assert [values[cuts[2]:cuts[3]].tolist() for values, cuts in again] == once and all(cuts[1] == cuts[2] for _, cuts in again)
+
+
 @given(st.lists(st.integers(1, 300), max_size=120), st.lists(st.integers(1, 300), max_size=120), st.sets(st.integers(1, 300)))
 def test_inner_tokens_end_alone(a, b, both):
     ends = [sorted({*side, *both, 301}) for side in (a, b)]
